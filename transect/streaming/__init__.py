@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Survey inputs are bounded exports that are read whole, and the stuck-sensor flag and the
+"first record per label" rules need the complete, ordered export. There is therefore no
+streaming job: every survey job runs in batch over its inputs.
+"""
