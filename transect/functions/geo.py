@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,8 +11,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from transect.config import Box
+from pyspark import cloudpickle
+
+# Code in this module runs in Python workers; ship it by value so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def in_box(lon: Column, lat: Column, box: Box) -> Column:
@@ -103,7 +111,7 @@ def vincenty_inverse(lon1, lat1, lon2, lat2, a=WGS84_A, f=WGS84_F, max_iter=200,
     return np.where(done, dist, np.nan)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _vincenty_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
     dist = vincenty_inverse(lon1.to_numpy("float64", na_value=np.nan), lat1.to_numpy("float64", na_value=np.nan),
                             lon2.to_numpy("float64", na_value=np.nan), lat2.to_numpy("float64", na_value=np.nan))

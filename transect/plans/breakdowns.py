@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from transect.functions import hours_between
 from transect.plans.reports import representative_rows
 
-_YES = F.col("worms_on_sample") == "Yes"
+
+
+def _yes():
+    return F.col("worms_on_sample") == "Yes"
 
 
 def altitude_gap_by_island(survey: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def substrate_outcomes(survey: DataFrame) -> DataFrame:
     rep = representative_rows(survey, ["substrate", "worms_on_sample"])
     return rep.groupBy("substrate").agg(
         F.count(F.lit(1)).cast("long").alias("collections"),
-        F.count_if(_YES).cast("long").alias("with_nematodes"),
+        F.count_if(_yes()).cast("long").alias("with_nematodes"),
     ).withColumn("perc_with_nematodes", F.lit(100.0) * F.col("with_nematodes") / F.col("collections"))
 
 
@@ -37,7 +40,7 @@ def collector_outcomes(survey: DataFrame) -> DataFrame:
     rep = representative_rows(survey, ["collection_by", "worms_on_sample"])
     per = rep.groupBy("collection_by").agg(
         F.count(F.lit(1)).cast("long").alias("collections"),
-        F.count_if(_YES).cast("long").alias("with_nematodes"),
+        F.count_if(_yes()).cast("long").alias("with_nematodes"),
     )
     owner = rep.select(F.col("collection_id").alias("_cid"), F.col("collection_by").alias("_by"))
     plates = survey.where(
@@ -62,7 +65,7 @@ def daily_collections(survey: DataFrame) -> DataFrame:
     rep = representative_rows(survey, ["collection_date_UTC", "collection_island", "worms_on_sample"])
     return rep.groupBy("collection_date_UTC", "collection_island").agg(
         F.count(F.lit(1)).cast("long").alias("collections"),
-        F.count_if(_YES).cast("long").alias("with_nematodes"),
+        F.count_if(_yes()).cast("long").alias("with_nematodes"),
     )
 
 
