@@ -89,9 +89,17 @@ def clean_collections(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Dat
         "landscape", "sky_view", "substrate", "substrate_other", "substrate_notes", "gridsect",
         "gridsect_index", "grid_sect_direction", "gridsect_radius", "export_row",
     ]
-    flagged = flag_temperature_runs(repair_readings(raw.select(*needed), cfg), cfg)
+    # The run flag needs every record, but only the survey's records keep their other columns:
+    # blank those columns on the rest so the one shuffle of the flag window carries narrow rows.
+    kept = F.col("created_by").isin(list(cfg.collectors))
+    flag_inputs = {"export_row", "created_at", "gridsect", "ambient_temperature_c", "ambient_humidity"}
+    slim = raw.select(
+        *[F.col(c) if c in flag_inputs else F.when(kept, F.col(c)).alias(c) for c in needed],
+        kept.alias("_kept"),
+    )
+    flagged = flag_temperature_runs(repair_readings(slim, cfg), cfg)
     return (
-        flagged.where(F.col("created_by").isin(list(cfg.collectors)))
+        flagged.where(F.col("_kept"))
         .withColumn("c_label", normalize_label(F.col("c_label")))
         .withColumn("sample_photo", first_photo(F.col("sample_photo")))
         .withColumnsRenamed({"created_by": "collection_by", "time": "collection_local_time"})
@@ -179,8 +187,12 @@ def clean_isolations(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Data
     )
 
 
-def clean_exif(raw: DataFrame) -> DataFrame:
-    """One row per photo id (its first scanned file) with numeric position, altitude and tags."""
+def clean_exif(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per photo id (its first scanned file) with numeric position, altitude and tags.
+
+    ``columns`` narrows the output (``sample_photo`` and ``scan_row`` always stay), so a caller
+    that needs only the position does not carry the camera tags through the shuffle.
+    """
     photos = raw.select(
         photo_id_from_path(F.col("SourceFile")).alias("sample_photo"),
         number_with_unit(F.col("GPSAltitude"), "m").alias("altitude"),
@@ -192,6 +204,8 @@ def clean_exif(raw: DataFrame) -> DataFrame:
         number_with_unit(F.col("FOV"), "deg").alias("FOV"),
         "scan_row",
     )
+    if columns is not None:
+        photos = photos.select("sample_photo", *[c for c in columns if c not in ("sample_photo", "scan_row")], "scan_row")
     return first_row_per_key(photos, ["sample_photo"], ["scan_row"])
 
 

@@ -91,7 +91,9 @@ class SurveyWorkspace:
         """Linked collections and isolations with resolved positions (all columns)."""
         return self.stage(
             "positions",
-            lambda: steps.link_positions(self.collections(), self.isolations(), self.exif()),
+            lambda: steps.link_positions(
+                self.collections(), self.isolations(), clean_exif(self.inputs.photo_exif, ["latitude", "longitude"])
+            ),
         )
 
     def plates(self) -> DataFrame:
