@@ -1,9 +1,9 @@
 """Linking jobs that build the survey table: collections ⟷ isolations ⟷ plates ⟷ genotypes.
 
-Each step is a lazy DataFrame; ``build_survey_table`` composes them into one plan that Spark
-runs when the table is written. The "wide" steps carry every column the survey needs plus the
-export row of each source (``_c_row``, ``_i_row``, ``_p_row``), which defines "first" when a
-plate label repeats.
+Each step is a DataFrame -> DataFrame function; ``SurveyWorkspace`` runs them in order and
+writes each result before the next step reads it. The steps carry every column the survey
+needs plus the export row of each source (``_c_row``, ``_i_row``, ``_p_row``), which defines
+"first" when a plate label repeats.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.functions import box_name, grid_cell, haversine_m
 from transect.operators import balanced_outer_join, dedupe_keep_nulls
-from transect.plans.cleaning import clean_collections, clean_exif, clean_genotyping, clean_isolations
+from transect.plans.cleaning import clean_isolations
 from transect.schemas import SURVEY_COLUMNS
 from transect.sources.tables import SurveyInputs
 
@@ -122,38 +122,6 @@ def tag_regions(df: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, lon: str = "c
     ).withColumn("collection_location", box_name(F.col(lon), F.col(lat), cfg.location_boxes, None))
 
 
-class SurveySteps:
-    """The linking steps of one survey, each a lazy DataFrame over the raw inputs."""
-
-    def __init__(self, inputs: SurveyInputs, cfg: SurveyConfig = DEFAULT_CONFIG):
-        self.inputs = inputs
-        self.cfg = cfg
-
-    def collections(self) -> DataFrame:
-        return clean_collections(self.inputs.field_sampling, self.cfg)
-
-    def isolations(self) -> DataFrame:
-        return clean_isolations(self.inputs.isolations, self.cfg)
-
-    def exif(self) -> DataFrame:
-        return clean_exif(self.inputs.photo_exif)
-
-    def genotyping(self) -> DataFrame:
-        return clean_genotyping(self.inputs.genotype_sheet, self.cfg)
-
-    def positions(self) -> DataFrame:
-        return link_positions(self.collections(), self.isolations(), self.exif())
-
-    def plates(self) -> DataFrame:
-        return link_plate_rows(self.positions(), self.inputs.s_plates, self.cfg)
-
-    def altitudes(self) -> DataFrame:
-        return tag_regions(attach_altitudes(self.plates(), self.inputs.collection_altitudes), self.cfg)
-
-    def survey(self) -> DataFrame:
-        return assemble_survey(self.altitudes(), self.genotyping(), self.cfg)
-
-
 def assemble_survey(altitude_rows: DataFrame, genotyping: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Full-join region-tagged altitude rows with the genotyping sheet on plate label, and
     publish the 49 columns.
@@ -170,15 +138,10 @@ def assemble_survey(altitude_rows: DataFrame, genotyping: DataFrame, cfg: Survey
     )
 
 
-def build_survey_table(inputs: SurveyInputs, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The 49-column survey table as one lazy plan over the six raw inputs."""
-    return SurveySteps(inputs, cfg).survey()
-
-
 def resolve_collection_positions(steps) -> DataFrame:
     """Linked isolations and collections with their chosen position and its gap to the app's.
 
-    ``steps`` is a ``SurveySteps`` (lazy) or a ``SurveyWorkspace`` (staged).
+    ``steps`` is a ``SurveyWorkspace``, which serves the staged linking steps.
     """
     return steps.positions().select(*POSITION_COLUMNS)
 

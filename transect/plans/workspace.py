@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,8 @@ class SurveyWorkspace:
     """
 
     def __init__(self, inputs: SurveyInputs, cfg: SurveyConfig = DEFAULT_CONFIG, root: str | None = None):
+        """``inputs`` is a ``SurveyInputs`` over a folder, or any object with the same table
+        attributes holding DataFrames."""
         self.inputs = inputs
         self.spark = inputs.spark
         self.cfg = cfg
@@ -61,6 +64,10 @@ class SurveyWorkspace:
 
     @cached_property
     def fingerprint(self) -> str:
+        """Key of the stage folder. Inputs given as DataFrames (no files to stamp) get a fresh
+        key, so their stages are never shared."""
+        if not hasattr(self.inputs, "paths"):
+            return uuid.uuid4().hex[:20]
         digest = hashlib.sha1(_code_version().encode())
         digest.update(repr(self.cfg).encode())
         for path in self.inputs.paths(SURVEY_INPUTS):
