@@ -14,6 +14,7 @@ from transect.operators import (
     add_group_count,
     balanced_outer_join,
     dedupe_keep_nulls,
+    fill_forward,
     first_row_per_key,
     number_within_group,
     previous_in_order,
@@ -98,3 +99,12 @@ def test_add_group_count_and_sorted_text(spark):
     assert (text.n, text.ids) == (3, "a,b,NA")
     plain = sorted_distinct_text(df.where("k is null"), "k").first()
     assert (plain.n, plain.ids) == (0, "")
+
+
+@pytest.mark.parametrize("seed,bucket_seconds,block", [(4, 3600, 1 << 20), (5, 60, 3)])
+def test_fill_forward_matches_global_window(spark, seed, bucket_seconds, block):
+    df = spark.createDataFrame(_readings(seed), "row long, ts timestamp, v double, g string").repartition(4)
+    got = fill_forward(df, "g", ts="ts", tie="row", bucket_seconds=bucket_seconds, null_block_rows=block)
+    w = Window.orderBy(F.col("ts").asc_nulls_last(), F.col("row")).rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("g", F.last("g", ignorenulls=True).over(w))
+    assert _order(got.select("row", "g").collect()) == _order(want.select("row", "g").collect())

@@ -9,6 +9,7 @@ from transect.operators.counting import (
 from transect.operators.joins import balanced_outer_join
 from transect.operators.ordering import (
     dedupe_keep_nulls,
+    fill_forward,
     first_row_per_key,
     number_within_group,
     order_key,
@@ -19,6 +20,7 @@ __all__ = [
     "add_group_count",
     "balanced_outer_join",
     "dedupe_keep_nulls",
+    "fill_forward",
     "distinct_with_null",
     "first_row_per_key",
     "number_within_group",

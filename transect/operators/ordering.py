@@ -140,3 +140,41 @@ def number_within_group(
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop(
         "_blk", "_local", "_offset"
     )
+
+
+def fill_forward(
+    df: DataFrame,
+    column: str,
+    ts: str,
+    tie: str,
+    bucket_seconds: int = 3600,
+    null_block_rows: int = 1 << 20,
+) -> DataFrame:
+    """Replace nulls in ``column`` with the last non-null value before them in the global
+    order (ts NULLS LAST, tie); leading nulls stay null.
+
+    Same blocking as ``previous_in_order``: a running ``last(ignorenulls)`` per bucket, and for
+    rows still null, the last non-null value of all earlier buckets, from a table of one row
+    per bucket.
+    """
+    t, k, c = F.col(ts), F.col(tie), F.col(column)
+    bucket_null = t.isNull()
+    bucket = F.when(bucket_null, F.floor(k / F.lit(null_block_rows))).otherwise(
+        F.floor(F.unix_micros(t) / F.lit(bucket_seconds * 1_000_000))
+    )
+    staged = df.withColumn("_bn", bucket_null).withColumn("_b", bucket.cast("long"))
+    w = (
+        Window.partitionBy("_bn", "_b")
+        .orderBy(t.asc_nulls_last(), k.asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = staged.withColumn("_local", F.last(c, ignorenulls=True).over(w))
+    per_bucket = staged.groupBy("_bn", "_b").agg(
+        F.max_by(c, F.when(c.isNotNull(), F.struct(t, k))).alias("_last")
+    )
+    earlier = Window.orderBy("_bn", "_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
+    out = local.join(carry, ["_bn", "_b"], "left")
+    return out.withColumn(column, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
+        "_bn", "_b", "_local", "_carry"
+    )
