@@ -8,6 +8,8 @@ times are UTC, so every job pins the session time zone to UTC for the values it
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
@@ -19,6 +21,9 @@ from transect.sources.snapshots import committed_attempt, load_snapshot, save_sn
 from transect.sources.tables import SurveyInputs
 
 
+log = logging.getLogger("transect")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Show timestamps in UTC; the jobs' values do not depend on it, only their display."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
@@ -107,7 +112,14 @@ def resolve_altitudes(spark: SparkSession, folder: str) -> DataFrame:
 def build_survey_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build (or reuse) the staged survey table; it is written as Parquet in the work folder."""
     ws = workspace(spark, folder)
-    ws.checks()
+    checks = ws.checks().first()
+    if checks.unparsed_created_at:
+        log.warning("%d collection records have a creation time that is not a UTC time", checks.unparsed_created_at)
+    if checks.records_with_extra_photos:
+        log.warning(
+            "%d collection records list more than one photo; %d extra photo ids were dropped",
+            checks.records_with_extra_photos, checks.extra_photo_ids,
+        )
     return ws.survey()
 
 

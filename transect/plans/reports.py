@@ -149,13 +149,19 @@ def duplicated_plate_list(survey: DataFrame) -> DataFrame:
 
 
 def unpaired_plates(survey: DataFrame) -> DataFrame:
-    """Survey rows without a collection: their number and their distinct plate ids as text."""
-    rows = survey.where(F.col("collection_id").isNull()).select("isolation_id")
-    n = rows.agg(F.count(F.lit(1)).cast("long").alias("n"))
-    ids = sorted_distinct_text(rows, "isolation_id", null_text="NA").select("ids")
-    both = n.crossJoin(ids)
-    text = F.concat(F.lit("("), F.col("n").cast("string"), F.lit(" plates) "), F.col("ids"))
-    return both.select("n", "ids", text.alias("text"))
+    """Survey rows without a collection: their number and their distinct plate ids as text.
+
+    One aggregate: the row count and the set of distinct plate ids (combined map-side, so only
+    distinct ids meet in the final task, which builds the one output text).
+    """
+    rows = survey.where(F.col("collection_id").isNull())
+    ids = F.array_sort(F.collect_set(F.col("isolation_id")))
+    any_null = F.max(F.col("isolation_id").isNull().cast("int")) == 1
+    text = F.array_join(ids, ",")
+    text = F.when(any_null, F.when(F.size(ids) > 0, F.concat(text, F.lit(",NA"))).otherwise(F.lit("NA"))).otherwise(text)
+    agg = rows.agg(F.count(F.lit(1)).cast("long").alias("n"), F.coalesce(text, F.lit("")).alias("ids"))
+    label = F.concat(F.lit("("), F.col("n").cast("string"), F.lit(" plates) "), F.col("ids"))
+    return agg.select("n", "ids", label.alias("text"))
 
 
 def _metric_rows(df: DataFrame, pairs: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -166,63 +172,60 @@ def _percent(share: Column) -> Column:
     return F.when(share.isNotNull(), F.concat(F.bround(share * 100.0, 1).cast("string"), F.lit("%")))
 
 
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _named_rows(df: DataFrame, key: Column, names: dict[str, str], value: Column) -> DataFrame:
+    """Rows of ``df`` renamed to metrics: ``names`` maps a key value to a metric name."""
+    metric = None
+    for k, name in names.items():
+        metric = F.when(key == k, F.lit(name)) if metric is None else metric.when(key == k, F.lit(name))
+    return df.where(key.isin(list(names))).select(metric.alias("metric"), value.alias("value"))
+
+
 def collection_report(survey: DataFrame) -> DataFrame:
-    """Nineteen collection metrics as (metric, value) text rows."""
-    ids = distinct_with_null(survey.select("collection_id"), "collection_id")
-    outcomes = outcome_counts(survey).groupBy().pivot("worms_on_sample", list(WORM_OUTCOMES)).agg(
-        F.first("collections").alias("c"), F.first("share").alias("s")
-    )
-    methods = method_counts(survey).withColumn("_k", F.concat_ws("_", "kind", "method"))
-    methods = methods.groupBy().pivot("_k", [f"{k}_{m}" for k, m, _ in METHODS]).agg(
-        F.first("collections").alias("c"), F.first("share").alias("s")
-    )
-    one = (
-        ids.crossJoin(outcomes)
-        .crossJoin(methods)
-        .crossJoin(duplicated_collection_count(survey).withColumnRenamed("n", "_dup"))
-        .crossJoin(null_collection_id_count(survey).withColumnRenamed("n", "_null"))
-    )
-    c = F.col
-    return _metric_rows(one, [
-        ("total_distinct", c("distinct_with_null")),
-        ("total_distinct_non_null", c("distinct_non_null")),
-        ("with_nematodes", c("Yes_c")),
-        ("tracks_only", c("Tracks_c")),
-        ("without_nematodes", c("No_c")),
-        ("without_isolation", c("`?_c`")),
-        ("duplicated_ids", c("_dup")),
-        ("null_collection_id", c("_null")),
-        ("loc_photo", c("location_photo_c")),
-        ("loc_fulcrum", c("location_fulcrum_c")),
-        ("alt_geonames", c("altitude_geonames_c")),
-        ("alt_fulcrum", c("altitude_fulcrum_c")),
-        ("pct_nematodes", _percent(c("Yes_s"))),
-        ("pct_tracks_only", _percent(c("Tracks_s"))),
-        ("pct_no_worms", _percent(c("No_s"))),
-        ("pct_loc_photo", _percent(c("location_photo_s"))),
-        ("pct_loc_fulcrum", _percent(c("location_fulcrum_s"))),
-        ("pct_alt_geonames", _percent(c("altitude_geonames_s"))),
-        ("pct_alt_fulcrum", _percent(c("altitude_fulcrum_s"))),
+    """Nineteen collection metrics as (metric, value) text rows; shares print as '12.5%'."""
+    ids = _metric_rows(distinct_with_null(survey.select("collection_id"), "collection_id"), [
+        ("total_distinct", F.col("distinct_with_null")),
+        ("total_distinct_non_null", F.col("distinct_non_null")),
     ])
+    outcomes = outcome_counts(survey)
+    worms = F.col("worms_on_sample")
+    outcome_rows = _named_rows(outcomes, worms, {"Yes": "with_nematodes", "Tracks": "tracks_only",
+                                                 "No": "without_nematodes", "?": "without_isolation"},
+                               F.col("collections").cast("string"))
+    outcome_pct = _named_rows(outcomes, worms, {"Yes": "pct_nematodes", "Tracks": "pct_tracks_only",
+                                                "No": "pct_no_worms"}, _percent(F.col("share")))
+    methods = method_counts(survey)
+    key = F.concat_ws("_", F.col("kind"), F.col("method"))
+    method_rows = _named_rows(methods, key, {"location_photo": "loc_photo", "location_fulcrum": "loc_fulcrum",
+                                             "altitude_geonames": "alt_geonames", "altitude_fulcrum": "alt_fulcrum"},
+                              F.col("collections").cast("string"))
+    method_pct = _named_rows(methods, key, {"location_photo": "pct_loc_photo", "location_fulcrum": "pct_loc_fulcrum",
+                                            "altitude_geonames": "pct_alt_geonames",
+                                            "altitude_fulcrum": "pct_alt_fulcrum"}, _percent(F.col("share")))
+    dup = _metric_rows(duplicated_collection_count(survey), [("duplicated_ids", F.col("n"))])
+    nulls = _metric_rows(null_collection_id_count(survey), [("null_collection_id", F.col("n"))])
+    return _union([ids, outcome_rows, dup, nulls, method_rows, outcome_pct, method_pct])
 
 
 def isolation_report(survey: DataFrame, genotype_counts: DataFrame) -> DataFrame:
     """Plate metrics as (metric, value) text rows, then one row per genotype class."""
-    ids = distinct_with_null(survey.select("isolation_id"), "isolation_id")
-    mean = mean_plates_per_collection(survey)
-    dup = duplicated_plate_list(survey).select(F.col("ids").alias("_dup"))
-    unpaired = unpaired_plates(survey).select(F.col("text").alias("_unpaired"))
-    one = ids.crossJoin(mean).crossJoin(dup).crossJoin(unpaired)
-    c = F.col
-    head = _metric_rows(one, [
-        ("total_distinct", c("distinct_with_null")),
-        ("total_distinct_non_null", c("distinct_non_null")),
-        ("mean_per_collection", F.coalesce(F.format_string("%.4f", c("mean")), F.lit(""))),
-        ("duplicated_ids", c("_dup")),
-        ("without_collection", c("_unpaired")),
+    ids = _metric_rows(distinct_with_null(survey.select("isolation_id"), "isolation_id"), [
+        ("total_distinct", F.col("distinct_with_null")),
+        ("total_distinct_non_null", F.col("distinct_non_null")),
+    ])
+    mean = _metric_rows(mean_plates_per_collection(survey), [
+        ("mean_per_collection", F.coalesce(F.format_string("%.4f", F.col("mean")), F.lit(""))),
     ])
+    dup = _metric_rows(duplicated_plate_list(survey), [("duplicated_ids", F.col("ids"))])
+    unpaired = _metric_rows(unpaired_plates(survey), [("without_collection", F.col("text"))])
     classes = genotype_counts.select(F.col("collection_type").alias("metric"), F.col("n").cast("string").alias("value"))
-    return head.unionByName(classes)
+    return _union([ids, mean, dup, unpaired, classes])
 
 
 def location_review(survey: DataFrame) -> DataFrame:
