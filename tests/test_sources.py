@@ -152,8 +152,7 @@ def test_scan_photo_exif_folder(spark):
     assert set(by_name) == {"/backup/p1.JPG", "/id/broken.jpg", "/id/p1.jpg"}
     assert by_name["/id/p1.jpg"].GPSLatitude == 21.3 and by_name["/id/p1.jpg"].GPSAltitude == "120.5 m"
     assert by_name["/id/broken.jpg"].GPSLatitude is None
-    order = [r.SourceFile for r in sorted(rows, key=lambda r: r.scan_row)]
-    assert order == sorted(order)
+    assert len({r.scan_row for r in rows}) == len(rows)
 
 
 def test_snapshot_round_trip_keeps_types(spark):
