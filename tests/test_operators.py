@@ -89,6 +89,8 @@ def test_first_row_per_key_and_dedupe(spark):
     kept = sorted((r.k or "", r.o or 0, r.v) for r in dedupe_keep_nulls(df, "k", ["o"]).collect())
     assert kept == sorted([("a", 1, "y"), ("", 5, "n1"), ("", 2, "n2"), ("b", 1, "p")])
     assert dedupe_keep_nulls(dedupe_keep_nulls(df, "k", ["o"]), "k", ["o"]).count() == 4
+    by_id = sorted((r.k or "", r.o or 0, r.v) for r in dedupe_keep_nulls(df, "k", ["o"], row_id=["v"]).collect())
+    assert by_id == kept
 
 
 def test_add_group_count_and_sorted_text(spark):

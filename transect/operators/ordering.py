@@ -53,12 +53,25 @@ def first_row_per_key(
     return picked.select(*keys, *[F.col("_first")[c].alias(c) for c in others]).select(*df.columns)
 
 
-def dedupe_keep_nulls(df: DataFrame, key: str, order: Sequence[ColumnLike]) -> DataFrame:
+def dedupe_keep_nulls(
+    df: DataFrame,
+    key: str,
+    order: Sequence[ColumnLike],
+    row_id: Sequence[str] | None = None,
+) -> DataFrame:
     """Keep the first row per non-null ``key`` and every row whose ``key`` is null.
 
-    Null-key rows never enter the aggregation (they would all hash to one task); they are
-    routed around it and unioned back.
+    Null-key rows must not form one group (they would all land in one task). With ``row_id``
+    (columns that together identify a row), each null-key row is grouped by its own identity,
+    so the whole table goes through one aggregation. Without it, null-key rows are routed
+    around the aggregation and unioned back, which reads the input twice.
     """
+    if row_id:
+        k = F.col(key)
+        group = F.struct(k.alias("k"), F.when(k.isNull(), F.struct(*[F.col(c) for c in row_id])).alias("id"))
+        staged = df.withColumn("_group", group)
+        picked = first_row_per_key(staged, ["_group"], order)
+        return picked.drop("_group").select(*df.columns)
     keyed = first_row_per_key(df.filter(F.col(key).isNotNull()), [key], order)
     return keyed.unionByName(df.filter(F.col(key).isNull()))
 

@@ -81,7 +81,9 @@ def link_plate_rows(positions: DataFrame, plates_raw: DataFrame, cfg: SurveyConf
     joined = joined.withColumn(
         "s_label", F.when(F.col("s_label") != F.lit(cfg.no_plate_label), F.col("s_label"))
     ).drop("fulcrum_parent_id")
-    return dedupe_keep_nulls(joined, "s_label", ["_p_row", "_i_row", "_c_row"])
+    # Every row is identified by the export rows of its plate, isolation and collection.
+    rows = ["_p_row", "_i_row", "_c_row"]
+    return dedupe_keep_nulls(joined, "s_label", rows, row_id=rows)
 
 
 def attach_altitudes(linked: DataFrame, altitudes: DataFrame) -> DataFrame:
