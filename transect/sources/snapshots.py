@@ -7,6 +7,7 @@ failed or concurrent writer can never leave a half-written table behind for read
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -94,9 +95,13 @@ def work_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder every executor can reach) or spark.transect.workDir"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (a folder every executor can reach) or spark.transect.workDir"
+            )
+        # A single-machine session has no shared folder to find: give it a fresh local one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="transect-"))
+        checkpoint = spark.sparkContext.getCheckpointDir()
     return checkpoint.rstrip("/") + "/transect"
 
 
