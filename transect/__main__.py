@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from transect import jobs
 from transect.sources.snapshots import WORK_DIR_CONF, save_snapshot
@@ -24,8 +24,8 @@ def available_jobs() -> dict[str, object]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "folder"]:
+        sig = inspect.signature(fn)
+        if list(sig.parameters)[:2] == ["spark", "folder"] and sig.return_annotation in ("DataFrame", DataFrame):
             out[name] = fn
     return out
 

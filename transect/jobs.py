@@ -1,5 +1,5 @@
 """Runnable jobs: each takes a Spark session and the folder holding the survey's Parquet inputs
-and returns a DataFrame.
+(and optionally the survey's ``SurveyConfig``) and returns a DataFrame.
 
 Jobs over the survey table share one staged build (see ``SurveyWorkspace``): the first job
 builds and writes the stages into the session's work folder, later jobs read them. Survey
@@ -39,79 +39,79 @@ def workspace(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONF
     return SurveyWorkspace(_inputs(spark, folder), cfg)
 
 
-def _survey(spark: SparkSession, folder: str) -> DataFrame:
-    return workspace(spark, folder).survey()
+def _survey(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return workspace(spark, folder, cfg).survey()
 
 
 # Cleaning and per-record checks -------------------------------------------------------------
 
-def clean_collections(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_collections(_inputs(spark, folder).field_sampling)
+def clean_collections(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.clean_collections(_inputs(spark, folder).field_sampling, cfg)
 
 
-def clean_isolations(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_isolations(_inputs(spark, folder).isolations)
+def clean_isolations(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.clean_isolations(_inputs(spark, folder).isolations, cfg)
 
 
-def clean_exif(spark: SparkSession, folder: str) -> DataFrame:
+def clean_exif(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return cleaning.clean_exif(_inputs(spark, folder).photo_exif)
 
 
-def clean_genotyping(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_genotyping(_inputs(spark, folder).genotype_sheet)
+def clean_genotyping(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.clean_genotyping(_inputs(spark, folder).genotype_sheet, cfg)
 
 
-def read_genotype_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.read_genotype_cells(_inputs(spark, folder).genotype_sheet)
+def read_genotype_sheet(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.read_genotype_cells(_inputs(spark, folder).genotype_sheet, cfg)
 
 
-def repair_temperatures(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.repair_temperatures(_inputs(spark, folder).field_sampling)
+def repair_temperatures(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.repair_temperatures(_inputs(spark, folder).field_sampling, cfg)
 
 
-def flag_repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.flag_repeated_readings(_inputs(spark, folder).field_sampling)
+def flag_repeated_readings(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.flag_repeated_readings(_inputs(spark, folder).field_sampling, cfg)
 
 
-def unparsed_collection_times(spark: SparkSession, folder: str) -> DataFrame:
+def unparsed_collection_times(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return cleaning.unparsed_collection_times(_inputs(spark, folder).field_sampling)
 
 
-def dropped_extra_photos(spark: SparkSession, folder: str) -> DataFrame:
+def dropped_extra_photos(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return cleaning.dropped_extra_photos(_inputs(spark, folder).field_sampling)
 
 
-def assign_island(spark: SparkSession, folder: str) -> DataFrame:
+def assign_island(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     raw = _inputs(spark, folder).field_sampling.select("export_row", "longitude", "latitude")
-    return survey_steps.tag_regions(raw, DEFAULT_CONFIG, "longitude", "latitude").select(
+    return survey_steps.tag_regions(raw, cfg, "longitude", "latitude").select(
         "export_row", "longitude", "latitude", "collection_island"
     )
 
 
-def assign_location(spark: SparkSession, folder: str) -> DataFrame:
+def assign_location(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     raw = _inputs(spark, folder).field_sampling.select("export_row", "longitude", "latitude")
-    return survey_steps.tag_regions(raw, DEFAULT_CONFIG, "longitude", "latitude").select(
+    return survey_steps.tag_regions(raw, cfg, "longitude", "latitude").select(
         "export_row", "longitude", "latitude", "collection_location"
     )
 
 
 # Linking steps and the survey table ---------------------------------------------------------
 
-def resolve_collection_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.resolve_collection_positions(workspace(spark, folder))
+def resolve_collection_positions(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.resolve_collection_positions(workspace(spark, folder, cfg))
 
 
-def link_plates(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.link_plates(workspace(spark, folder))
+def link_plates(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.link_plates(workspace(spark, folder, cfg))
 
 
-def resolve_altitudes(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.resolve_altitudes(workspace(spark, folder))
+def resolve_altitudes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.resolve_altitudes(workspace(spark, folder, cfg))
 
 
-def build_survey_table(spark: SparkSession, folder: str) -> DataFrame:
+def build_survey_table(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build (or reuse) the staged survey table; it is written as Parquet in the work folder."""
-    ws = workspace(spark, folder)
+    ws = workspace(spark, folder, cfg)
     checks = ws.checks().first()
     if checks.unparsed_created_at:
         log.warning("%d collection records have a creation time that is not a UTC time", checks.unparsed_created_at)
@@ -123,192 +123,192 @@ def build_survey_table(spark: SparkSession, folder: str) -> DataFrame:
     return ws.survey()
 
 
-def survey_snapshot_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def survey_snapshot_round_trip(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the survey table to a new Parquet folder and reload it with its declared schema."""
-    ws = workspace(spark, folder)
+    ws = workspace(spark, folder, cfg)
     target = f"{ws.folder}/snapshots"
     save_snapshot(ws.survey(), target)
     return load_snapshot(spark, target, SURVEY_TABLE)
 
 
-def build_altitude_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def build_altitude_lookup(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Terrain heights of resolved positions, saved once and loaded by later runs."""
-    ws = workspace(spark, folder)
+    ws = workspace(spark, folder, cfg)
     return snapshot(spark, f"{ws.folder}/altitude_lookup", lambda: survey_steps.build_altitude_lookup(ws))
 
 
-def orphan_isolations(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.orphan_isolations(workspace(spark, folder))
+def orphan_isolations(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.orphan_isolations(workspace(spark, folder, cfg))
 
 
-def plates_without_isolation(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.plates_without_isolation(_inputs(spark, folder))
+def plates_without_isolation(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.plates_without_isolation(_inputs(spark, folder), cfg)
 
 
-def stale_altitude_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.stale_altitude_lookup(workspace(spark, folder))
+def stale_altitude_lookup(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.stale_altitude_lookup(workspace(spark, folder, cfg))
 
 
-def unmatched_genotypes(spark: SparkSession, folder: str) -> DataFrame:
-    return survey_steps.unmatched_genotypes(workspace(spark, folder))
+def unmatched_genotypes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.unmatched_genotypes(workspace(spark, folder, cfg))
 
 
 # Reports over the survey table ---------------------------------------------------------------
 
-def personnel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.personnel(_survey(spark, folder))
+def personnel(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.personnel(_survey(spark, folder, cfg))
 
 
-def distinct_id_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distinct_id_counts(_survey(spark, folder))
+def distinct_id_counts(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.distinct_id_counts(_survey(spark, folder, cfg))
 
 
-def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.outcome_counts(_survey(spark, folder))
+def outcome_counts(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.outcome_counts(_survey(spark, folder, cfg))
 
 
-def method_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.method_counts(_survey(spark, folder))
+def method_counts(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.method_counts(_survey(spark, folder, cfg))
 
 
-def duplicated_collection_count(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.duplicated_collection_count(_survey(spark, folder))
+def duplicated_collection_count(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.duplicated_collection_count(_survey(spark, folder, cfg))
 
 
-def null_collection_id_count(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.null_collection_id_count(_survey(spark, folder))
+def null_collection_id_count(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.null_collection_id_count(_survey(spark, folder, cfg))
 
 
-def mean_plates_per_collection(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mean_plates_per_collection(_survey(spark, folder))
+def mean_plates_per_collection(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.mean_plates_per_collection(_survey(spark, folder, cfg))
 
 
-def duplicated_plate_list(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.duplicated_plate_list(_survey(spark, folder))
+def duplicated_plate_list(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.duplicated_plate_list(_survey(spark, folder, cfg))
 
 
-def unpaired_plates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unpaired_plates(_survey(spark, folder))
+def unpaired_plates(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.unpaired_plates(_survey(spark, folder, cfg))
 
 
-def collection_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.collection_report(_survey(spark, folder))
+def collection_report(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.collection_report(_survey(spark, folder, cfg))
 
 
-def isolation_report(spark: SparkSession, folder: str) -> DataFrame:
-    survey = _survey(spark, folder)
-    return reports.isolation_report(survey, overview.genotype_counts(survey))
+def isolation_report(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    survey = _survey(spark, folder, cfg)
+    return reports.isolation_report(survey, overview.genotype_counts(survey, cfg))
 
 
-def location_review(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.location_review(_survey(spark, folder))
+def location_review(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.location_review(_survey(spark, folder, cfg))
 
 
-def classify_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.classify_outcomes(_survey(spark, folder))
+def classify_outcomes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.classify_outcomes(_survey(spark, folder, cfg), cfg)
 
 
-def flag_multiple_types(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.flag_multiple_types(_survey(spark, folder))
+def flag_multiple_types(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.flag_multiple_types(_survey(spark, folder, cfg), cfg)
 
 
-def genotype_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.genotype_counts(_survey(spark, folder))
+def genotype_counts(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.genotype_counts(_survey(spark, folder, cfg), cfg)
 
 
-def project_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.project_overview(_survey(spark, folder))
+def project_overview(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.project_overview(_survey(spark, folder, cfg), cfg)
 
 
-def class_share_by_island(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.class_share_by_island(_survey(spark, folder))
+def class_share_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.class_share_by_island(_survey(spark, folder, cfg), cfg)
 
 
-def species_by_island(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.species_by_island(_survey(spark, folder))
+def species_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.species_by_island(_survey(spark, folder, cfg), cfg)
 
 
-def class_share_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.class_share_by_location(_survey(spark, folder))
+def class_share_by_location(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.class_share_by_location(_survey(spark, folder, cfg), cfg)
 
 
-def method_share_by_island(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.method_share_by_island(_survey(spark, folder))
+def method_share_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.method_share_by_island(_survey(spark, folder, cfg))
 
 
-def altitude_gap_by_island(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.altitude_gap_by_island(_survey(spark, folder))
+def altitude_gap_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.altitude_gap_by_island(_survey(spark, folder, cfg))
 
 
-def substrate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.substrate_outcomes(_survey(spark, folder))
+def substrate_outcomes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.substrate_outcomes(_survey(spark, folder, cfg))
 
 
-def collector_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.collector_outcomes(_survey(spark, folder))
+def collector_outcomes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.collector_outcomes(_survey(spark, folder, cfg))
 
 
-def daily_collections(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.daily_collections(_survey(spark, folder))
+def daily_collections(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.daily_collections(_survey(spark, folder, cfg))
 
 
-def plates_per_collection(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.plates_per_collection(_survey(spark, folder))
+def plates_per_collection(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.plates_per_collection(_survey(spark, folder, cfg))
 
 
-def isolation_turnaround(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.isolation_turnaround(_survey(spark, folder))
+def isolation_turnaround(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.isolation_turnaround(_survey(spark, folder, cfg))
 
 
 # Audits of the raw exports -------------------------------------------------------------------
 
-def audit_collection_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.audit_collection_labels(_inputs(spark, folder).field_sampling)
+def audit_collection_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return audits.audit_collection_labels(_inputs(spark, folder).field_sampling, cfg)
 
 
-def audit_isolation_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.audit_isolation_ids(_inputs(spark, folder).isolations)
+def audit_isolation_ids(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return audits.audit_isolation_ids(_inputs(spark, folder).isolations, cfg)
 
 
-def audit_repeat_isolations(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.audit_repeat_isolations(_inputs(spark, folder).isolations)
+def audit_repeat_isolations(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return audits.audit_repeat_isolations(_inputs(spark, folder).isolations, cfg)
 
 
-def audit_plate_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.audit_plate_labels(_inputs(spark, folder).s_plates)
+def audit_plate_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return audits.audit_plate_labels(_inputs(spark, folder).s_plates, cfg)
 
 
-def audit_genotyping_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.audit_genotyping_labels(_inputs(spark, folder).genotype_sheet)
+def audit_genotyping_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return audits.audit_genotyping_labels(_inputs(spark, folder).genotype_sheet, cfg)
 
 
-def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+def audit_summary(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     inp = _inputs(spark, folder)
-    return audits.audit_summary(inp.field_sampling, inp.isolations, inp.s_plates, inp.genotype_sheet)
+    return audits.audit_summary(inp.field_sampling, inp.isolations, inp.s_plates, inp.genotype_sheet, cfg)
 
 
-def dedupe_plate_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.dedupe_plate_labels(_inputs(spark, folder).s_plates)
+def dedupe_plate_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return audits.dedupe_plate_labels(_inputs(spark, folder).s_plates, cfg)
 
 
 # Photos and sequences ------------------------------------------------------------------------
 
-def photo_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def photo_manifest(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Copy commands for every collection photo; also written as a text file (one line each)."""
-    ws = workspace(spark, folder)
-    rows = snapshot(spark, f"{ws.folder}/photo_manifest", lambda: photos.photo_manifest(ws.inputs.field_sampling))
+    ws = workspace(spark, folder, cfg)
+    rows = snapshot(spark, f"{ws.folder}/photo_manifest", lambda: photos.photo_manifest(ws.inputs.field_sampling, cfg))
     if committed_attempt(spark, f"{ws.folder}/photo_manifest_text") is None:
         write_manifest(rows, "command", f"{ws.folder}/photo_manifest_text")
     return rows
 
 
-def photo_urls(spark: SparkSession, folder: str) -> DataFrame:
-    return photos.photo_urls(workspace(spark, folder).collections())
+def photo_urls(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return photos.photo_urls(workspace(spark, folder, cfg).collections(), cfg)
 
 
-def ellipsoid_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return photos.ellipsoid_distance(workspace(spark, folder).positions())
+def ellipsoid_distance(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return photos.ellipsoid_distance(workspace(spark, folder, cfg).positions())
 
 
-def top_blast_hit(spark: SparkSession, folder: str) -> DataFrame:
+def top_blast_hit(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return sequencing.top_blast_hit(_inputs(spark, folder).blast_hits)
