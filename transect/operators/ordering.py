@@ -76,6 +76,17 @@ def dedupe_keep_nulls(
     return keyed.unionByName(df.filter(F.col(key).isNull()))
 
 
+def _with_order_buckets(df: DataFrame, ts: str, tie: str, bucket_seconds: int, null_block_rows: int) -> DataFrame:
+    """Add (``_bn``, ``_b``): buckets that follow the order (ts NULLS LAST, tie). Rows with a time
+    fall in time buckets of ``bucket_seconds``; rows without one come after all of them, in
+    blocks of ``null_block_rows`` tie values."""
+    t, k = F.col(ts), F.col(tie)
+    bucket = F.when(t.isNull(), F.floor(k / F.lit(null_block_rows))).otherwise(
+        F.floor(F.unix_micros(t) / F.lit(bucket_seconds * 1_000_000))
+    )
+    return df.withColumn("_bn", t.isNull()).withColumn("_b", bucket.cast("long"))
+
+
 def previous_in_order(
     df: DataFrame,
     values: Sequence[str],
@@ -96,11 +107,7 @@ def previous_in_order(
     into a broadcast when it is small).
     """
     t, k = F.col(ts), F.col(tie)
-    bucket_null = t.isNull()
-    bucket = F.when(bucket_null, F.floor(k / F.lit(null_block_rows))).otherwise(
-        F.floor(F.unix_micros(t) / F.lit(bucket_seconds * 1_000_000))
-    )
-    staged = df.withColumn("_bn", bucket_null).withColumn("_b", bucket.cast("long"))
+    staged = _with_order_buckets(df, ts, tie, bucket_seconds, null_block_rows)
     w = Window.partitionBy("_bn", "_b").orderBy(t.asc_nulls_last(), k.asc())
     windowed = staged.withColumn("_rn", F.row_number().over(w))
     for v in values:
@@ -171,11 +178,7 @@ def fill_forward(
     per bucket.
     """
     t, k, c = F.col(ts), F.col(tie), F.col(column)
-    bucket_null = t.isNull()
-    bucket = F.when(bucket_null, F.floor(k / F.lit(null_block_rows))).otherwise(
-        F.floor(F.unix_micros(t) / F.lit(bucket_seconds * 1_000_000))
-    )
-    staged = df.withColumn("_bn", bucket_null).withColumn("_b", bucket.cast("long"))
+    staged = _with_order_buckets(df, ts, tie, bucket_seconds, null_block_rows)
     w = (
         Window.partitionBy("_bn", "_b")
         .orderBy(t.asc_nulls_last(), k.asc())
