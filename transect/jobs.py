@@ -187,6 +187,10 @@ def duplicated_plate_list(spark: SparkSession, folder: str, cfg: SurveyConfig =
     return reports.duplicated_plate_list(_survey(spark, folder, cfg))
 
 
+def duplicated_plate_ids(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.duplicated_plate_ids(_survey(spark, folder, cfg))
+
+
 def unpaired_plates(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return reports.unpaired_plates(_survey(spark, folder, cfg))
 

@@ -110,6 +110,10 @@ DUPLICATED_PLATE_LIST_SQL = f"""WITH {SURVEY_CTE},
 dup AS (SELECT isolation_id FROM survey WHERE isolation_id IS NOT NULL GROUP BY isolation_id HAVING count(*) > 1)
 SELECT CAST(count(*) AS BIGINT) AS n, coalesce(string_agg(isolation_id, ',' ORDER BY isolation_id), '') AS ids FROM dup"""
 
+DUPLICATED_PLATE_IDS_SQL = f"""WITH {SURVEY_CTE}
+SELECT isolation_id, CAST(count(*) AS BIGINT) AS rows FROM survey
+WHERE isolation_id IS NOT NULL GROUP BY isolation_id HAVING count(*) > 1"""
+
 UNPAIRED_PLATES_SQL = f"""WITH {SURVEY_CTE},
 rows_ AS (SELECT isolation_id FROM survey WHERE collection_id IS NULL),
 ids AS (SELECT DISTINCT isolation_id FROM rows_),

@@ -59,6 +59,7 @@ def reference_sql() -> dict[str, str]:
         "null_collection_id_count": r.NULL_COLLECTION_ID_COUNT_SQL,
         "mean_plates_per_collection": r.MEAN_PLATES_PER_COLLECTION_SQL,
         "duplicated_plate_list": r.DUPLICATED_PLATE_LIST_SQL,
+        "duplicated_plate_ids": r.DUPLICATED_PLATE_IDS_SQL,
         "unpaired_plates": r.UNPAIRED_PLATES_SQL,
         "collection_report": r.COLLECTION_REPORT_SQL,
         "isolation_report": r.ISOLATION_REPORT_SQL,
