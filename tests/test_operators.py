@@ -20,6 +20,7 @@ from transect.operators import (
     previous_in_order,
     sorted_distinct_text,
 )
+from transect.operators.ordering import bucket_of, ordered_buckets
 
 
 def _readings(seed: int, n: int = 400):
@@ -33,10 +34,20 @@ def _readings(seed: int, n: int = 400):
     return rows
 
 
-@pytest.mark.parametrize("seed,bucket_seconds,block,parts", [(1, 3600, 1 << 20, 1), (2, 60, 5, 7), (3, 86400, 50, 3)])
-def test_previous_in_order_matches_global_lag(spark, seed, bucket_seconds, block, parts):
-    df = spark.createDataFrame(_readings(seed), "row long, ts timestamp, v double, g string").repartition(parts)
-    got = previous_in_order(df, ["v", "g"], ts="ts", tie="row", bucket_seconds=bucket_seconds, null_block_rows=block)
+def _hot_time_readings(seed: int, n: int = 600):
+    # A third of the rows share one time (a bulk sync), some have no time at all.
+    rows = _readings(seed, n)
+    hot = dt.datetime(2019, 8, 2, 6, 0, 0)
+    return [(r, hot if i % 3 == 0 else ts, v, g) for i, (r, ts, v, g) in enumerate(rows)]
+
+
+@pytest.mark.parametrize("seed,block,parts,hot", [
+    (1, 1 << 20, 1, False), (2, 5, 7, False), (3, 50, 3, False), (6, 7, 4, True), (7, 40, 2, True),
+])
+def test_previous_in_order_matches_global_lag(spark, seed, block, parts, hot):
+    rows = _hot_time_readings(seed) if hot else _readings(seed)
+    df = spark.createDataFrame(rows, "row long, ts timestamp, v double, g string").repartition(parts)
+    got = previous_in_order(df, ["v", "g"], ts="ts", tie="row", rows_per_bucket=block)
     w = Window.orderBy(F.col("ts").asc_nulls_last(), F.col("row"))
     want = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("prev_g", F.lag("g").over(w))
     cols = ["row", "prev_v", "prev_g"]
@@ -103,10 +114,31 @@ def test_add_group_count_and_sorted_text(spark):
     assert (plain.n, plain.ids) == (0, "")
 
 
-@pytest.mark.parametrize("seed,bucket_seconds,block", [(4, 3600, 1 << 20), (5, 60, 3)])
-def test_fill_forward_matches_global_window(spark, seed, bucket_seconds, block):
-    df = spark.createDataFrame(_readings(seed), "row long, ts timestamp, v double, g string").repartition(4)
-    got = fill_forward(df, "g", ts="ts", tie="row", bucket_seconds=bucket_seconds, null_block_rows=block)
+@pytest.mark.parametrize("seed,block,hot", [(4, 1 << 20, False), (5, 3, False), (8, 11, True)])
+def test_fill_forward_matches_global_window(spark, seed, block, hot):
+    rows = _hot_time_readings(seed) if hot else _readings(seed)
+    df = spark.createDataFrame(rows, "row long, ts timestamp, v double, g string").repartition(4)
+    got = fill_forward(df, "g", ts="ts", tie="row", rows_per_bucket=block)
     w = Window.orderBy(F.col("ts").asc_nulls_last(), F.col("row")).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("g", F.last("g", ignorenulls=True).over(w))
     assert _order(got.select("row", "g").collect()) == _order(want.select("row", "g").collect())
+
+
+def test_ordered_buckets_split_a_hot_time(spark):
+    df = spark.createDataFrame(_hot_time_readings(9, 900), "row long, ts timestamp, v double, g string").repartition(3)
+    staged = ordered_buckets(df, "ts", "row", rows_per_bucket=30)
+    sizes = {r._b: r.n for r in staged.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The 300 rows at the hot time do not share one bucket; no bucket is far above its target.
+    assert len(sizes) >= 15
+    assert max(sizes.values()) <= 120
+    # Buckets rise with the order (time nulls last, then row).
+    ordered = [r._b for r in staged.orderBy(F.col("ts").asc_nulls_last(), "row").collect()]
+    assert ordered == sorted(ordered)
+
+
+def test_bucket_of_counts_bounds_at_or_below(spark):
+    bounds = [(10, 1), (10, 5), (20, 0), (30, 3)]
+    keys = [(0, 0), (10, 0), (10, 1), (10, 4), (10, 5), (15, 9), (20, 0), (29, 99), (30, 3), (99, 0)]
+    df = spark.createDataFrame(keys, "k1 long, k2 long")
+    got = [r.b for r in df.select(bucket_of(F.col("k1"), F.col("k2"), bounds).alias("b")).collect()]
+    assert got == [sum(1 for b in bounds if b <= k) for k in keys]

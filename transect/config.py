@@ -112,14 +112,15 @@ class SurveyConfig:
     # Terrain grid resolution: cells per degree (120 = 30 arc-second cells) and the sea value.
     terrain_cells_per_degree: int = 120
     terrain_sea_value: float = -32768.0
+    # Terrain and app altitudes further apart than this (metres) are listed for checking by hand.
+    altitude_gap_threshold_m: float = 100.0
     # Public photo links.
     photo_base_url: str = "https://photos.fieldlab.example/c/"
     photo_source_dir: str = "../data/photos/id/"
     photo_target_dir: str = "../data/photos/c/"
     # Blocking of ordered windows: rows per block for ordered numbering within one group, and
-    # the time bucket used to split the global order of collection records.
+    # rows per bucket when the global order of collection records is cut into ranges.
     order_block_rows: int = 1 << 20
-    order_bucket_seconds: int = 3600
 
 
 DEFAULT_CONFIG = SurveyConfig()

@@ -73,6 +73,10 @@ def flag_repeated_readings(spark: SparkSession, folder: str, cfg: SurveyConfig =
     return cleaning.flag_repeated_readings(_inputs(spark, folder).field_sampling, cfg)
 
 
+def collector_daily_runs(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.collector_daily_runs(_inputs(spark, folder).field_sampling, cfg)
+
+
 def unparsed_collection_times(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return cleaning.unparsed_collection_times(_inputs(spark, folder).field_sampling)
 
@@ -137,6 +141,12 @@ def build_altitude_lookup(spark: SparkSession, folder: str, cfg: SurveyConfig =
     return snapshot(spark, f"{ws.folder}/altitude_lookup", lambda: survey_steps.build_altitude_lookup(ws))
 
 
+def altitude_refresh_changes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Survey rows that would change if the saved altitude lookup were rebuilt from the grid."""
+    fresh = build_altitude_lookup(spark, folder, cfg)
+    return survey_steps.altitude_refresh_changes(workspace(spark, folder, cfg), fresh)
+
+
 def orphan_isolations(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return survey_steps.orphan_isolations(workspace(spark, folder, cfg))
 
@@ -244,6 +254,12 @@ def altitude_gap_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig =
     return breakdowns.altitude_gap_by_island(_survey(spark, folder, cfg))
 
 
+def island_altitude_outliers(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return breakdowns.island_altitude_outliers(
+        _survey(spark, folder, cfg), cfg.altitude_gap_threshold_m, cfg.terrain_sea_value
+    )
+
+
 def substrate_outcomes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return breakdowns.substrate_outcomes(_survey(spark, folder, cfg))
 

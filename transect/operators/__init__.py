@@ -4,6 +4,7 @@ from transect.operators.counting import (
     add_group_count,
     distinct_with_null,
     repeated_key_count,
+    row_changes,
     sorted_distinct_text,
 )
 from transect.operators.joins import balanced_outer_join
@@ -27,5 +28,6 @@ __all__ = [
     "order_key",
     "previous_in_order",
     "repeated_key_count",
+    "row_changes",
     "sorted_distinct_text",
 ]

@@ -62,3 +62,18 @@ def sorted_distinct_text(
         ).otherwise(text)
         n = n + F.when(any_null, 1).otherwise(0)
     return values.agg(n.cast("long").alias("n"), F.coalesce(text, F.lit("")).alias("ids"))
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows whose number of copies differs between ``old`` and ``new`` (same columns): one row
+    per distinct changed row, with ``change`` ('added' or 'removed') and ``copies`` (how many
+    more or fewer copies ``new`` holds). A changed row shows as one removed and one added row.
+
+    A weighted union grouped on every column: copies are summed map-side, so a row repeated a
+    third of the table never gathers in one task, and null equals null as in set operations.
+    """
+    cols = new.columns
+    both = new.select(*cols, F.lit(1).alias("_w")).unionByName(old.select(*cols, F.lit(-1).alias("_w")))
+    net = both.groupBy(*cols).agg(F.sum("_w").alias("_net")).where(F.col("_net") != 0)
+    change = F.when(F.col("_net") > 0, F.lit("added")).otherwise(F.lit("removed"))
+    return net.select(change.alias("change"), F.abs(F.col("_net")).cast("long").alias("copies"), *cols)

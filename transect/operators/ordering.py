@@ -76,15 +76,90 @@ def dedupe_keep_nulls(
     return keyed.unionByName(df.filter(F.col(key).isNull()))
 
 
-def _with_order_buckets(df: DataFrame, ts: str, tie: str, bucket_seconds: int, null_block_rows: int) -> DataFrame:
-    """Add (``_bn``, ``_b``): buckets that follow the order (ts NULLS LAST, tie). Rows with a time
-    fall in time buckets of ``bucket_seconds``; rows without one come after all of them, in
-    blocks of ``null_block_rows`` tie values."""
-    t, k = F.col(ts), F.col(tie)
-    bucket = F.when(t.isNull(), F.floor(k / F.lit(null_block_rows))).otherwise(
-        F.floor(F.unix_micros(t) / F.lit(bucket_seconds * 1_000_000))
-    )
-    return df.withColumn("_bn", t.isNull()).withColumn("_b", bucket.cast("long"))
+# Sorts after every Spark timestamp (the largest, 9999-12-31, is about 2.5e17 microseconds), so
+# rows without a time come last.
+_AFTER_ALL_TIMES = (1 << 63) - 1
+
+
+def _order_longs(ts: str, tie: str) -> tuple[Column, Column]:
+    """The order (ts NULLS LAST, tie) as two longs that sort the same way."""
+    t = F.col(ts)
+    return F.when(t.isNull(), F.lit(_AFTER_ALL_TIMES)).otherwise(F.unix_micros(t)), F.col(tie).cast("long")
+
+
+def order_bounds(
+    df: DataFrame,
+    ts: str,
+    tie: str,
+    rows_per_bucket: int,
+    oversample: int = 16,
+    max_buckets: int = 1 << 16,
+    seed: int = 17,
+) -> list[tuple[int, int]]:
+    """Bucket bounds that cut the order (ts NULLS LAST, tie) into ranges of about
+    ``rows_per_bucket`` rows, as sorted (time key, tie) pairs; empty for a single bucket.
+
+    There are at least as many buckets as ``spark.sql.shuffle.partitions`` (while rows last),
+    so a small input still uses the session's parallelism, as Spark's own range sort does.
+    The bounds are quantiles of a random sample of the order keys (``oversample`` keys per
+    bucket), found with Spark and returned to the caller: at most ``max_buckets - 1`` pairs, so
+    their size is bounded whatever the input. Because the tie is unique, a time shared by a
+    third of the rows still spreads over many buckets. Runs two jobs (a count and the sample).
+    """
+    n = df.count()
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    parallel = int(conf) if conf.isdigit() else 200
+    buckets = min(max_buckets, max(-(-n // max(rows_per_bucket, 1)), min(parallel, n)))
+    if buckets <= 1:
+        return []
+    k1, k2 = _order_longs(ts, tie)
+    fraction = min(1.0, buckets * oversample / n)
+    sample = df.select(k1.alias("k1"), k2.alias("k2")).sample(False, fraction, seed)
+    # One window over the sample only (at most about buckets * oversample rows).
+    tiles = sample.withColumn("_tile", F.ntile(buckets).over(Window.orderBy("k1", "k2")))
+    firsts = tiles.where(F.col("_tile") > 1).groupBy("_tile").agg(F.min(F.struct("k1", "k2")).alias("b"))
+    return sorted((r.b.k1, r.b.k2) for r in firsts.collect())
+
+
+def _long_array(values: list[int]) -> Column:
+    """An array<bigint> constant written as one text literal (folded once by the optimizer)."""
+    return F.split(F.lit(",".join(str(v) for v in values)), ",").cast("array<bigint>")
+
+
+def bucket_of(k1: Column, k2: Column, bounds: list[tuple[int, int]]) -> Column:
+    """Number of bounds at or below (k1, k2): a binary search over the constant bounds."""
+    if not bounds:
+        return F.lit(0)
+    b1 = _long_array([b[0] for b in bounds])
+    b2 = _long_array([b[1] for b in bounds])
+
+    def halve(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.shiftright(lo + hi, 1)
+        v1, v2 = F.try_element_at(b1, mid + 1), F.try_element_at(b2, mid + 1)
+        at_or_below = (v1 < k1) | ((v1 == k1) & (v2 <= k2))
+        return (
+            F.when(lo >= hi, acc)
+            .when(at_or_below, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
+            .otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
+        )
+
+    steps = len(bounds).bit_length()
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["lo"]
+
+
+def ordered_buckets(df: DataFrame, ts: str, tie: str, rows_per_bucket: int) -> DataFrame:
+    """Add ``_k1``, ``_k2`` (the order as longs) and ``_b``, a bucket number that rises with the
+    order (ts NULLS LAST, tie) and holds about ``rows_per_bucket`` rows.
+
+    The bounds are constants once sampled, so ``_b`` is a plain function of each row: a lost
+    task recomputes the same buckets.
+    """
+    k1, k2 = _order_longs(ts, tie)
+    bounds = order_bounds(df, ts, tie, rows_per_bucket)
+    staged = df.withColumn("_k1", k1).withColumn("_k2", k2)
+    return staged.withColumn("_b", bucket_of(F.col("_k1"), F.col("_k2"), bounds))
 
 
 def previous_in_order(
@@ -92,39 +167,37 @@ def previous_in_order(
     values: Sequence[str],
     ts: str,
     tie: str,
-    bucket_seconds: int = 3600,
-    null_block_rows: int = 1 << 20,
+    rows_per_bucket: int = 1 << 20,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prev_<v>``: the value of the previous row in the global order (ts NULLS LAST, tie).
 
-    ``tie`` must be unique. A plain ``lag`` over a global order runs in one task; instead rows
-    are cut into buckets that follow the order (time buckets of ``bucket_seconds``, and blocks of
-    ``null_block_rows`` tie values for rows without a time). ``lag`` runs per bucket; the first
-    row of each bucket takes the last row of the previous non-empty bucket, found on a table of
-    one row per bucket. That carry table is joined on the bucket key, which the window has
-    already partitioned the rows by, so it costs no second shuffle of the rows (and AQE turns it
-    into a broadcast when it is small).
+    ``ts`` is a timestamp and ``tie`` a unique long. A plain ``lag`` over a global order runs
+    in one task; instead rows are cut into buckets of about ``rows_per_bucket`` rows that follow
+    the order (see ``ordered_buckets``). ``lag`` runs per bucket; the first row of each bucket
+    takes the last row of the previous non-empty bucket, found on a table of one row per
+    bucket. That carry table is joined on the bucket key, which the window has already
+    partitioned the rows by, so it costs no second shuffle of the rows (and AQE turns it into a
+    broadcast when it is small).
     """
-    t, k = F.col(ts), F.col(tie)
-    staged = _with_order_buckets(df, ts, tie, bucket_seconds, null_block_rows)
-    w = Window.partitionBy("_bn", "_b").orderBy(t.asc_nulls_last(), k.asc())
+    staged = ordered_buckets(df, ts, tie, rows_per_bucket)
+    w = Window.partitionBy("_b").orderBy("_k1", "_k2")
     windowed = staged.withColumn("_rn", F.row_number().over(w))
     for v in values:
         windowed = windowed.withColumn(f"_lag_{v}", F.lag(F.col(v)).over(w))
 
     last_row = F.struct(*[F.col(v).alias(v) for v in values])
-    per_bucket = staged.groupBy("_bn", "_b").agg(F.max_by(last_row, F.struct(t, k)).alias("_last"))
+    per_bucket = staged.groupBy("_b").agg(F.max_by(last_row, F.struct("_k1", "_k2")).alias("_last"))
     # One row per bucket: a global window here is over the small bucket table only.
-    carry = per_bucket.withColumn("_carry", F.lag("_last").over(Window.orderBy("_bn", "_b"))).drop("_last")
+    carry = per_bucket.withColumn("_carry", F.lag("_last").over(Window.orderBy("_b"))).drop("_last")
 
-    joined = windowed.join(carry, ["_bn", "_b"], "left")
+    joined = windowed.join(carry, ["_b"], "left")
     out = joined
     for v in values:
         out = out.withColumn(
             f"{prefix}{v}", F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(f"_lag_{v}"))
         )
-    return out.drop("_bn", "_b", "_rn", "_carry", *[f"_lag_{v}" for v in values])
+    return out.drop("_b", "_k1", "_k2", "_rn", "_carry", *[f"_lag_{v}" for v in values])
 
 
 def number_within_group(
@@ -167,30 +240,25 @@ def fill_forward(
     column: str,
     ts: str,
     tie: str,
-    bucket_seconds: int = 3600,
-    null_block_rows: int = 1 << 20,
+    rows_per_bucket: int = 1 << 20,
 ) -> DataFrame:
     """Replace nulls in ``column`` with the last non-null value before them in the global
     order (ts NULLS LAST, tie); leading nulls stay null.
 
-    Same blocking as ``previous_in_order``: a running ``last(ignorenulls)`` per bucket, and for
+    Same buckets as ``previous_in_order``: a running ``last(ignorenulls)`` per bucket, and for
     rows still null, the last non-null value of all earlier buckets, from a table of one row
     per bucket.
     """
-    t, k, c = F.col(ts), F.col(tie), F.col(column)
-    staged = _with_order_buckets(df, ts, tie, bucket_seconds, null_block_rows)
-    w = (
-        Window.partitionBy("_bn", "_b")
-        .orderBy(t.asc_nulls_last(), k.asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    c = F.col(column)
+    staged = ordered_buckets(df, ts, tie, rows_per_bucket)
+    w = Window.partitionBy("_b").orderBy("_k1", "_k2").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.withColumn("_local", F.last(c, ignorenulls=True).over(w))
-    per_bucket = staged.groupBy("_bn", "_b").agg(
-        F.max_by(c, F.when(c.isNotNull(), F.struct(t, k))).alias("_last")
+    per_bucket = staged.groupBy("_b").agg(
+        F.max_by(c, F.when(c.isNotNull(), F.struct("_k1", "_k2"))).alias("_last")
     )
-    earlier = Window.orderBy("_bn", "_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
-    out = local.join(carry, ["_bn", "_b"], "left")
+    out = local.join(carry, ["_b"], "left")
     return out.withColumn(column, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
-        "_bn", "_b", "_local", "_carry"
+        "_b", "_k1", "_k2", "_local", "_carry"
     )

@@ -26,6 +26,28 @@ def altitude_gap_by_island(survey: DataFrame) -> DataFrame:
     )
 
 
+OUTLIER_COLUMNS = [
+    "collection_island", "collection_latitude", "collection_longitude", "altitude_method",
+    "fulcrum_altitude", "geonames_altitude", "altitude_method_diff",
+]
+
+
+def island_altitude_outliers(survey: DataFrame, threshold_m: float, sea_value: float) -> DataFrame:
+    """Collections whose terrain and app altitudes differ by more than ``threshold_m`` metres,
+    with their island and position, so staff can fix positions or heights by hand.
+
+    One representative row per collection (the altitudes are collection-level); ``over_sea``
+    marks positions the terrain grid places over the sea, a sign of a wrong position.
+    """
+    rep = representative_rows(survey, OUTLIER_COLUMNS)
+    gap = F.abs(F.col("altitude_method_diff"))
+    return rep.where(gap > F.lit(threshold_m)).select(
+        "collection_island", "collection_id", "collection_latitude", "collection_longitude",
+        "altitude_method", "fulcrum_altitude", "geonames_altitude", "altitude_method_diff",
+        (F.col("geonames_altitude") == F.lit(sea_value)).alias("over_sea"),
+    )
+
+
 def substrate_outcomes(survey: DataFrame) -> DataFrame:
     """Collections per substrate and the percentage of them with nematodes."""
     rep = representative_rows(survey, ["substrate", "worms_on_sample"])

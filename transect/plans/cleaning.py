@@ -16,6 +16,7 @@ from transect.functions import (
     parse_utc_timestamp,
     photo_id_from_path,
     repair_fahrenheit,
+    trim_space,
     utc_date,
 )
 from transect.operators import first_row_per_key, previous_in_order
@@ -64,8 +65,7 @@ def flag_temperature_runs(readings: DataFrame, cfg: SurveyConfig = DEFAULT_CONFI
         ["ambient_humidity", "ambient_temperature"],
         ts="collection_datetime_UTC",
         tie="export_row",
-        bucket_seconds=cfg.order_bucket_seconds,
-        null_block_rows=cfg.order_block_rows,
+        rows_per_bucket=cfg.order_block_rows,
     )
     flag = (
         (F.col("ambient_humidity") == F.col("prev_ambient_humidity"))
@@ -130,6 +130,21 @@ def flag_repeated_readings(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -
     )
 
 
+def collector_daily_runs(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per collector (e-mail trimmed and lower-cased) and UTC day: records, and records whose
+    humidity and repaired temperature repeat the previous record's (the stuck-sensor flag,
+    computed over everyone's records as in the survey), to find devices with stuck sensors.
+    """
+    cols = ["export_row", "created_at", "created_by", "gridsect", *READINGS]
+    flagged = flag_temperature_runs(repair_readings(raw.select(*cols), cfg), cfg)
+    collector = F.lower(trim_space(F.col("created_by")))
+    per_day = flagged.groupBy(collector.alias("collector"), F.col("collection_date_UTC")).agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.count_if(F.col("flag_ambient_temperature_run")).cast("long").alias("repeated_readings"),
+    )
+    return per_day.withColumn("share_repeated", F.col("repeated_readings") / F.col("records"))
+
+
 def unparsed_collection_times(raw: DataFrame) -> DataFrame:
     """Records whose creation time is present but not a UTC time the parser accepts."""
     return raw.where(

@@ -84,6 +84,15 @@ SELECT export_row, collection_datetime_UTC, ambient_humidity, ambient_temperatur
   flag_ambient_temperature_run
 FROM flagged"""
 
+COLLECTOR_DAILY_RUNS_SQL = f"""WITH {READINGS_CTE}
+SELECT lower(regexp_replace(created_by, '^\\s+|\\s+$', '', 'g')) AS collector,
+  CAST(collection_datetime_UTC AS DATE) AS collection_date_UTC,
+  CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE flag_ambient_temperature_run) AS BIGINT) AS repeated_readings,
+  count(*) FILTER (WHERE flag_ambient_temperature_run) / count(*) AS share_repeated
+FROM flagged
+GROUP BY ALL"""
+
 REPAIR_TEMPERATURES_SQL = f"""SELECT export_row,
   {_repair(_nan_null('substrate_temperature'), DEFAULT_CONFIG.substrate_fahrenheit_above)} AS substrate_temperature,
   {_repair(_nan_null('ambient_temperature_c'), DEFAULT_CONFIG.ambient_fahrenheit_above)} AS ambient_temperature,

@@ -272,6 +272,15 @@ SELECT collection_island, CAST(count(altitude_method_diff) AS BIGINT) AS collect
   max(abs(altitude_method_diff)) AS max_abs_diff
 FROM rep GROUP BY collection_island"""
 
+_OUTLIER_COLUMNS = ["collection_island", "collection_latitude", "collection_longitude", "altitude_method",
+                    "fulcrum_altitude", "geonames_altitude", "altitude_method_diff"]
+
+ISLAND_ALTITUDE_OUTLIERS_SQL = f"""WITH {SURVEY_CTE}, {_rep_cte(_OUTLIER_COLUMNS)}
+SELECT collection_island, collection_id, collection_latitude, collection_longitude, altitude_method,
+  fulcrum_altitude, geonames_altitude, altitude_method_diff,
+  geonames_altitude = {DEFAULT_CONFIG.terrain_sea_value!r} AS over_sea
+FROM rep WHERE abs(altitude_method_diff) > {DEFAULT_CONFIG.altitude_gap_threshold_m!r}"""
+
 SUBSTRATE_OUTCOMES_SQL = f"""WITH {SURVEY_CTE}, {_rep_cte(['substrate', 'worms_on_sample'])}
 SELECT substrate, CAST(count(*) AS BIGINT) AS collections,
   CAST(count(*) FILTER (WHERE worms_on_sample = 'Yes') AS BIGINT) AS with_nematodes,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.functions import box_name, grid_cell, haversine_m
-from transect.operators import balanced_outer_join, dedupe_keep_nulls
+from transect.operators import balanced_outer_join, dedupe_keep_nulls, row_changes
 from transect.plans.cleaning import clean_isolations
 from transect.schemas import SURVEY_COLUMNS
 from transect.sources.tables import SurveyInputs
@@ -232,3 +232,16 @@ def lookup_terrain_heights(points: DataFrame, terrain: DataFrame, cfg: SurveyCon
 def build_altitude_lookup(steps) -> DataFrame:
     """Terrain heights for every resolved collection position (as a lazy plan)."""
     return lookup_terrain_heights(steps.positions(), steps.inputs.terrain_cells, steps.cfg)
+
+
+def altitude_refresh_changes(steps, fresh_lookup: DataFrame) -> DataFrame:
+    """Survey rows that change when the saved altitude lookup is replaced by ``fresh_lookup``
+    (such as ``build_altitude_lookup``): rows dropped for a stale lookup come back, and
+    heights that moved show as a removed and an added row. Review this before publishing a
+    survey built on the new lookup.
+    """
+    cfg = steps.cfg
+    refreshed = assemble_survey(
+        tag_regions(attach_altitudes(steps.plates(), fresh_lookup), cfg), steps.genotyping(), cfg
+    )
+    return row_changes(steps.survey(), refreshed)

@@ -76,7 +76,10 @@ linked_plates AS (
 
 LINK_PLATES_SQL = f"WITH {PLATES_CTE} SELECT {POSITION_COLUMNS}, s_label FROM linked_plates"
 
-ALTITUDES_CTE = f"""{PLATES_CTE},
+
+def altitudes_cte(lookup: str = "collection_altitudes") -> str:
+    """Plate rows joined to an altitude lookup table (a view or CTE named ``lookup``)."""
+    return f"""{PLATES_CTE},
 altitude_rows AS (
   SELECT lp.*, a.geonames_altitude,
     a.geonames_altitude - lp.fulcrum_altitude AS altitude_method_diff,
@@ -84,12 +87,15 @@ altitude_rows AS (
       AS altitude_method,
     CASE WHEN lp.collection_lat_long_method = 'photo' OR lp.fulcrum_altitude IS NULL THEN a.geonames_altitude
          ELSE lp.fulcrum_altitude END AS altitude
-  FROM linked_plates lp JOIN collection_altitudes a
+  FROM linked_plates lp JOIN {lookup} a
     ON lp.c_label = a.c_label
    AND lp.collection_latitude IS NOT DISTINCT FROM a.collection_latitude
    AND lp.collection_longitude IS NOT DISTINCT FROM a.collection_longitude
 )"""
 
+
+ALTITUDES_CTE = altitudes_cte()
+
 RESOLVE_ALTITUDES_SQL = f"""WITH {ALTITUDES_CTE}
 SELECT c_label, isolation_id, s_label, collection_lat_long_method, collection_latitude,
   collection_longitude, fulcrum_altitude, geonames_altitude, altitude, altitude_method, altitude_method_diff
@@ -107,7 +113,10 @@ SURVEY_COLUMNS_SQL = """project_id, collection_id, isolation_id, species_id, col
   isolation_local_time, isolation_latitude, isolation_longitude, worms_on_sample,
   approximate_number_of_worms, lysis_date, pcr_date, ITS2_pcr_product, notes"""
 
-SURVEY_CTE = f"""{ALTITUDES_CTE},
+
+def survey_cte(lookup: str = "collection_altitudes") -> str:
+    """The ``survey`` CTE chain, with altitudes from the lookup named ``lookup``."""
+    return f"""{altitudes_cte(lookup)},
 {CLEAN_GENOTYPING_CTE},
 tagged AS (
   SELECT * EXCLUDE (isolation_id),
@@ -126,6 +135,9 @@ survey AS (
   FROM survey_joined
 )"""
 
+
+SURVEY_CTE = survey_cte()
+
 BUILD_SURVEY_TABLE_SQL = f"WITH {SURVEY_CTE} SELECT {SURVEY_COLUMNS_SQL} FROM survey"
 
 ORPHAN_ISOLATIONS_SQL = f"""WITH {CLEAN_COLLECTIONS_CTE}, {CLEAN_ISOLATIONS_CTE}
@@ -162,3 +174,13 @@ SELECT p.c_label, p.collection_latitude, p.collection_longitude,
 FROM points p LEFT JOIN terrain_cells t
   ON t.lat_cell = CAST(floor(p.collection_latitude * {DEFAULT_CONFIG.terrain_cells_per_degree}.0) AS BIGINT)
  AND t.lon_cell = CAST(floor(p.collection_longitude * {DEFAULT_CONFIG.terrain_cells_per_degree}.0) AS BIGINT)"""
+
+ALTITUDE_REFRESH_CHANGES_SQL = f"""WITH fresh_lookup AS ({BUILD_ALTITUDE_LOOKUP_SQL}),
+old_survey AS (WITH {SURVEY_CTE} SELECT {SURVEY_COLUMNS_SQL} FROM survey),
+new_survey AS (WITH {survey_cte('fresh_lookup')} SELECT {SURVEY_COLUMNS_SQL} FROM survey),
+weighted AS (SELECT 1 AS w, * FROM new_survey UNION ALL SELECT -1 AS w, * FROM old_survey)
+SELECT CASE WHEN sum(w) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(w)) AS BIGINT) AS copies,
+  {SURVEY_COLUMNS_SQL}
+FROM weighted
+GROUP BY {SURVEY_COLUMNS_SQL}
+HAVING sum(w) <> 0"""

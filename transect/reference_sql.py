@@ -37,6 +37,7 @@ def reference_sql() -> dict[str, str]:
         "read_genotype_sheet": c.READ_GENOTYPE_SHEET_SQL,
         "repair_temperatures": c.REPAIR_TEMPERATURES_SQL,
         "flag_repeated_readings": c.FLAG_REPEATED_READINGS_SQL,
+        "collector_daily_runs": c.COLLECTOR_DAILY_RUNS_SQL,
         "unparsed_collection_times": c.UNPARSED_COLLECTION_TIMES_SQL,
         "dropped_extra_photos": c.DROPPED_EXTRA_PHOTOS_SQL,
         "assign_island": c.ASSIGN_ISLAND_SQL,
@@ -47,6 +48,7 @@ def reference_sql() -> dict[str, str]:
         "build_survey_table": s.BUILD_SURVEY_TABLE_SQL,
         "survey_snapshot_round_trip": s.BUILD_SURVEY_TABLE_SQL,
         "build_altitude_lookup": s.BUILD_ALTITUDE_LOOKUP_SQL,
+        "altitude_refresh_changes": s.ALTITUDE_REFRESH_CHANGES_SQL,
         "orphan_isolations": s.ORPHAN_ISOLATIONS_SQL,
         "plates_without_isolation": s.PLATES_WITHOUT_ISOLATION_SQL,
         "stale_altitude_lookup": s.STALE_ALTITUDE_LOOKUP_SQL,
@@ -73,6 +75,7 @@ def reference_sql() -> dict[str, str]:
         "class_share_by_location": r.CLASS_SHARE_BY_LOCATION_SQL,
         "method_share_by_island": r.METHOD_SHARE_BY_ISLAND_SQL,
         "altitude_gap_by_island": r.ALTITUDE_GAP_BY_ISLAND_SQL,
+        "island_altitude_outliers": r.ISLAND_ALTITUDE_OUTLIERS_SQL,
         "substrate_outcomes": r.SUBSTRATE_OUTCOMES_SQL,
         "collector_outcomes": r.COLLECTOR_OUTCOMES_SQL,
         "daily_collections": r.DAILY_COLLECTIONS_SQL,
