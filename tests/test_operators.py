@@ -18,6 +18,7 @@ from transect.operators import (
     first_row_per_key,
     number_within_group,
     previous_in_order,
+    row_changes,
     sorted_distinct_text,
 )
 from transect.operators.ordering import bucket_of, ordered_buckets
@@ -142,3 +143,19 @@ def test_bucket_of_counts_bounds_at_or_below(spark):
     df = spark.createDataFrame(keys, "k1 long, k2 long")
     got = [r.b for r in df.select(bucket_of(F.col("k1"), F.col("k2"), bounds).alias("b")).collect()]
     assert got == [sum(1 for b in bounds if b <= k) for k in keys]
+
+
+def test_row_changes_matches_except_all(spark):
+    # Repeated rows (one repeated many times), nulls and NaN on both sides; values made up.
+    old_rows = [("a", 1.0)] * 30 + [("b", None), ("b", None), (None, 2.0), ("c", float("nan")), ("d", 4.0)]
+    new_rows = [("a", 1.0)] * 27 + [("b", None), (None, 2.0), (None, 2.0), ("c", float("nan")), ("e", 5.0)]
+    old = spark.createDataFrame(old_rows, "k string, v double").repartition(3)
+    new = spark.createDataFrame(new_rows, "k string, v double").repartition(2)
+    got = row_changes(old, new)
+    assert got.columns == ["change", "copies", "k", "v"]
+    expanded = [(r.change, r.k, r.v) for r in got.collect() for _ in range(r.copies)]
+    want = [("added", r.k, r.v) for r in new.exceptAll(old).collect()] + [
+        ("removed", r.k, r.v) for r in old.exceptAll(new).collect()
+    ]
+    assert _order(expanded) == _order(want)
+    assert row_changes(old, old).count() == 0

@@ -1,6 +1,7 @@
 """Hot keys: one collection holds a third of the isolations, one isolation a third of the plates,
-one sheet label a third of the genotyping sheet, and many rows have null keys. Every job with
-reference SQL must still agree with DuckDB. All rows are made up for the test.
+one sheet label a third of the genotyping sheet, a third of the collection records share one
+creation time, and many rows have null keys. Every job with reference SQL must still agree
+with DuckDB. All rows are made up for the test.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ def make_skewed_tables(seed: int = 7) -> str:
         when = start + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 20))
         created = rnd.choice([when.strftime("%Y-%m-%d %H:%M:%S UTC"), when.strftime("%Y-%m-%dT%H:%M:%SZ"),
                               None, "8/1/2019 10:00"])
+        if i % 3 == 1:
+            # A third of the records were synced in one batch and share one creation time.
+            created = "2019-08-05 06:00:00 UTC"
         lat = None if rnd.random() < 0.05 else round(rnd.uniform(18.9, 22.3), 6)
         field.append(dict(
             fulcrum_id=fid, c_label=rnd.choice([f"C-{i:05d}", f"c-{i % 50:05d}", None]),
