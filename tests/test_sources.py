@@ -155,6 +155,22 @@ def test_scan_photo_exif_folder(spark):
     assert len({r.scan_row for r in rows}) == len(rows)
 
 
+def test_scan_reads_tags_from_the_header_of_large_photos(spark):
+    folder = _tmp()
+    small = _jpeg_le(20.5, -156.3, 800.0)
+    # A made-up photo: a 60 KB JFIF segment before the Exif one, then 2 MB of image data.
+    app0 = b"\xff\xe0" + struct.pack(">H", 60_002) + b"JFIF\x00" + bytes(59_995)
+    large = small[:2] + app0 + small[8:-2] + b"\xff\xda" + bytes(2_000_000) + b"\xff\xd9"
+    with open(os.path.join(folder, "large.jpg"), "wb") as fh:
+        fh.write(large)
+    row = scan_photo_exif(spark, folder).first()
+    assert (row.GPSLatitude, row.GPSLongitude, row.GPSAltitude) == (20.5, -156.3, "800 m")
+    assert row.Artist == "cam-1"
+    # A header cut before the Exif block gives missing tags, not a failed scan.
+    cut = scan_photo_exif(spark, folder, header_bytes=1_000).first()
+    assert cut.GPSLatitude is None and cut.Artist is None
+
+
 def test_snapshot_round_trip_keeps_types(spark):
     row = {f.name: None for f in SURVEY_TABLE.fields}
     row.update(project_id="P", collection_id="C-1", collection_datetime_UTC=dt.datetime(2019, 8, 1, 10, 0, 0, 123456),
