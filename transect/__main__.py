@@ -3,6 +3,7 @@
     python -m transect list
     python -m transect collection_report /data/survey-2019 --show 19
     python -m transect build_survey_table /data/survey-2019 --write /data/published/survey
+    python -m transect survey_changes /data/survey-2019-v2 --previous /data/survey-2019
 
 ``--write`` saves the result as Parquet in a new committed folder under the given path.
 """
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--write", help="save the result as Parquet under this folder")
     parser.add_argument("--work-dir", help="shared folder for staged tables (default: under spark.checkpoint.dir)")
+    parser.add_argument("--previous", help="folder of the earlier export, for jobs that compare two builds")
     args = parser.parse_args(argv)
 
     table = available_jobs()
@@ -50,7 +52,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"transect-{args.job}").getOrCreate()
     if args.work_dir:
         spark.conf.set(WORK_DIR_CONF, args.work_dir)
-    result = table[args.job](spark, args.folder)
+    job = table[args.job]
+    if "previous" in inspect.signature(job).parameters:
+        if not args.previous:
+            parser.error(f"{args.job} needs --previous")
+        result = job(spark, args.folder, args.previous)
+    else:
+        result = job(spark, args.folder)
     if args.write:
         print(save_snapshot(result, args.write))
     if args.show:

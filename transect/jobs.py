@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
+from transect.operators import row_changes
 from transect.plans import audits, breakdowns, cleaning, overview, photos, reports, sequencing
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
@@ -127,6 +128,13 @@ def build_survey_table(spark: SparkSession, folder: str, cfg: SurveyConfig = DEF
     return ws.survey()
 
 
+def survey_changes(spark: SparkSession, folder: str, previous: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Survey rows that differ between the build from ``previous`` (an earlier export) and the
+    build from ``folder``: 'added' and 'removed' rows with their number of copies, so a
+    re-export can be reviewed before it replaces the published table."""
+    return row_changes(_survey(spark, previous, cfg), _survey(spark, folder, cfg))
+
+
 def survey_snapshot_round_trip(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the survey table to a new Parquet folder and reload it with its declared schema."""
     ws = workspace(spark, folder, cfg)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,9 +103,11 @@ def order_bounds(
     There are at least as many buckets as ``spark.sql.shuffle.partitions`` (while rows last),
     so a small input still uses the session's parallelism, as Spark's own range sort does.
     The bounds are quantiles of a random sample of the order keys (``oversample`` keys per
-    bucket), found with Spark and returned to the caller: at most ``max_buckets - 1`` pairs, so
-    their size is bounded whatever the input. Because the tie is unique, a time shared by a
-    third of the rows still spreads over many buckets. Runs two jobs (a count and the sample).
+    bucket), the way Spark's range partitioner finds its bounds: the sample (at most about
+    ``max_buckets * oversample`` pairs of longs, whatever the input size) comes to the caller
+    through Arrow and is sorted there, and at most ``max_buckets - 1`` bounds are kept. Because
+    the tie is unique, a time shared by a third of the rows still spreads over many buckets.
+    Runs two jobs: a count and one scan for the sample.
     """
     n = df.count()
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
@@ -113,12 +116,16 @@ def order_bounds(
     if buckets <= 1:
         return []
     k1, k2 = _order_longs(ts, tie)
-    fraction = min(1.0, buckets * oversample / n)
-    sample = df.select(k1.alias("k1"), k2.alias("k2")).sample(False, fraction, seed)
-    # One window over the sample only (at most about buckets * oversample rows).
-    tiles = sample.withColumn("_tile", F.ntile(buckets).over(Window.orderBy("k1", "k2")))
-    firsts = tiles.where(F.col("_tile") > 1).groupBy("_tile").agg(F.min(F.struct("k1", "k2")).alias("b"))
-    return sorted((r.b.k1, r.b.k2) for r in firsts.collect())
+    keys = df.select(k1.alias("k1"), k2.alias("k2"))
+    fraction = buckets * oversample / n
+    if fraction < 1.0:
+        keys = keys.sample(False, fraction, seed)
+    sample = keys.toArrow()
+    first, second = sample.column("k1").to_numpy(), sample.column("k2").to_numpy()
+    ranked = np.lexsort((second, first))
+    m = len(ranked)
+    positions = sorted({(j * m) // buckets for j in range(1, buckets)} - {0})
+    return [(int(first[ranked[p]]), int(second[ranked[p]])) for p in positions]
 
 
 def _long_array(values: list[int]) -> Column:
