@@ -20,6 +20,7 @@ from transect.operators import (
     previous_in_order,
     row_changes,
     sorted_distinct_text,
+    stable_sort,
 )
 from transect.operators.ordering import bucket_of, ordered_buckets
 
@@ -159,3 +160,12 @@ def test_row_changes_matches_except_all(spark):
     ]
     assert _order(expanded) == _order(want)
     assert row_changes(old, old).count() == 0
+
+
+def test_stable_sort_puts_missing_last_and_breaks_ties(spark):
+    rows = [("a", 2, 5), ("b", None, 1), ("c", 2, 3), ("d", 7, 9), ("e", None, None), ("f", 2, 3)]
+    df = spark.createDataFrame(rows, "name string, total int, day int").repartition(3)
+    up = [r.name for r in stable_sort(df, ["total", "day"], tie=["name"]).collect()]
+    assert up == ["c", "f", "a", "d", "b", "e"]
+    down = [r.name for r in stable_sort(df, ["total"], descending=[True], tie=["name"]).collect()]
+    assert down == ["d", "a", "c", "f", "b", "e"]

@@ -48,3 +48,17 @@ def test_scans_are_pruned_and_filtered(spark):
     assert "PushedFilters: [In(created_by" in iso
     audit = plan_text(jobs.audit_plate_labels(spark, data_dir("sf0.001")))
     assert "PushedFilters: [In(created_by" in audit
+
+
+def test_small_reports_come_in_reading_order(spark):
+    from transect.config import DEFAULT_CONFIG
+
+    days = [r.collection_date_UTC for r in jobs.daily_collections(spark, data_dir("sf0.001")).collect()]
+    present = [d for d in days if d is not None]
+    assert present == sorted(present) and days[:len(present)] == present
+    islands = [r.collection_island for r in jobs.class_share_by_island(spark, data_dir("sf0.001")).collect()]
+    levels = list(DEFAULT_CONFIG.island_levels)
+    ranks = [levels.index(i) if i in levels else len(levels) for i in islands]
+    assert ranks == sorted(ranks)
+    totals = [r.collections for r in jobs.substrate_outcomes(spark, data_dir("sf0.001")).collect()]
+    assert totals == sorted(totals, reverse=True)

@@ -15,6 +15,7 @@ from transect.operators.ordering import (
     number_within_group,
     order_key,
     previous_in_order,
+    stable_sort,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "repeated_key_count",
     "row_changes",
     "sorted_distinct_text",
+    "stable_sort",
 ]

@@ -33,6 +33,23 @@ def order_key(order: Sequence[ColumnLike], nulls_last: bool = True) -> Column:
     return F.struct(*parts)
 
 
+def stable_sort(
+    df: DataFrame,
+    keys: Sequence[ColumnLike],
+    descending: Sequence[bool] | None = None,
+    tie: Sequence[ColumnLike] = (),
+) -> DataFrame:
+    """Rows ordered by ``keys`` (ascending unless flagged in ``descending``), missing values
+    last, then by ``tie`` ascending so rows equal on the keys keep a fixed order.
+
+    A global ``orderBy`` is a range-partitioned sort: Spark samples the keys, cuts them into
+    ranges and sorts each range in its own task, so no task holds the whole table.
+    """
+    flags = list(descending) if descending is not None else [False] * len(keys)
+    order = [_col(k).desc_nulls_last() if d else _col(k).asc_nulls_last() for k, d in zip(keys, flags)]
+    return df.orderBy(*order, *[_col(t).asc_nulls_last() for t in tie])
+
+
 def first_row_per_key(
     df: DataFrame,
     keys: Sequence[str],

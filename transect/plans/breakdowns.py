@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transect.functions import hours_between
+from transect.operators import stable_sort
 from transect.plans.reports import representative_rows
 
 
@@ -51,10 +52,12 @@ def island_altitude_outliers(survey: DataFrame, threshold_m: float, sea_value: f
 def substrate_outcomes(survey: DataFrame) -> DataFrame:
     """Collections per substrate and the percentage of them with nematodes."""
     rep = representative_rows(survey, ["substrate", "worms_on_sample"])
-    return rep.groupBy("substrate").agg(
+    per = rep.groupBy("substrate").agg(
         F.count(F.lit(1)).cast("long").alias("collections"),
         F.count_if(_yes()).cast("long").alias("with_nematodes"),
     ).withColumn("perc_with_nematodes", F.lit(100.0) * F.col("with_nematodes") / F.col("collections"))
+    # Most sampled substrates first.
+    return stable_sort(per, ["collections"], descending=[True], tie=["substrate"])
 
 
 def collector_outcomes(survey: DataFrame) -> DataFrame:
@@ -85,10 +88,11 @@ def collector_outcomes(survey: DataFrame) -> DataFrame:
 def daily_collections(survey: DataFrame) -> DataFrame:
     """Collections and collections with nematodes per UTC day and island."""
     rep = representative_rows(survey, ["collection_date_UTC", "collection_island", "worms_on_sample"])
-    return rep.groupBy("collection_date_UTC", "collection_island").agg(
+    per = rep.groupBy("collection_date_UTC", "collection_island").agg(
         F.count(F.lit(1)).cast("long").alias("collections"),
         F.count_if(_yes()).cast("long").alias("with_nematodes"),
     )
+    return stable_sort(per, ["collection_date_UTC", "collection_island"])
 
 
 def plates_per_collection(survey: DataFrame) -> DataFrame:

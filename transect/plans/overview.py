@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.functions import class_rank, outcome_class
-from transect.operators import order_key
+from transect.operators import order_key, stable_sort
 
 
 def with_outcome_class(survey: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -117,16 +117,21 @@ def class_share_by_island(survey: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG)
     become null only after the shares are computed."""
     shares = _class_shares(project_overview(survey, cfg), "collection_island", "perc_class_island")
     rank = class_rank(F.col("collection_type"), cfg.class_priority)
-    return shares.select(
+    out = shares.select(
         F.when(F.col("collection_island").isin(list(cfg.island_levels)), F.col("collection_island")).alias("collection_island"),
         F.when(rank <= len(cfg.class_priority), F.col("collection_type")).alias("collection_type"),
-        "collections", "total_collections", "perc_class_island",
+        "collections", "total_collections", "perc_class_island", rank.alias("_rank"),
     )
+    # Islands in listed order (others last), each with its classes in priority order.
+    island_rank = class_rank(F.col("collection_island"), cfg.island_levels)
+    return stable_sort(out, [island_rank, "_rank"], tie=["collection_island", "collection_type"]).drop("_rank")
 
 
 def class_share_by_location(survey: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Share of each trail or garden's collections in each best class (null location is a group)."""
     best = best_class_rows(survey, ["collection_location"], cfg)
-    return _class_shares(best, "collection_location", "perc_class_location").select(
+    shares = _class_shares(best, "collection_location", "perc_class_location")
+    rank = class_rank(F.col("collection_type"), cfg.class_priority)
+    return stable_sort(shares, ["collection_location", rank], tie=["collection_type"]).select(
         "collection_location", "collection_type", "collections", "total_collections", "perc_class_location"
     )
