@@ -38,3 +38,27 @@ def test_command_line_runs_a_job_and_a_comparison(spark, capsys):
     folder = data_dir("sf0.001")
     assert main(["survey_changes", folder, "--previous", folder, "--show", "1"]) == 0
     assert "change" in capsys.readouterr().out
+
+
+def test_a_new_terrain_grid_gives_a_new_lookup(spark, tmp_path):
+    import os
+    import shutil
+
+    from transect.sources.tables import read_table
+
+    # A made-up copy of the small tables whose terrain grid is then raised by 1000 m.
+    folder = str(tmp_path / "survey")
+    shutil.copytree(data_dir("sf0.001"), folder)
+    before = {(r.c_label, r.collection_latitude, r.collection_longitude): r.geonames_altitude
+              for r in jobs.build_altitude_lookup(spark, folder).collect()}
+    raised = read_table(spark, data_dir("sf0.001"), "terrain_cells").selectExpr(
+        "cell_id", "lat_cell", "lon_cell", "elevation + 1000.0 AS elevation")
+    grid = str(tmp_path / "grid")
+    raised.write.parquet(grid)
+    os.remove(f"{folder}/terrain_cells.parquet")
+    shutil.copytree(grid, f"{folder}/terrain_cells.parquet")
+    after = {(r.c_label, r.collection_latitude, r.collection_longitude): r.geonames_altitude
+             for r in jobs.build_altitude_lookup(spark, folder).collect()}
+    assert before.keys() == after.keys()
+    moved = [k for k in before if before[k] is not None and before[k] != -32768.0]
+    assert moved and all(after[k] == before[k] + 1000.0 for k in moved)

@@ -146,7 +146,9 @@ def survey_snapshot_round_trip(spark: SparkSession, folder: str, cfg: SurveyConf
 def build_altitude_lookup(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Terrain heights of resolved positions, saved once and loaded by later runs."""
     ws = workspace(spark, folder, cfg)
-    return snapshot(spark, f"{ws.folder}/altitude_lookup", lambda: survey_steps.build_altitude_lookup(ws))
+    return snapshot(
+        spark, f"{ws.folder}/altitude_lookup-{ws.terrain_key}", lambda: survey_steps.build_altitude_lookup(ws)
+    )
 
 
 def altitude_refresh_changes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:

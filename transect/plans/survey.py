@@ -241,7 +241,10 @@ def altitude_refresh_changes(steps, fresh_lookup: DataFrame) -> DataFrame:
     survey built on the new lookup.
     """
     cfg = steps.cfg
-    refreshed = assemble_survey(
-        tag_regions(attach_altitudes(steps.plates(), fresh_lookup), cfg), steps.genotyping(), cfg
+    # Staged like the published altitude rows: the survey's full join scans them more than once.
+    altitudes = steps.stage(
+        f"refreshed_altitudes-{steps.terrain_key}",
+        lambda: tag_regions(attach_altitudes(steps.plates(), fresh_lookup), cfg),
     )
+    refreshed = assemble_survey(altitudes, steps.genotyping(), cfg)
     return row_changes(steps.survey(), refreshed)

@@ -74,6 +74,16 @@ class SurveyWorkspace:
             digest.update(file_stamp(self.spark, path).encode())
         return digest.hexdigest()[:20]
 
+    @cached_property
+    def terrain_key(self) -> str:
+        """Key of the stages that also read the terrain grid. The survey's own key leaves the
+        grid out (a new grid must not rebuild the survey), so these stages carry this key in
+        their names and a new grid lands in new stages."""
+        if not hasattr(self.inputs, "paths"):
+            return uuid.uuid4().hex[:12]
+        stamp = file_stamp(self.spark, self.inputs.paths(["terrain_cells"])[0])
+        return hashlib.sha1(stamp.encode()).hexdigest()[:12]
+
     @property
     def folder(self) -> str:
         return f"{self.root}/survey-{self.fingerprint}"
