@@ -18,7 +18,7 @@ from transect.plans import audits, breakdowns, cleaning, overview, photos, repor
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
 from transect.schemas import SURVEY_TABLE
-from transect.sources.snapshots import committed_attempt, load_snapshot, save_snapshot, snapshot, write_manifest
+from transect.sources.snapshots import committed_attempt, save_snapshot, snapshot, write_manifest
 from transect.sources.tables import SurveyInputs
 
 
@@ -139,8 +139,8 @@ def survey_snapshot_round_trip(spark: SparkSession, folder: str, cfg: SurveyConf
     """Write the survey table to a new Parquet folder and reload it with its declared schema."""
     ws = workspace(spark, folder, cfg)
     target = f"{ws.folder}/snapshots"
-    save_snapshot(ws.survey(), target)
-    return load_snapshot(spark, target, SURVEY_TABLE)
+    attempt = save_snapshot(ws.survey(), target)
+    return spark.read.schema(SURVEY_TABLE).parquet(attempt)
 
 
 def build_altitude_lookup(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
