@@ -266,7 +266,7 @@ def altitude_gap_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig =
 
 def island_altitude_outliers(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return breakdowns.island_altitude_outliers(
-        _survey(spark, folder, cfg), cfg.altitude_gap_threshold_m, cfg.terrain_sea_value
+        _survey(spark, folder, cfg), cfg.altitude_gap_threshold_m, cfg.terrain_sea_value, cfg.island_levels
     )
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transect.functions import hours_between
+from transect.functions import class_rank, hours_between
 from transect.operators import stable_sort
 from transect.plans.reports import representative_rows
 
 
-
 def _yes():
     return F.col("worms_on_sample") == "Yes"
 
@@ -33,20 +34,26 @@ OUTLIER_COLUMNS = [
 ]
 
 
-def island_altitude_outliers(survey: DataFrame, threshold_m: float, sea_value: float) -> DataFrame:
+def island_altitude_outliers(
+    survey: DataFrame, threshold_m: float, sea_value: float, island_levels: Sequence[str] = ()
+) -> DataFrame:
     """Collections whose terrain and app altitudes differ by more than ``threshold_m`` metres,
     with their island and position, so staff can fix positions or heights by hand.
 
     One representative row per collection (the altitudes are collection-level); ``over_sea``
-    marks positions the terrain grid places over the sea, a sign of a wrong position.
+    marks positions the terrain grid places over the sea, a sign of a wrong position. Rows come
+    by island (listed islands first, in order), largest gap first.
     """
     rep = representative_rows(survey, OUTLIER_COLUMNS)
     gap = F.abs(F.col("altitude_method_diff"))
-    return rep.where(gap > F.lit(threshold_m)).select(
+    out = rep.where(gap > F.lit(threshold_m)).select(
         "collection_island", "collection_id", "collection_latitude", "collection_longitude",
         "altitude_method", "fulcrum_altitude", "geonames_altitude", "altitude_method_diff",
         (F.col("geonames_altitude") == F.lit(sea_value)).alias("over_sea"),
     )
+    island = class_rank(F.col("collection_island"), island_levels)
+    return stable_sort(out, [island, F.abs(F.col("altitude_method_diff"))], descending=[False, True],
+                       tie=["collection_island", "collection_id"])
 
 
 def substrate_outcomes(survey: DataFrame) -> DataFrame:
