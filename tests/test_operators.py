@@ -7,6 +7,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -169,3 +171,29 @@ def test_stable_sort_puts_missing_last_and_breaks_ties(spark):
     assert up == ["c", "f", "a", "d", "b", "e"]
     down = [r.name for r in stable_sort(df, ["total"], descending=[True], tie=["name"]).collect()]
     assert down == ["d", "a", "c", "f", "b", "e"]
+
+
+def _property_rows(draw_rows):
+    base = dt.datetime(2019, 8, 1)
+    return [(i, None if t is None else base + dt.timedelta(minutes=t), v, g) for i, (t, v, g) in enumerate(draw_rows)]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from([0, 5, 5, 5, 90])),
+                            st.one_of(st.none(), st.sampled_from([1.0, 2.0])),
+                            st.one_of(st.none(), st.sampled_from(["a", "b"]))), min_size=1, max_size=60),
+    block=st.integers(min_value=1, max_value=25),
+    parts=st.integers(min_value=1, max_value=5),
+)
+def test_ordered_operators_match_global_windows_on_random_rows(spark, rows, block, parts):
+    # Random made-up readings; most times repeat, so buckets must split equal times.
+    df = spark.createDataFrame(_property_rows(rows), "row long, ts timestamp, v double, g string").repartition(parts)
+    order = Window.orderBy(F.col("ts").asc_nulls_last(), F.col("row"))
+    want_prev = df.withColumn("prev_v", F.lag("v").over(order)).select("row", "prev_v")
+    got_prev = previous_in_order(df, ["v"], ts="ts", tie="row", rows_per_bucket=block).select("row", "prev_v")
+    assert _order(got_prev.collect()) == _order(want_prev.collect())
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    want_fill = df.withColumn("g", F.last("g", ignorenulls=True).over(running)).select("row", "g")
+    got_fill = fill_forward(df, "g", ts="ts", tie="row", rows_per_bucket=block).select("row", "g")
+    assert _order(got_fill.collect()) == _order(want_fill.collect())
