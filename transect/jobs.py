@@ -211,6 +211,10 @@ def duplicated_plate_ids(spark: SparkSession, folder: str, cfg: SurveyConfig = D
     return reports.duplicated_plate_ids(_survey(spark, folder, cfg))
 
 
+def unpaired_plate_ids(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.unpaired_plate_ids(_survey(spark, folder, cfg))
+
+
 def unpaired_plates(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return reports.unpaired_plates(_survey(spark, folder, cfg))
 

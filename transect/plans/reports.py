@@ -148,6 +148,16 @@ def duplicated_plate_list(survey: DataFrame) -> DataFrame:
     return sorted_distinct_text(duplicated_plate_ids(survey), "isolation_id")
 
 
+def unpaired_plate_ids(survey: DataFrame) -> DataFrame:
+    """Plate ids of survey rows without a collection, one row each (null is one id) with its
+    row count: the form of ``unpaired_plates`` that stays one small row per id."""
+    return (
+        survey.where(F.col("collection_id").isNull())
+        .groupBy("isolation_id")
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    )
+
+
 def unpaired_plates(survey: DataFrame) -> DataFrame:
     """Survey rows without a collection: their number and their distinct plate ids as text.
 

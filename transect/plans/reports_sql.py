@@ -114,6 +114,10 @@ DUPLICATED_PLATE_IDS_SQL = f"""WITH {SURVEY_CTE}
 SELECT isolation_id, CAST(count(*) AS BIGINT) AS rows FROM survey
 WHERE isolation_id IS NOT NULL GROUP BY isolation_id HAVING count(*) > 1"""
 
+UNPAIRED_PLATE_IDS_SQL = f"""WITH {SURVEY_CTE}
+SELECT isolation_id, CAST(count(*) AS BIGINT) AS rows FROM survey
+WHERE collection_id IS NULL GROUP BY isolation_id"""
+
 UNPAIRED_PLATES_SQL = f"""WITH {SURVEY_CTE},
 rows_ AS (SELECT isolation_id FROM survey WHERE collection_id IS NULL),
 ids AS (SELECT DISTINCT isolation_id FROM rows_),

@@ -63,6 +63,7 @@ def reference_sql() -> dict[str, str]:
         "duplicated_plate_list": r.DUPLICATED_PLATE_LIST_SQL,
         "duplicated_plate_ids": r.DUPLICATED_PLATE_IDS_SQL,
         "unpaired_plates": r.UNPAIRED_PLATES_SQL,
+        "unpaired_plate_ids": r.UNPAIRED_PLATE_IDS_SQL,
         "collection_report": r.COLLECTION_REPORT_SQL,
         "isolation_report": r.ISOLATION_REPORT_SQL,
         "location_review": r.LOCATION_REVIEW_SQL,
