@@ -21,7 +21,8 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["clean_collections", "flag_repeated_readings", "photo_manifest", "project_overview",
-                                  "collection_report", "link_plates"])
+                                  "collection_report", "link_plates", "collector_daily_runs",
+                                  "island_altitude_outliers", "altitude_refresh_changes", "unpaired_plate_ids"])
 def test_single_partition_only_over_aggregated_tables(spark, name):
     lines = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
     for i, line in enumerate(lines):
@@ -31,7 +32,8 @@ def test_single_partition_only_over_aggregated_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", ["build_survey_table", "clean_collections", "flag_repeated_readings", "project_overview",
-                                  "collection_report", "audit_isolation_ids", "photo_manifest", "top_blast_hit"])
+                                  "collection_report", "audit_isolation_ids", "photo_manifest", "top_blast_hit",
+                                  "collector_daily_runs", "altitude_refresh_changes"])
 def test_no_python_workers_outside_geodesy_and_exif(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
