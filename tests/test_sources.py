@@ -14,6 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from transect import jobs
 from transect.schemas import FIELD_SAMPLING, SURVEY_TABLE
 from transect.sources.exif import parse_exif, scan_photo_exif
 from transect.sources.exports import read_blast_tsv, read_field_export_csv, read_genotype_sheet_csv
@@ -52,6 +53,7 @@ def test_field_export_csv_by_header_name(spark):
     assert got["f1"].latitude == 19.5 and got["f1"].ambient_temperature_c is None
     assert got["f1"].created_by is None and got["f1"].gps_altitude is None and got["f1"].export_row == 0
     assert got["f2"].c_label is None and got["f2"].latitude == -155.25
+    assert set(map(tuple, jobs.read_field_export_csv(spark, folder).collect())) == set(map(tuple, got.values()))
 
 
 def test_genotype_sheet_csv_and_blast_tsv(spark):
@@ -153,6 +155,7 @@ def test_scan_photo_exif_folder(spark):
     assert by_name["/id/p1.jpg"].GPSLatitude == 21.3 and by_name["/id/p1.jpg"].GPSAltitude == "120.5 m"
     assert by_name["/id/broken.jpg"].GPSLatitude is None
     assert len({r.scan_row for r in rows}) == len(rows)
+    assert {r.SourceFile for r in jobs.scan_photo_exif(spark, folder).collect()} == {r.SourceFile for r in rows}
 
 
 def test_scan_reads_tags_from_the_header_of_large_photos(spark):
@@ -205,7 +208,6 @@ def test_snapshot_builds_once(spark):
 @pytest.mark.parametrize("dataset", ["sf0.001"])
 def test_altitude_lookup_uses_grid(spark, dataset):
     from tests.conftest import data_dir
-    from transect import jobs
 
     lookup = jobs.build_altitude_lookup(spark, data_dir(dataset))
     rows = lookup.collect()

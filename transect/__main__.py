@@ -4,6 +4,7 @@
     python -m transect collection_report /data/survey-2019 --show 19
     python -m transect build_survey_table /data/survey-2019 --write /data/published/survey
     python -m transect survey_changes /data/survey-2019-v2 --previous /data/survey-2019
+    python -m transect scan_photo_exif /data/photos --write /data/survey-2019/photo_scan
 
 ``--write`` saves the result as Parquet in a new committed folder under the given path.
 """
@@ -34,7 +35,9 @@ def available_jobs() -> dict[str, object]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="transect", description="Run a field-survey job.")
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("folder", nargs="?", help="folder holding the survey's Parquet tables")
+    parser.add_argument("folder", nargs="?",
+                        help="folder holding the survey's Parquet tables (for read_field_export_csv the CSV "
+                             "export, for scan_photo_exif the photo folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--write", help="save the result as Parquet under this folder")
     parser.add_argument("--work-dir", help="shared folder for staged tables (default: under spark.checkpoint.dir)")

@@ -18,6 +18,8 @@ from transect.plans import audits, breakdowns, cleaning, overview, photos, repor
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
 from transect.schemas import SURVEY_TABLE
+from transect.sources import exif as photo_scan
+from transect.sources import exports
 from transect.sources.snapshots import committed_attempt, save_snapshot, snapshot, write_manifest
 from transect.sources.tables import SurveyInputs
 
@@ -340,6 +342,20 @@ def photo_urls(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CON
     return photos.photo_urls(workspace(spark, folder, cfg).collections(), cfg)
 
 
+def read_field_export_csv(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Collection records from a headed CSV export: ``folder`` is the export file or a folder
+    of its part files (not a folder of Parquet tables)."""
+    use_utc(spark)
+    return exports.read_field_export_csv(spark, folder)
+
+
+def scan_photo_exif(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """GPS position, altitude and camera tags of every JPEG under ``folder`` (a photo folder,
+    not a folder of Parquet tables)."""
+    use_utc(spark)
+    return photo_scan.scan_photo_exif(spark, folder)
+
+
 def ellipsoid_distance(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return photos.ellipsoid_distance(workspace(spark, folder, cfg).positions())
 
