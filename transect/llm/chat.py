@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|start|>", "<|end|>"
-_CONTROL = r"(?:\||/?s>|/?INST\]|/?SYS>>|<SYS>>|</SYS>>)"
+_CONTROL = r"(?:\||/?s>|/?INST\]|/?SYS>>)"
 
 
 def escape(text: Column) -> Column:

@@ -24,6 +24,7 @@ from transect.llm.tokens import text_encoder
 
 CAPACITY = 4096
 END_ID = 2
+MAX_BROADCAST_PARTS = 100_000
 PIECES = "piece_id long, doc_id long, start long, ids array<int>, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -198,7 +199,11 @@ def packed_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     pieces = tokenized_pieces(docs, tokenizer_json)
     parts = staged(pack_pieces(pieces), "packed_parts")
     uncut = F.col("part_length") == F.col("length")
-    cut = part_ids(parts.where(~uncut), pieces).withColumn("ids_crc32", _crc32_of_ids("ids"))
+    cut = parts.where(~uncut)
+    if cut.count() <= MAX_BROADCAST_PARTS:
+        # Few enough to go to every executor, which spares the token ids a shuffle.
+        cut = F.broadcast(cut)
+    cut = part_ids(cut, pieces).withColumn("ids_crc32", _crc32_of_ids("ids"))
     return parts.where(uncut).unionByName(cut.drop("ids")).select(
         "doc_id", (F.col("start") + F.col("cut")).alias("start"), F.col("part_length").alias("length"),
         "ids_crc32", "doc_tokens", "sequence_id", "offset")
