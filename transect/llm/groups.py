@@ -13,11 +13,12 @@ from transect.llm.staging import staged
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pd.DataFrame], pd.DataFrame | None],
-               schema: str) -> DataFrame:
+               schema: str, combine: Callable[[pd.DataFrame], pd.DataFrame] = lambda found: found) -> DataFrame:
     """Apply ``function`` to the rows of each value of ``keys`` (whole numbers, no nulls).
 
     Like ``applyInPandas``, but made for very many small groups: rows travel in large batches
     and are cut into groups in the task. A group is held in memory, so callers bound its size.
+    ``combine`` may thin out what the groups of one batch found together.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -33,7 +34,7 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pd.DataFrame]
     def results(groups) -> Iterator[pd.DataFrame]:
         done = [out for out in map(function, groups) if out is not None and len(out)]
         if done:
-            yield pd.concat(done, ignore_index=True)
+            yield combine(pd.concat(done, ignore_index=True))
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 

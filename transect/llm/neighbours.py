@@ -40,7 +40,11 @@ def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
     least = np.partition(rough, -keep, axis=1)[:, -keep]
     q, r = np.nonzero((rough >= least[:, None] - 1e-9) & np.isfinite(rough))
     found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[r], "score": cosines(queries[q], rows[r])})
-    found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return best_rows(found, k)
+
+
+def best_rows(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    found = found.drop_duplicates().sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return found.groupby("query_id").head(k)
 
 
@@ -149,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
             ids, values = group["vec_id"].to_numpy(), matrix(group["vector"])
             return nearest_rows(ids[asks], values[asks], ids[~asks], values[~asks], k)
 
-        return map_groups(both, ["table", "bucket", "block"], nearest, "query_id long, vec_id long, score double")
+        return map_groups(both, ["table", "bucket", "block"], nearest, "query_id long, vec_id long, score double",
+                          combine=lambda found: best_rows(found, k))
 
     found = staged(_rank(search(probes), k), "neighbours")
     complete = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1))
