@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.conftest import data_dir
+from tests.conftest import TABLES, data_dir
 from transect import jobs
 
 
@@ -48,15 +48,16 @@ def test_a_new_terrain_grid_gives_a_new_lookup(spark, tmp_path):
 
     # A made-up copy of the small tables whose terrain grid is then raised by 1000 m.
     folder = str(tmp_path / "survey")
-    shutil.copytree(data_dir("sf0.001"), folder)
+    os.mkdir(folder)
+    for table in TABLES:
+        if table != "terrain_cells":
+            shutil.copyfile(f"{data_dir('sf0.001')}/{table}.parquet", f"{folder}/{table}.parquet")
+    read_table(spark, data_dir("sf0.001"), "terrain_cells").write.parquet(f"{folder}/terrain_cells.parquet")
     before = {(r.c_label, r.collection_latitude, r.collection_longitude): r.geonames_altitude
               for r in jobs.build_altitude_lookup(spark, folder).collect()}
     raised = read_table(spark, data_dir("sf0.001"), "terrain_cells").selectExpr(
         "cell_id", "lat_cell", "lon_cell", "elevation + 1000.0 AS elevation")
-    grid = str(tmp_path / "grid")
-    raised.write.parquet(grid)
-    os.remove(f"{folder}/terrain_cells.parquet")
-    shutil.copytree(grid, f"{folder}/terrain_cells.parquet")
+    raised.write.mode("overwrite").parquet(f"{folder}/terrain_cells.parquet")
     after = {(r.c_label, r.collection_latitude, r.collection_longitude): r.geonames_altitude
              for r in jobs.build_altitude_lookup(spark, folder).collect()}
     assert before.keys() == after.keys()

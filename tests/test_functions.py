@@ -144,3 +144,22 @@ def test_outcome_classes_and_ranks(spark):
 def test_share_percent_rounds_half_to_even(spark):
     got = _one(spark, format_share_percent(F.col("s")), [(1 / 16,), (0.125,), (1.0,), (0.0,), (None,)], "s double")
     assert got == ["6.2%", "12.5%", "100.0%", "0.0%", None]
+
+
+def test_distance_between_opposite_points(spark):
+    from transect.functions.geo import geodesic_distance_m
+
+    # Half a meridian of the WGS84 ellipsoid lies between opposite points on the equator.
+    rows = spark.createDataFrame([(0.0, 0.0, 180.0, 0.0), (0.0, 0.0, 179.9, 0.1), (0.0, None, 180.0, 0.0)],
+                                 "a double, b double, c double, d double")
+    got = [r.m for r in rows.select(geodesic_distance_m(*(rows[c] for c in "abcd")).alias("m")).collect()]
+    assert abs(got[0] - 20003931.4586) < 0.01
+    assert 19_900_000 < got[1] < got[0] and got[2] is None
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    from transect.functions import plain_number
+
+    texts = ["1", "-2.5e1", "NaN", "inf", "1d", "1\n", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.n for r in rows.select(plain_number(rows["t"]).alias("n")).collect()] == [1.0, -25.0, *[None] * 6]

@@ -149,3 +149,24 @@ def test_empty_inputs(spark):
     assert len(report) == 19 and report["total_distinct"] == "0" and report["pct_nematodes"] is None
     unpaired = reports.unpaired_plates(survey).first()
     assert (unpaired.n, unpaired.ids, unpaired.text) == (0, "", "(0 plates) ")
+
+
+def test_isolation_report_of_an_empty_survey(spark):
+    from transect.plans.overview import genotype_counts
+    from transect.plans.reports import isolation_report
+    from transect.schemas import SURVEY_TABLE
+
+    survey = spark.createDataFrame([], SURVEY_TABLE)
+    rows = {r[0]: r[1] for r in isolation_report(survey, genotype_counts(survey)).collect()}
+    assert rows["mean_per_collection"] == "" and rows["total_distinct_non_null"] == "0"
+
+
+def test_audits_report_the_number_of_repeated_keys(spark, caplog):
+    from tests.conftest import data_dir
+    from transect import jobs
+
+    folder = data_dir("sf0.001")
+    expected = {r.audit: r.repeated_keys for r in jobs.audit_summary(spark, folder).collect()}
+    with caplog.at_level("WARNING", logger="transect"):
+        jobs.audit_plate_labels(spark, folder)
+    assert f"plate_labels: {expected['plate_labels']} repeated keys" in caplog.text

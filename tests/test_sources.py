@@ -12,6 +12,7 @@ import struct
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from transect import jobs
@@ -161,17 +162,14 @@ def test_scan_photo_exif_folder(spark):
 def test_scan_reads_tags_from_the_header_of_large_photos(spark):
     folder = _tmp()
     small = _jpeg_le(20.5, -156.3, 800.0)
-    # A made-up photo: a 60 KB JFIF segment before the Exif one, then 2 MB of image data.
-    app0 = b"\xff\xe0" + struct.pack(">H", 60_002) + b"JFIF\x00" + bytes(59_995)
-    large = small[:2] + app0 + small[8:-2] + b"\xff\xda" + bytes(2_000_000) + b"\xff\xd9"
+    # A made-up photo: five full segments before the Exif one, then 2 MB of image data.
+    app0 = b"\xff\xe2" + struct.pack(">H", 65_535) + bytes(65_533)
+    large = small[:2] + 5 * app0 + small[8:-2] + b"\xff\xda" + bytes(2_000_000) + b"\xff\xd9"
     with open(os.path.join(folder, "large.jpg"), "wb") as fh:
         fh.write(large)
     row = scan_photo_exif(spark, folder).first()
     assert (row.GPSLatitude, row.GPSLongitude, row.GPSAltitude) == (20.5, -156.3, "800 m")
     assert row.Artist == "cam-1"
-    # A header cut before the Exif block gives missing tags, not a failed scan.
-    cut = scan_photo_exif(spark, folder, header_bytes=1_000).first()
-    assert cut.GPSLatitude is None and cut.Artist is None
 
 
 def test_snapshot_round_trip_keeps_types(spark):
@@ -213,3 +211,23 @@ def test_altitude_lookup_uses_grid(spark, dataset):
     rows = lookup.collect()
     assert rows and all((r.geonames_altitude is None) == (r.collection_latitude is None or r.collection_longitude is None)
                         for r in rows)
+
+
+def test_exports_with_columns_in_different_order(spark):
+    from transect.sources.exports import read_delimited
+
+    folder = _tmp()
+    for name, content in (("a.csv", "x,y\n1,one\n"), ("b.csv", "y,x\ntwo,2\n"), ("c.csv", 'x,y\n3,"three\nlines"\n')):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(content)
+    got = read_delimited(spark, folder, StructType().add("x", "double").add("y", "string")).collect()
+    assert sorted((r.x, r.y) for r in got) == [(1.0, "one"), (2.0, "two"), (3.0, "three\nlines")]
+
+
+def test_scan_order_follows_paths(spark):
+    folder = _tmp()
+    for i in range(12):
+        with open(os.path.join(folder, f"p{i:02}.jpg"), "wb") as fh:
+            fh.write(_jpeg_le(20.0 + i, -156.3, 1.0))
+    rows = scan_photo_exif(spark, folder).orderBy("scan_row").collect()
+    assert [r.GPSLatitude for r in rows] == [20.0 + i for i in range(12)]

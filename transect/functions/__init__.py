@@ -19,6 +19,7 @@ from transect.functions.text import (
     format_share_percent,
     normalize_label,
     number_with_unit,
+    plain_number,
     photo_id_from_path,
     slugify,
     trim_space,
@@ -41,6 +42,7 @@ __all__ = [
     "nan_to_null",
     "normalize_label",
     "number_with_unit",
+    "plain_number",
     "outcome_class",
     "parse_utc_timestamp",
     "photo_id_from_path",

@@ -111,10 +111,42 @@ def vincenty_inverse(lon1, lat1, lon2, lat2, a=WGS84_A, f=WGS84_F, max_iter=200,
     return np.where(done, dist, np.nan)
 
 
+def nearly_opposite_distance(lon1: float, lat1: float, lon2: float, lat2: float) -> float:
+    """Geodesic distance in metres between points almost opposite on the globe.
+
+    The inverse solution does not converge there. The shortest way crosses the circle that lies
+    halfway between the points, so the distance is the least sum of the two ways over a point of
+    that circle, found by zooming in on it.
+    """
+    def direction(lon: float, lat: float) -> np.ndarray:
+        lon, lat = np.radians([lon, lat])
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    across = direction(lon1, lat1) - direction(lon2, lat2)
+    across /= np.linalg.norm(across)
+    side = np.cross(across, np.eye(3)[np.argmin(np.abs(across))])
+    side /= np.linalg.norm(side)
+    up = np.cross(across, side)
+    middle, reach = 0.0, np.pi
+    for _ in range(10):
+        angles = middle + np.linspace(-reach, reach, 181)
+        points = np.outer(np.cos(angles), side) + np.outer(np.sin(angles), up)
+        lon, lat = np.degrees(np.arctan2(points[:, 1], points[:, 0])), np.degrees(np.arcsin(np.clip(points[:, 2], -1, 1)))
+        same = np.ones_like(lon)
+        ways = vincenty_inverse(lon1 * same, lat1 * same, lon, lat) + vincenty_inverse(lon, lat, lon2 * same, lat2 * same)
+        best = int(np.nanargmin(ways))
+        middle, reach = angles[best], reach / 30
+    return float(ways[best])
+
+
 @pandas_udf(DoubleType())
 def _vincenty_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
     dist = vincenty_inverse(lon1.to_numpy("float64", na_value=np.nan), lat1.to_numpy("float64", na_value=np.nan),
                             lon2.to_numpy("float64", na_value=np.nan), lat2.to_numpy("float64", na_value=np.nan))
+    for i in np.flatnonzero(np.isnan(dist)):
+        ends = [float(x.iloc[i]) for x in (lon1, lat1, lon2, lat2) if pd.notna(x.iloc[i])]
+        if len(ends) == 4 and np.isfinite(ends).all():
+            dist[i] = nearly_opposite_distance(*ends)
     out = pd.Series(dist, index=lon1.index)
     return out.where(np.isfinite(out), None)
 

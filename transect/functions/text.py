@@ -38,15 +38,20 @@ def blank_to_null(text: Column, tokens: Iterable[str]) -> Column:
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
+def plain_number(text: Column) -> Column:
+    """Text that is a decimal number and nothing else as a double, else null (also for ``NaN``)."""
+    return F.when(text.rlike(rf"^{_NUMBER}\z"), text.try_cast("double"))
+
+
 def number_with_unit(text: Column, unit: str) -> Column:
     """The number in text of the form ``<number> <unit>`` and nothing else, else null."""
-    pattern = rf"^({_NUMBER}) {unit}$"
+    pattern = rf"^({_NUMBER}) {unit}\z"
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).try_cast("double"))
 
 
 def photo_id_from_path(path: Column) -> Column:
     """File name of a photo path without its directory and without a trailing lower-case .jpg."""
-    return F.regexp_replace(F.substring_index(path, "/", -1), r"\.jpg$", "")
+    return F.regexp_replace(F.substring_index(path, "/", -1), r"\.jpg\z", "")
 
 
 def slugify(text: Column, missing: str = "NA") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD hh:mm:ss' (space or T) with an optional ' UTC', 'Z' or ' +hhmm' / ' -hhmm' suffix.
-UTC_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})( UTC|Z| [+-][0-9]{4})?$"
+UTC_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})( UTC|Z| [+-][0-9]{4})?\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:

@@ -14,6 +14,7 @@ from transect.functions import (
     normalize_label,
     number_with_unit,
     parse_utc_timestamp,
+    plain_number,
     photo_id_from_path,
     repair_fahrenheit,
     trim_space,
@@ -231,7 +232,7 @@ def read_genotype_cells(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> D
     """Sheet cells trimmed, null tokens as null, and the PCR result as a number (null if not)."""
     cells = [blank_to_null(F.col(c), cfg.sheet_null_tokens).alias(c) for c in SHEET_COLUMNS]
     df = raw.select(*cells)
-    return df.withColumn("ITS2_pcr_product", F.col("ITS2_pcr_product").try_cast("double"))
+    return df.withColumn("ITS2_pcr_product", plain_number(F.col("ITS2_pcr_product")))
 
 
 def clean_genotyping(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -230,7 +230,7 @@ def isolation_report(survey: DataFrame, genotype_counts: DataFrame) -> DataFrame
         ("total_distinct_non_null", F.col("distinct_non_null")),
     ])
     mean = _metric_rows(mean_plates_per_collection(survey), [
-        ("mean_per_collection", F.coalesce(F.format_string("%.4f", F.col("mean")), F.lit(""))),
+        ("mean_per_collection", F.when(F.col("mean").isNotNull(), F.format_string("%.4f", F.col("mean"))).otherwise("")),
     ])
     dup = _metric_rows(duplicated_plate_list(survey), [("duplicated_ids", F.col("ids"))])
     unpaired = _metric_rows(unpaired_plates(survey), [("without_collection", F.col("text"))])

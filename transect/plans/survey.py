@@ -75,15 +75,15 @@ def link_plate_rows(positions: DataFrame, plates_raw: DataFrame, cfg: SurveyConf
     isolation, then collection export row (nulls last); rows without a label all stay.
     """
     plates = plates_raw.where(F.col("created_by").isin(list(cfg.isolators))).select(
-        "fulcrum_parent_id", "s_label", F.col("export_row").alias("_p_row")
+        "fulcrum_parent_id", "s_label", F.col("export_row").alias("_p_row"), F.col("fulcrum_id").alias("_p_id")
     )
     joined = balanced_outer_join(plates, positions, "fulcrum_parent_id", "isolation_id", how="full")
     joined = joined.withColumn(
         "s_label", F.when(F.col("s_label") != F.lit(cfg.no_plate_label), F.col("s_label"))
     ).drop("fulcrum_parent_id")
-    # Every row is identified by the export rows of its plate, isolation and collection.
-    rows = ["_p_row", "_i_row", "_c_row"]
-    return dedupe_keep_nulls(joined, "s_label", rows, row_id=rows)
+    # A row is identified by its plate's record id and the export rows of isolation and collection.
+    order = ["_p_row", "_i_row", "_c_row"]
+    return dedupe_keep_nulls(joined, "s_label", order, row_id=["_p_id", "_i_row", "_c_row"]).drop("_p_id")
 
 
 def attach_altitudes(linked: DataFrame, altitudes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ the declared type is applied leniently (text that is not a number becomes null).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,24 @@ def read_delimited(
 
     Quoted cells may hold separators, doubled quotes and line breaks (``multiline`` keeps such
     a cell in one record; it also makes each file one split, so large exports should come as
-    many files). A declared column missing from the header is an error.
+    many files). Files may have their columns in different orders: their first lines are looked
+    up first, and files with one header are read together. A declared column missing from a
+    header is an error.
     """
+    paths = path if isinstance(path, str) else list(path)
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    files = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    parts = [_read_alike(spark, row.files, schema, null_tokens, sep, multiline) for row in files]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, parts)
+
+
+def _read_alike(
+    spark: SparkSession, files: list[str], schema: StructType, null_tokens: Sequence[str], sep: str, multiline: bool
+) -> DataFrame:
+    """Read files that share one header; the result has the columns of ``schema`` in its order."""
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
@@ -38,7 +55,7 @@ def read_delimited(
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
-        .csv(path if isinstance(path, str) else list(path))
+        .csv(files)
     )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
@@ -77,7 +94,7 @@ def read_blast_tsv(spark: SparkSession, path: str | Sequence[str], order_column:
     it follows the order of the lines (the order that picks a plate's first hit).
     """
     raw = (
-        spark.read.option("header", True).option("sep", "\t").option("inferSchema", True)
+        spark.read.option("header", True).option("sep", "\t").option("quote", "").option("inferSchema", True)
         .csv(path if isinstance(path, str) else list(path))
     )
     return raw.withColumn(order_column, F.monotonically_increasing_id())
