@@ -11,6 +11,7 @@ and positional filters), and counts the common words of the rest.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,19 @@ def with_license_names(docs: DataFrame) -> DataFrame:
             .drop("padded", "around"))
 
 
+def anchor_words(templates: list[tuple[str, str]], containment: float) -> list[str]:
+    """Words of which every text that contains a template has at least one.
+
+    A match may lack only a few words of its template, so it has one of any few more than that;
+    the longest words are taken, as they are rare.
+    """
+    anchors = set()
+    for text, _ in templates:
+        words = sorted(set(text.split()), key=lambda w: (-len(w), w))
+        anchors.update(words[:len(words) - math.ceil(containment * len(words)) + 1])
+    return sorted(anchors)
+
+
 def template_blocks(words: Column, templates: list[tuple[str, str]], containment: float) -> Column:
     """Per block of the text that could hold a template: the template words in it."""
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for text, _ in templates for w in text.split()})])
@@ -81,7 +95,9 @@ def template_blocks(words: Column, templates: list[tuple[str, str]], containment
     half = BLOCK_WORDS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - half, F.lit(1)), F.lit(half))
     blocks = F.transform(starts, lambda at: F.array_intersect(vocabulary, F.slice(all_words, at, BLOCK_WORDS)))
-    return F.filter(blocks, lambda block: F.size(block) >= least)
+    possible = reduce(Column.__or__, [F.contains(words, F.lit(word)) for word in anchor_words(templates, containment)])
+    return F.when(possible, F.filter(blocks, lambda block: F.size(block) >= least)).otherwise(
+        F.array().cast("array<array<string>>"))
 
 
 def contained_templates(blocks: DataFrame, templates: list[tuple[str, str]] | None = None,
