@@ -19,6 +19,7 @@ time.tzset()
 TABLES = (
     "field_sampling", "isolations", "s_plates", "genotype_sheet", "photo_exif",
     "collection_altitudes", "blast_hits", "terrain_cells",
+    "previous_field_sampling", "previous_isolations", "previous_s_plates", "previous_genotype_sheet",
 )
 
 

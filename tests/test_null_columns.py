@@ -43,7 +43,7 @@ def nulled():
     return make_null_column_tables()
 
 
-QUERIES = sorted(set(reference_sql()) - {"read_field_export_csv"})
+QUERIES = sorted(reference_sql())
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -8,10 +8,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 from transect import jobs
 from transect.reference_sql import reference_sql
 
-# Read through stand-in CSV files that only the entry layer makes; tested elsewhere.
-NEEDS_STAND_IN = {"read_field_export_csv"}
-
-QUERIES = sorted(set(reference_sql()) - NEEDS_STAND_IN)
+QUERIES = sorted(reference_sql())
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

@@ -41,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--write", help="save the result as Parquet under this folder")
     parser.add_argument("--work-dir", help="shared folder for staged tables (default: under spark.checkpoint.dir)")
-    parser.add_argument("--previous", help="folder of the earlier export, for jobs that compare two builds")
+    parser.add_argument("--previous", help="folder of the earlier export, for jobs that compare two builds "
+                             "(default: the previous_... tables of the folder)")
     args = parser.parse_args(argv)
 
     table = available_jobs()
@@ -57,8 +58,6 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set(WORK_DIR_CONF, args.work_dir)
     job = table[args.job]
     if "previous" in inspect.signature(job).parameters:
-        if not args.previous:
-            parser.error(f"{args.job} needs --previous")
         result = job(spark, args.folder, args.previous)
     else:
         result = job(spark, args.folder)

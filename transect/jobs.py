@@ -9,6 +9,7 @@ times are UTC, so every job pins the session time zone to UTC for the values it
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from transect.operators import row_changes
 from transect.plans import audits, breakdowns, cleaning, overview, photos, reports, sequencing
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
-from transect.schemas import SURVEY_TABLE
+from transect.schemas import INPUT_SCHEMAS, SURVEY_TABLE
 from transect.sources import exif as photo_scan
 from transect.sources import exports
-from transect.sources.snapshots import committed_attempt, save_snapshot, snapshot, write_manifest
-from transect.sources.tables import SurveyInputs
+from transect.sources.snapshots import committed_attempt, save_snapshot, snapshot, work_root, write_manifest
+from transect.sources.tables import SurveyInputs, previous_inputs
 
 
 log = logging.getLogger("transect")
@@ -131,11 +132,59 @@ def build_survey_table(spark: SparkSession, folder: str, cfg: SurveyConfig = DEF
     return ws.survey()
 
 
-def survey_changes(spark: SparkSession, folder: str, previous: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Survey rows that differ between the build from ``previous`` (an earlier export) and the
-    build from ``folder``: 'added' and 'removed' rows with their number of copies, so a
-    re-export can be reviewed before it replaces the published table."""
-    return row_changes(_survey(spark, previous, cfg), _survey(spark, folder, cfg))
+def survey_changes(
+    spark: SparkSession, folder: str, previous: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Survey rows that differ between the build from an earlier export and the build from
+    ``folder``: 'added' and 'removed' rows with their number of copies, so a re-export can be
+    reviewed before it replaces the published table.
+
+    The earlier export lies in the folder ``previous``, or else in the ``previous_...`` tables of
+    ``folder``."""
+    new = _survey(spark, folder, cfg)
+    earlier = SurveyInputs(spark, previous) if previous else previous_inputs(spark, folder)
+    return row_changes(SurveyWorkspace(earlier, cfg).survey(), new)
+
+
+def survey_from_exports(
+    spark: SparkSession, folder: str, lookups: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Build the survey table straight from CSV exports.
+
+    ``folder`` holds the sub-folders ``field_sampling``, ``isolations``, ``s_plates`` and
+    ``genotype_sheet`` with headed CSV files. They are imported as Parquet tables first, numbered in
+    file order. ``lookups`` (default: ``folder``) holds the tables ``photo_exif`` and
+    ``collection_altitudes``."""
+    use_utc(spark)
+    target = f"{work_root(spark)}/imported-{uuid.uuid4().hex}"
+    tables = {
+        name: exports.import_export(
+            spark, f"{folder.rstrip('/')}/{name}", INPUT_SCHEMAS[name], f"{target}/{name}",
+            null_tokens=cfg.sheet_null_tokens if name == "genotype_sheet" else ("", "NA"))
+        for name in ("field_sampling", "isolations", "s_plates", "genotype_sheet")
+    }
+    log.warning("imported tables are in %s", target)
+    return SurveyWorkspace(SurveyInputs(spark, lookups or folder, tables), cfg).survey()
+
+
+def survey_on_new_altitudes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The survey table built on terrain heights looked up anew for every collection position; the
+    new lookup and the table are written in the work folder."""
+    fresh = build_altitude_lookup(spark, folder, cfg)
+    return survey_steps.survey_on_lookup(workspace(spark, folder, cfg), fresh)
+
+
+def merge_sequence_hits(
+    spark: SparkSession, folder: str, hits: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The survey table with each plate's first sequence hit, written in the work folder.
+
+    ``hits`` is a tab-separated file of search results, or a folder of them; without it the table
+    ``blast_hits`` is used."""
+    ws = workspace(spark, folder, cfg)
+    found = exports.read_blast_tsv(spark, hits) if hits else ws.inputs.blast_hits
+    merged = sequencing.merge_top_hits(ws.survey(), found)
+    return spark.read.parquet(save_snapshot(merged, f"{ws.folder}/survey_with_hits"))
 
 
 def survey_snapshot_round_trip(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -335,6 +384,10 @@ def audit_summary(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_
     return audits.audit_summary(inp.field_sampling, inp.isolations, inp.s_plates, inp.genotype_sheet, cfg)
 
 
+def audit_sheet_collections(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return survey_steps.audit_sheet_collections(workspace(spark, folder, cfg))
+
+
 def dedupe_plate_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return audits.dedupe_plate_labels(_inputs(spark, folder).s_plates, cfg)
 
@@ -354,6 +407,11 @@ def photo_urls(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CON
     return photos.photo_urls(workspace(spark, folder, cfg).collections(), cfg)
 
 
+def reconcile_photos(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return photos.reconcile_photos(inp.field_sampling, inp.photo_exif)
+
+
 def read_field_export_csv(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Collection records from a headed CSV export: ``folder`` is the export file or a folder
     of its part files (not a folder of Parquet tables)."""

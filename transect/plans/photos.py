@@ -47,6 +47,26 @@ def photo_urls(collections: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Da
     )
 
 
+def reconcile_photos(field_sampling: DataFrame, photo_exif: DataFrame) -> DataFrame:
+    """Photo ids on which records and photo files disagree, with the numbers of both.
+
+    ``problem`` is 'no file' (named by a record only), 'no record' (a file only) or 'extension'
+    (named and present, but no file ends in lower-case ``.jpg``, so the survey finds no position).
+    """
+    ids = F.filter(F.transform(F.split("sample_photo", ",", -1), trim_space), lambda photo: photo != "")
+    named = field_sampling.select(
+        F.explode(F.array_distinct(ids)).alias("photo_id"), F.lit(1).alias("record"), F.lit(0).alias("file"), F.lit(False).alias("found"))
+    file_name = F.substring_index("SourceFile", "/", -1)
+    photo_id = F.regexp_replace(file_name, r"(?i)\.jpg\z", "")
+    files = photo_exif.where("SourceFile IS NOT NULL").select(
+        photo_id.alias("photo_id"), F.lit(0).alias("record"), F.lit(1).alias("file"),
+        (file_name == F.concat(photo_id, F.lit(".jpg"))).alias("found"))
+    counts = named.unionByName(files).groupBy("photo_id").agg(
+        F.sum("record").alias("records"), F.sum("file").alias("files"), F.bool_or("found").alias("found"))
+    problem = F.when(F.col("files") == 0, "no file").when(F.col("records") == 0, "no record").when(~F.col("found"), "extension")
+    return counts.select("photo_id", problem.alias("problem"), "records", "files").where("problem IS NOT NULL")
+
+
 def ellipsoid_distance(positions: DataFrame) -> DataFrame:
     """WGS84 ellipsoid distance between app and photo positions of photo-located rows."""
     rows = positions.where(F.col("collection_lat_long_method") == "photo")

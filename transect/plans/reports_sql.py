@@ -396,3 +396,17 @@ SELECT c_label, c_label || '.' || {_SLUG} || '.1.jpg' AS photo,
   '{DEFAULT_CONFIG.photo_base_url}' || c_label || '.jpg' AS photo_url,
   '{DEFAULT_CONFIG.photo_base_url}' || c_label || '.thumb.jpg' AS photo_url_thumb
 FROM clean_collections WHERE c_label IS NOT NULL"""
+
+RECONCILE_PHOTOS_SQL = r"""WITH named AS (
+  SELECT photo_id, count(DISTINCT export_row) AS records
+  FROM (SELECT export_row, regexp_replace(unnest(string_split(sample_photo, ',')), '^\s+|\s+$', '', 'g') AS photo_id
+        FROM field_sampling)
+  WHERE photo_id <> '' GROUP BY photo_id),
+files AS (
+  SELECT regexp_replace(name, '\.jpg$', '', 'i') AS photo_id, count(*) AS files, bool_or(ends_with(name, '.jpg')) AS found
+  FROM (SELECT string_split(SourceFile, '/')[-1] AS name FROM photo_exif WHERE SourceFile IS NOT NULL) GROUP BY 1)
+SELECT photo_id,
+  CASE WHEN files IS NULL THEN 'no file' WHEN records IS NULL THEN 'no record' ELSE 'extension' END AS problem,
+  coalesce(records, 0) AS records, coalesce(files, 0) AS files
+FROM named FULL JOIN files USING (photo_id)
+WHERE files IS NULL OR records IS NULL OR NOT found"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from transect.operators import first_row_per_key
 
@@ -10,3 +11,14 @@ from transect.operators import first_row_per_key
 def top_blast_hit(hits: DataFrame, order: str = "hit_row") -> DataFrame:
     """The first hit of each plate in file order (not the best score), whole row unchanged."""
     return first_row_per_key(hits, ["s_plate"], [order])
+
+
+def merge_top_hits(survey: DataFrame, hits: DataFrame, order: str = "hit_row") -> DataFrame:
+    """Every survey row with the columns of its plate's first hit, null where there is none.
+
+    Plate ids are compared exactly. Rows without a plate skip the join, so they never meet in one
+    task.
+    """
+    top = top_blast_hit(hits.where("s_plate IS NOT NULL"), order).drop(order)
+    found = survey.where("isolation_id IS NOT NULL").join(top, F.col("isolation_id") == F.col("s_plate"), "left")
+    return found.drop("s_plate").unionByName(survey.where("isolation_id IS NULL"), allowMissingColumns=True)

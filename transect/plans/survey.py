@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
-from transect.functions import box_name, grid_cell, haversine_m
+from transect.functions import box_name, grid_cell, haversine_m, normalize_label
 from transect.operators import balanced_outer_join, dedupe_keep_nulls, row_changes
-from transect.plans.cleaning import clean_isolations
-from transect.schemas import SURVEY_COLUMNS
+from transect.plans.cleaning import clean_isolations, read_genotype_cells
+from transect.schemas import SURVEY_COLUMNS, SURVEY_TABLE
 from transect.sources.tables import SurveyInputs
 
 POSITION_COLUMNS = [
@@ -234,17 +234,37 @@ def build_altitude_lookup(steps) -> DataFrame:
     return lookup_terrain_heights(steps.positions(), steps.inputs.terrain_cells, steps.cfg)
 
 
+def survey_on_lookup(steps, fresh_lookup: DataFrame) -> DataFrame:
+    """The survey table with ``fresh_lookup`` (see ``build_altitude_lookup``) in place of the saved
+    altitude lookup. Both stages are written under the key of the terrain grid."""
+    altitudes = steps.stage(
+        f"refreshed_altitudes-{steps.terrain_key}",
+        lambda: tag_regions(attach_altitudes(steps.plates(), fresh_lookup), steps.cfg),
+    )
+    return steps.stage(
+        f"refreshed_survey-{steps.terrain_key}",
+        lambda: assemble_survey(altitudes, steps.genotyping(), steps.cfg),
+        SURVEY_TABLE,
+    )
+
+
+def audit_sheet_collections(steps) -> DataFrame:
+    """Genotyping sheet rows whose typed collection label is not that of the plate's collection.
+
+    Letter case makes no difference; rows without a known plate or collection are left out.
+    """
+    sheet = read_genotype_cells(steps.inputs.genotype_sheet, steps.cfg).select(
+        "s_label", F.col("c_label").alias("sheet_c_label")).where("s_label IS NOT NULL AND sheet_c_label IS NOT NULL")
+    plates = steps.plates().select("s_label", "c_label", "isolation_by").where("s_label IS NOT NULL")
+    return sheet.join(plates, "s_label").where(
+        normalize_label(F.col("sheet_c_label")) != normalize_label(F.col("c_label"))
+    ).select("s_label", "sheet_c_label", "c_label", "isolation_by")
+
+
 def altitude_refresh_changes(steps, fresh_lookup: DataFrame) -> DataFrame:
     """Survey rows that change when the saved altitude lookup is replaced by ``fresh_lookup``
     (such as ``build_altitude_lookup``): rows dropped for a stale lookup come back, and
     heights that moved show as a removed and an added row. Review this before publishing a
     survey built on the new lookup.
     """
-    cfg = steps.cfg
-    # Staged like the published altitude rows: the survey's full join scans them more than once.
-    altitudes = steps.stage(
-        f"refreshed_altitudes-{steps.terrain_key}",
-        lambda: tag_regions(attach_altitudes(steps.plates(), fresh_lookup), cfg),
-    )
-    refreshed = assemble_survey(altitudes, steps.genotyping(), cfg)
-    return row_changes(steps.survey(), refreshed)
+    return row_changes(steps.survey(), survey_on_lookup(steps, fresh_lookup))

@@ -9,6 +9,7 @@ from transect.plans.cleaning_sql import (
     CLEAN_GENOTYPING_CTE,
     CLEAN_ISOLATIONS_CTE,
     ISOLATORS,
+    SHEET_CELLS_CTE,
     sql_box_case,
 )
 
@@ -184,3 +185,24 @@ SELECT CASE WHEN sum(w) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(
 FROM weighted
 GROUP BY {SURVEY_COLUMNS_SQL}
 HAVING sum(w) <> 0"""
+
+SURVEY_ON_NEW_ALTITUDES_SQL = f"""WITH fresh_lookup AS ({BUILD_ALTITUDE_LOOKUP_SQL})
+SELECT * FROM (WITH {survey_cte('fresh_lookup')} SELECT {SURVEY_COLUMNS_SQL} FROM survey)"""
+
+SURVEY_CHANGES_SQL = f"""WITH new_survey AS ({BUILD_SURVEY_TABLE_SQL}),
+old_survey AS (
+  WITH field_sampling AS (SELECT * FROM previous_field_sampling), isolations AS (SELECT * FROM previous_isolations),
+    s_plates AS (SELECT * FROM previous_s_plates), genotype_sheet AS (SELECT * FROM previous_genotype_sheet),
+    {SURVEY_CTE}
+  SELECT {SURVEY_COLUMNS_SQL} FROM survey),
+weighted AS (SELECT 1 AS w, * FROM new_survey UNION ALL SELECT -1 AS w, * FROM old_survey)
+SELECT CASE WHEN sum(w) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(w)) AS BIGINT) AS copies,
+  {SURVEY_COLUMNS_SQL}
+FROM weighted
+GROUP BY {SURVEY_COLUMNS_SQL}
+HAVING sum(w) <> 0"""
+
+AUDIT_SHEET_COLLECTIONS_SQL = f"""WITH {PLATES_CTE}, {SHEET_CELLS_CTE}
+SELECT s.s_label, s.c_label AS sheet_c_label, p.c_label, p.isolation_by
+FROM sheet_cells s JOIN linked_plates p ON s.s_label = p.s_label
+WHERE upper(s.c_label) <> upper(p.c_label)"""

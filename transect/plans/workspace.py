@@ -11,9 +11,9 @@ more than once cheaply.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from functools import cached_property
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -36,14 +36,16 @@ SURVEY_INPUTS = (
 
 
 def _code_version() -> str:
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    """Digest of the library's source, read through its loader so that it also works from a zip."""
     digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode())
-                    digest.update(fh.read())
+    folders = [resources.files("transect")]
+    while folders:
+        for item in sorted(folders.pop().iterdir(), key=lambda i: i.name):
+            if item.is_dir():
+                folders.append(item)
+            elif item.name.endswith(".py"):
+                digest.update(item.name.encode())
+                digest.update(item.read_bytes())
     return digest.hexdigest()
 
 

@@ -3,8 +3,8 @@
 Each query's SQL lives beside its plan module as a top-level constant (``plans/*_sql.py``);
 this module gathers them by query name for tests that compare a Spark job with the same
 result computed by DuckDB over the same Parquet tables (registered as views under their
-names). Queries whose result SQL cannot state (an iterative ellipsoid distance, a JPEG scan)
-have no entry and are tested against brute-force or round-trip checks instead.
+names). Queries whose result SQL cannot state (an iterative ellipsoid distance) have no entry
+and are tested against brute-force or round-trip checks instead.
 """
 
 from __future__ import annotations
@@ -12,20 +12,6 @@ from __future__ import annotations
 from transect.plans import cleaning_sql as c
 from transect.plans import reports_sql as r
 from transect.plans import survey_sql as s
-from transect.schemas import FIELD_SAMPLING
-
-
-def _field_export_sql() -> str:
-    cols = []
-    for f in FIELD_SAMPLING.fields:
-        if f.dataType.simpleString() == "string":
-            t = f"regexp_replace({f.name}, '^\\s+|\\s+$', '', 'g')"
-            cols.append(f"CASE WHEN {t} IN ('', 'NA') THEN NULL ELSE {t} END AS {f.name}")
-        elif f.dataType.simpleString() == "double":
-            cols.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
-        else:
-            cols.append(f.name)
-    return "SELECT " + ", ".join(cols) + " FROM field_sampling"
 
 
 def reference_sql() -> dict[str, str]:
@@ -92,5 +78,8 @@ def reference_sql() -> dict[str, str]:
         "photo_manifest": r.PHOTO_MANIFEST_SQL,
         "photo_urls": r.PHOTO_URLS_SQL,
         "top_blast_hit": r.TOP_BLAST_HIT_SQL,
-        "read_field_export_csv": _field_export_sql(),
+        "reconcile_photos": r.RECONCILE_PHOTOS_SQL,
+        "audit_sheet_collections": s.AUDIT_SHEET_COLLECTIONS_SQL,
+        "survey_on_new_altitudes": s.SURVEY_ON_NEW_ALTITUDES_SQL,
+        "survey_changes": s.SURVEY_CHANGES_SQL,
     }

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from transect.functions import blank_to_null, nan_to_null
+from transect.sources.snapshots import save_snapshot
 
 
 def read_delimited(
@@ -24,6 +25,7 @@ def read_delimited(
     null_tokens: Sequence[str] = ("", "NA"),
     sep: str = ",",
     multiline: bool = True,
+    with_place: bool = False,
 ) -> DataFrame:
     """Read headed delimited files with a declared schema matched by header name.
 
@@ -31,20 +33,34 @@ def read_delimited(
     a cell in one record; it also makes each file one split, so large exports should come as
     many files). Files may have their columns in different orders: their first lines are looked
     up first, and files with one header are read together. A declared column missing from a
-    header is an error.
+    header is an error. Folders are searched with their sub-folders. ``with_place`` adds the
+    column ``place``, which sorts in file order (see ``_place``).
     """
     paths = path if isinstance(path, str) else list(path)
-    lines = spark.read.text(paths).select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
     headers = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
     files = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
-    parts = [_read_alike(spark, row.files, schema, null_tokens, sep, multiline) for row in files]
+    parts = [_read_alike(spark, row.files, schema, null_tokens, sep, multiline, with_place) for row in files]
     if not parts:
-        return spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("place", F.lit(None).cast(PLACE)) if with_place else empty
     return reduce(DataFrame.union, parts)
 
 
+PLACE = "struct<file: string, block: bigint, line: bigint>"
+
+
+def _place() -> Column:
+    """Where a row stands: its file's path, its split within the file, and a number that grows by
+    one from row to row within the split."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+
+
 def _read_alike(
-    spark: SparkSession, files: list[str], schema: StructType, null_tokens: Sequence[str], sep: str, multiline: bool
+    spark: SparkSession, files: list[str], schema: StructType, null_tokens: Sequence[str], sep: str, multiline: bool,
+    with_place: bool,
 ) -> DataFrame:
     """Read files that share one header; the result has the columns of ``schema`` in its order."""
     raw = (
@@ -70,9 +86,36 @@ def _read_alike(
         else:
             value = text.try_cast(f.dataType)
         cols.append(value.alias(f.name))
+    if with_place:
+        cols.append(_place().alias("place"))
     return raw.select(*cols)
 
 
+def import_export(
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, target: str, order_column: str = "export_row",
+    null_tokens: Sequence[str] = ("", "NA"),
+) -> str:
+    """Write a CSV export as a new Parquet table under ``target``; returns its path.
+
+    If ``schema`` has ``order_column``, it is filled with the rows' places in file order, from 1 on
+    and with files in the order of their names, whatever the export itself holds there.
+    """
+    if order_column not in schema.names:
+        return save_snapshot(read_delimited(spark, path, schema, null_tokens), target)
+    cells = StructType([f for f in schema.fields if f.name != order_column])
+    # Written first, so that the line numbers are fixed before they are counted.
+    rows = spark.read.parquet(save_snapshot(
+        read_delimited(spark, path, cells, null_tokens, with_place=True), f"{target}-as-read"))
+    splits = rows.groupBy(F.col("place.file").alias("file"), F.col("place.block").alias("block")).agg(
+        F.min("place.line").alias("first"), F.count("*").alias("n"))
+    # One row per file, so this order over all of them is short.
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = rows.join(splits, (F.col("place.file") == splits["file"]) & (F.col("place.block") == splits["block"]))
+    number = F.col("before") + F.col("place.line") - F.col("first") + 1
+    return save_snapshot(numbered.withColumn(order_column, number).select(*schema.names), target)
+
+
 def read_field_export_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Collection records from headed CSV exports of the field app."""
     from transect.schemas import FIELD_SAMPLING
@@ -88,13 +131,31 @@ def read_genotype_sheet_csv(spark: SparkSession, path: str | Sequence[str], null
 
 
 def read_blast_tsv(spark: SparkSession, path: str | Sequence[str], order_column: str = "hit_row") -> DataFrame:
-    """Tab-separated sequence hits with a header, plus a file-order column.
+    """Headed tab-separated sequence hits, with a column that sorts in file order.
 
-    The order column is a monotonically increasing id taken on the scan, so within each file
-    it follows the order of the lines (the order that picks a plate's first hit).
+    Cells are taken as they are, quotes and surrounding blanks included; empty cells and ``NA`` are
+    null, and so are declared columns that the header lacks. A tab, line break or backslash inside a cell is written ``\\t``, ``\\n``, ``\\r`` or ``\\\\``.
     """
+    from transect.schemas import BLAST_HITS
+
     raw = (
-        spark.read.option("header", True).option("sep", "\t").option("quote", "").option("inferSchema", True)
+        spark.read.option("header", True).option("sep", "\t").option("quote", "")
         .csv(path if isinstance(path, str) else list(path))
     )
-    return raw.withColumn(order_column, F.monotonically_increasing_id())
+    columns = []
+    for field in BLAST_HITS.fields:
+        if field.name != "hit_row":
+            cell = F.col(field.name) if field.name in raw.columns else F.lit(None).cast("string")
+            cell = _unescaped(F.when(~cell.isin("", "NA"), cell))
+            columns.append((cell if isinstance(field.dataType, StringType) else cell.try_cast(field.dataType)).alias(field.name))
+    return raw.select(*columns, _place().alias(order_column))
+
+
+def _unescaped(cell: Column) -> Column:
+    """Undo the backslash escapes of a tab-separated cell."""
+    def plain(part: Column) -> Column:
+        for written, meant in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            part = F.replace(part, F.lit(written), F.lit(meant))
+        return part
+
+    return F.array_join(F.transform(F.split(cell, r"\\\\", -1), plain), "\\")

@@ -30,13 +30,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_stamp(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder (summed over its files) as text."""
+    """Path, size and modification time of a file, or of every file in a folder, as text.
+
+    A folder's own time is left out: it misses files rewritten in place, and some object stores
+    report the current time for it.
+    """
     fs, jpath = _fs_path(spark, path)
     if not fs.exists(jpath):
         return f"{path}:missing"
-    summary = fs.getContentSummary(jpath)
-    status = fs.getFileStatus(jpath)
-    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    return "\n".join(sorted(found)) or f"{path}:empty"
 
 
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:

@@ -23,15 +23,17 @@ class SurveyInputs:
     """Lazy access to the raw input tables of one survey folder.
 
     Each property returns a fresh DataFrame over the Parquet file, so a job reads only the
-    columns it uses.
+    columns it uses. ``elsewhere`` gives the Parquet path of tables that do not lie in the folder
+    under their own name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.elsewhere = elsewhere or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(*self.paths([name]))
 
     @property
     def field_sampling(self) -> DataFrame:
@@ -66,4 +68,11 @@ class SurveyInputs:
         return self.table("terrain_cells")
 
     def paths(self, names) -> list[str]:
-        return [os.path.join(self.folder, f"{n}.parquet") for n in names]
+        return [self.elsewhere.get(n) or os.path.join(self.folder, f"{n}.parquet") for n in names]
+
+
+def previous_inputs(spark: SparkSession, folder: str) -> SurveyInputs:
+    """The inputs of a folder's earlier export, whose tables are named ``previous_...``; both
+    exports share the photo scan and the altitude lookup."""
+    tables = ("field_sampling", "isolations", "s_plates", "genotype_sheet")
+    return SurveyInputs(spark, folder, {t: os.path.join(folder, f"previous_{t}.parquet") for t in tables})
