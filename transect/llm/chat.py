@@ -31,8 +31,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     ``events`` has ``conv_id``, ``message`` (place in the conversation), ``role``, ``sequence``
     (order in the log), ``event`` and ``text``. Events delivered twice count once; null texts and
-    roles are empty; an unknown event is taken as a delta.
+    roles are empty; an unknown event is taken as a delta; an event without a sequence comes first.
     """
+    events = events.withColumn("sequence", F.coalesce(F.col("sequence").cast("long"), F.lit(-2**63)))
     # A repeated delivery has the same sequence, so one of each is kept before the texts are joined.
     events = events.dropDuplicates(["conv_id", "message", "sequence"])
     resets = F.col("event").isin("edit", "regenerate")

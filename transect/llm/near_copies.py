@@ -124,9 +124,13 @@ def group_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest id among its copies and near-copies) and ``kept``.
 
     Needs ``doc_id`` and ``text``. Case, punctuation and spacing make no difference. Texts
-    without words are copies of each other if they are equal; null counts as empty.
+    without words are copies of each other if they are equal; null counts as empty. Rows without
+    a ``doc_id`` are not compared: they have no group and are kept.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    unnamed = docs.where("doc_id IS NULL").select(
+        F.col("doc_id").cast("long"), F.lit(None).cast("long").alias("group_id"), F.lit(True).alias("kept"))
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     sketched = staged(texts.mapInPandas(_sketched, "doc_id long, exact binary, keys array<long>"), "text_sketches")
     # Exact copies have equal keys; one of them stands for all.
     different = staged(sketched.groupBy("exact").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")), "different_texts")
@@ -143,16 +147,17 @@ def group_copies(docs: DataFrame) -> DataFrame:
     components = connected_components(links.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     groups = staged(different.join(components, "id", "left").select("exact", F.coalesce("component", "id").alias("group_id")), "copy_groups")
     return sketched.select("doc_id", "exact").join(groups, "exact").select(
-        "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+        "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept")).union(unnamed)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of copies and near-copies: that of the smallest id.
 
-    Of rows with one ``doc_id``, one stays.
+    Of rows with one ``doc_id``, one stays; rows without one all stay.
     """
     kept = group_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    distinct = docs.join(kept, "doc_id", "semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return distinct.union(docs.where("doc_id IS NULL"))
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,11 +98,11 @@ def probe_buckets(projected: np.ndarray, shifts: np.ndarray, cosine: float, want
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = RECALL, seed: int = 3) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest rows found.
 
-    ``vectors`` has ``vec_id`` and ``embedding``. Vectors that are null, zero or hold null or
-    non-finite components take no part; vectors must have one length. A query that finds fewer
+    ``vectors`` has ``vec_id`` and ``embedding``. Vectors that have no id, are null or
+    zero, or hold null or non-finite components take no part; vectors must have one length. A query that finds fewer
     than ``k`` neighbours in its buckets searches all of them.
     """
-    rows = vectors.where(usable(F.col("embedding"))).select(
+    rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = staged(rows, "vectors")

@@ -88,8 +88,8 @@ def rule_score(intercept: float, weights: dict[str, float]) -> Column:
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """A quarter of the documents, never used for fitting."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+    """A quarter of the documents, and those without an id, are never used for fitting."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
 def training_rows(statistics: DataFrame, labels: DataFrame) -> DataFrame:

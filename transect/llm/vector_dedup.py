@@ -109,11 +109,11 @@ def link_vectors(vectors: DataFrame, cosine: float = SIMILAR) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``vectors`` has ``vec_id``, ``label`` and ``embedding``. Only vectors of one label are linked;
-    those without label or direction (null, zero, non-finite) stay alone. Equal vectors are
+    those without id, label or direction (null, zero, non-finite) stay alone. Equal vectors are
     compared once and counted as often as they occur.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
-    comparable = F.col("label").isNotNull() & usable(F.col("vector"))
+    comparable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector"))
     distinct = vectors.where(comparable).groupBy("label", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = staged(distinct.withColumn("key", F.xxhash64("label", "vector")), "distinct_vectors")
@@ -153,7 +153,7 @@ def link_vectors(vectors: DataFrame, cosine: float = SIMILAR) -> DataFrame:
     linked = keyed.where("key IS NOT NULL").join(classes, "key").where("vector = class_vector AND label = class_label")
     alone = keyed.where("key IS NULL").withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id")})
     result = ["vec_id", "n_links", "component_id"]
-    return linked.select(*result).union(alone.select(*result)).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.select(*result).union(alone.select(*result)).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
