@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.operators import row_changes
-from transect.plans import audits, breakdowns, cleaning, overview, photos, reports, sequencing
+from transect.plans import audits, breakdowns, cleaning, environment, overview, photos, reports, sequencing
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
 from transect.schemas import INPUT_SCHEMAS, SURVEY_TABLE
@@ -288,6 +288,10 @@ def classify_outcomes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFA
     return overview.classify_outcomes(_survey(spark, folder, cfg), cfg)
 
 
+def species_environment(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return environment.species_environment(_survey(spark, folder, cfg), cfg)
+
+
 def flag_multiple_types(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return overview.flag_multiple_types(_survey(spark, folder, cfg), cfg)
 

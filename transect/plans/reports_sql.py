@@ -220,6 +220,18 @@ FROM pts"""
 CLASSIFY_OUTCOMES_SQL = f"""WITH {CLASSIFIED_CTE}
 SELECT collection_id, isolation_id, worms_on_sample, ITS2_pcr_product, species_id, collection_type FROM classified"""
 
+_READINGS = " UNION ".join(
+    f"SELECT collection_id, collection_type, '{m}' AS measure, "
+    f"CASE WHEN NOT isnan({m}){' AND altitude <> -32768' if m == 'altitude' else ''} THEN round({m}, 6) END AS v "
+    "FROM classified WHERE collection_id IS NOT NULL AND collection_type IS NOT NULL"
+    for m in ("altitude", "ambient_temperature", "ambient_humidity", "substrate_temperature", "substrate_moisture"))
+
+SPECIES_ENVIRONMENT_SQL = f"""WITH {CLASSIFIED_CTE}, readings_by_class AS ({_READINGS})
+SELECT collection_type, measure, count(DISTINCT collection_id) FILTER (v IS NOT NULL) AS collections,
+  avg(v) AS mean, min(v) AS minimum, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+  quantile_cont(v, 0.75) AS q3, max(v) AS maximum
+FROM readings_by_class GROUP BY collection_type, measure"""
+
 FLAG_MULTIPLE_TYPES_SQL = f"""WITH {CLASSIFIED_CTE},
 pairs AS (SELECT DISTINCT collection_id, collection_type FROM classified)
 SELECT collection_id, collection_type,

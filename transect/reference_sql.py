@@ -54,6 +54,7 @@ def reference_sql() -> dict[str, str]:
         "isolation_report": r.ISOLATION_REPORT_SQL,
         "location_review": r.LOCATION_REVIEW_SQL,
         "classify_outcomes": r.CLASSIFY_OUTCOMES_SQL,
+        "species_environment": r.SPECIES_ENVIRONMENT_SQL,
         "flag_multiple_types": r.FLAG_MULTIPLE_TYPES_SQL,
         "genotype_counts": r.GENOTYPE_COUNTS_SQL,
         "project_overview": r.PROJECT_OVERVIEW_SQL,
