@@ -2,9 +2,11 @@
 
 Texts are sequences of five-word shingles, each labelled with its how-manieth occurrence it is. A
 sketch takes the few shingles with the smallest hashes and keeps them in text order, so two texts
-share it the more likely, the more shingles they share in the same order. Texts that share a
-sketch are compared with the first text of their sketch group; the comparison aligns the two
-shingle sequences and needs ``SIMILAR`` of all their shingles in common, in order.
+share it the more likely, the more shingles they share in the same order. All texts of a sketch
+group are compared, also when many come from one template and are no copies of each other: shared
+shingles are counted for all pairs at once, and pairs with enough of them are aligned. Near-copies
+have ``SIMILAR`` of all their shingles in common, in order. A large group is first compared with
+its first text; what that leaves open is compared in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transect.llm.groups import connected_components, map_groups
@@ -27,8 +29,10 @@ SHINGLE_WORDS = 5
 SIMILAR = 0.8
 SKETCHES = 16
 SKETCH_SHINGLES = 3
-#: Texts compared with one first text in one task.
-BLOCK_TEXTS = 200
+#: Texts of a sketch group in one block.
+BLOCK_TEXTS = 500
+#: Shared shingles counted at once.
+COUNTED_AT_ONCE = 2_000_000
 _WORD = re.compile(r"\w+")
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -109,6 +113,30 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"], "exact": exact, "keys": [sketch_keys(n) for n in numbers]})
 
 
+def connecting_pairs(texts: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Positions of near-copies among shingle sequences: enough pairs to connect all of them."""
+    lengths = np.array([len(t) for t in texts])
+    owners = np.repeat(np.arange(len(texts)), lengths)
+    _, shingle, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    holders = owners[np.argsort(shingle, kind="stable")]
+    starts, ends = np.cumsum(counts) - counts, np.cumsum(lengths)
+    root, pairs = np.arange(len(texts)), []
+    for i in range(1, len(texts)):
+        own = shingle[ends[i] - lengths[i]:ends[i]]
+        own = own[counts[own] > 1]
+        common = np.zeros(len(texts), np.int64)
+        for piece in np.array_split(own, counts[own].sum() // COUNTED_AT_ONCE + 1):
+            n = counts[piece]
+            at = np.repeat(starts[piece] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            common += np.bincount(holders[at], minlength=len(texts))
+        enough = common * (1 + SIMILAR) >= SIMILAR * (lengths + lengths[i]) - 1e-6
+        for j in np.flatnonzero(enough[:i]):
+            if root[j] != root[i] and aligned_share(texts[j], texts[i]) > 0:
+                pairs.append((int(j), i))
+                root[root == root[i]] = root[j]
+    return pairs
+
+
 def _similar_to_first(group: pd.DataFrame) -> pd.DataFrame | None:
     """Members of a group that are near-copies of its first text."""
     leads = (group["doc_id"] == group["first_id"]).to_numpy()
@@ -120,6 +148,51 @@ def _similar_to_first(group: pd.DataFrame) -> pd.DataFrame | None:
     return members.loc[same, ["doc_id", "first_id"]]
 
 
+def _similar_to_any(group: pd.DataFrame) -> pd.DataFrame | None:
+    """Links between the near-copies in a group."""
+    ids, texts = group["doc_id"].to_numpy(), [shingles(text) for text in group["text"]]
+    if len(ids) == 2:
+        pairs = [(0, 1)] if aligned_share(*texts) > 0 else []
+    else:
+        pairs = connecting_pairs(texts)
+    return pd.DataFrame([(ids[i], ids[j]) for i, j in pairs], columns=["a", "b"]) if pairs else None
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the near-copies of every sketch group.
+
+    ``pairs`` has each member (``id``) of a group with the group's first text (``first_id``).
+    """
+    sizes = staged(pairs.groupBy("first_id").agg(F.count("*").alias("n")), "candidate_groups")
+    small, large = sizes.where(F.col("n") < BLOCK_TEXTS), sizes.where(F.col("n") >= BLOCK_TEXTS)
+    whole = pairs.join(small, "first_id").select(F.col("id").alias("doc_id"), "first_id").union(
+        small.select("first_id", "first_id"))
+    links = map_groups(whole.join(texts, "doc_id"), ["first_id"], _similar_to_any, "a long, b long")
+    if large.isEmpty():
+        return links
+
+    def part(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+    large = large.withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")).drop("n")
+    members = pairs.join(large, "first_id").select(F.col("id").alias("doc_id"), "first_id", "blocks")
+    leads = large.select(F.col("first_id").alias("doc_id"), "first_id", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+    compared = members.withColumn("block", part("blocks")).drop("blocks").union(leads).join(texts, "doc_id")
+    near = staged(map_groups(compared, ["first_id", "block"], _similar_to_first, "doc_id long, first_id long"), "near_first")
+    # The near-copies of the first text are connected; every other member meets all members.
+    members = staged(members.drop("blocks").join(near.withColumn("near", F.lit(True)), ["doc_id", "first_id"], "left")
+                     .withColumn("near", F.coalesce("near", F.lit(False))), "large_groups")
+    blocks = members.groupBy("first_id").agg(
+        F.ceil(F.count_if(~F.col("near")) / BLOCK_TEXTS).cast("int").alias("open_blocks"),
+        F.ceil(F.count_if("near") / BLOCK_TEXTS).cast("int").alias("near_blocks")).where("open_blocks > 0")
+    met = (members.join(blocks, "first_id")
+           .withColumn("part", F.when(F.col("near"), F.col("open_blocks") + part("near_blocks")).otherwise(part("open_blocks")))
+           .withColumn("other", F.explode(F.expr("sequence(0, open_blocks - 1 + IF(near, 0, near_blocks))")))
+           .select("doc_id", "first_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    rest = map_groups(met.join(texts, "doc_id"), ["first_id", "low", "high"], _similar_to_any, "a long, b long")
+    return links.union(near.select("doc_id", "first_id")).union(rest)
+
+
 def group_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest id among its copies and near-copies) and ``kept``.
 
@@ -137,14 +210,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     keyed = different.select("id", F.explode("keys").alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = staged(keyed.join(firsts, "key").where("id != first_id").select("id", "first_id").distinct(), "copy_candidates")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    sizes = pairs.groupBy("first_id").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    sizes = staged(sizes, "candidate_groups")
-    members = pairs.join(sizes, "first_id").select(F.col("id").alias("doc_id"), "first_id", block.alias("block"))
-    leads = sizes.select(F.col("first_id").alias("doc_id"), "first_id", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
-    compared = members.union(leads).join(texts, "doc_id")
-    links = map_groups(compared, ["first_id", "block"], _similar_to_first, "doc_id long, first_id long")
-    components = connected_components(links.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+    components = connected_components(_links(pairs, texts))
     groups = staged(different.join(components, "id", "left").select("exact", F.coalesce("component", "id").alias("group_id")), "copy_groups")
     return sketched.select("doc_id", "exact").join(groups, "exact").select(
         "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept")).union(unnamed)
