@@ -61,6 +61,20 @@ def test_links_equal_brute_force(spark, vectors):
     assert (odd.n_links == 0).all() and odd.kept.all()
 
 
+@pytest.mark.parametrize("rows", [1_000, 100_000, 10_000_000])
+def test_near_vectors_share_caps_at_every_size(rows):
+    random = np.random.default_rng(5)
+    first, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in random.normal(size=(2, 100, 64)))
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    least, size = vector_dedup.cap_height(rows, 0.93, 64)
+    caps = vector_dedup.Caps(64, size, least)
+    near = 0.93 * first + np.sqrt(1 - 0.93 ** 2) * other
+    shared = np.array([len(np.intersect1d(a, b)) for a, b in zip(caps.holding(first), caps.holding(near))])
+    assert shared.mean() == pytest.approx(vector_dedup.SHARED_CAPS, rel=0.25)
+    assert (shared == 0).mean() <= 0.01
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(9)] + [(50, 60 + i) for i in range(30)] + [(5, 5), (99, 99)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

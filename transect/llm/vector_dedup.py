@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -32,27 +31,48 @@ CODES = 8
 BLOCK_ROWS = 1024
 
 
-def cap_height(rows: int, cosine: float) -> tuple[float, int]:
-    """Height of the caps in standard deviations, and the size of each code's two codebooks."""
+def padded_width(width: int) -> int:
+    """Even, for two halves, and at least 4."""
+    return max(4, width + width % 2)
+
+
+def cap_height(rows: int, cosine: float, width: int) -> tuple[float, int]:
+    """Least product with a cap's direction, and the size of each code's two codebooks.
+
+    Both follow from how products of random unit vectors of this width are really distributed: an
+    angle between them has a density of sin^(width - 2). The normal approximation has far too
+    many large products, and the more so the higher the caps.
+    """
+    width = padded_width(width)
     share = min(0.02, CAP_ROWS / max(rows, 1))
-    height = NormalDist().inv_cdf(1 - share)
-    at = np.linspace(height, height + 8, 4000)
-    density = np.exp(-at * at / 2) / math.sqrt(2 * math.pi)
-    inside = np.array([1 - NormalDist().cdf((height - cosine * x) / math.sqrt(1 - cosine * cosine)) for x in at])
-    both = float((density * inside).sum() * (at[1] - at[0]))
-    return height, math.ceil(math.sqrt(SHARED_CAPS / CODES / both))
+
+    def shares_within(angles: np.ndarray, power: int) -> np.ndarray:
+        density = np.sin(angles) ** power
+        sums = np.r_[0, np.cumsum((density[1:] + density[:-1]) / 2)]
+        return sums / sums[-1]
+
+    angles = np.linspace(0, math.pi, 200_001)
+    widest = float(np.interp(share, shares_within(angles, width - 2), angles))
+    least = math.cos(widest)
+    # Of the vectors at each angle within a cap, the part whose partner lies in it too.
+    edges = np.linspace(0, widest, 4001)
+    within = np.diff(np.interp(edges, angles, shares_within(angles, width - 2)))
+    at = (edges[1:] + edges[:-1]) / 2
+    needed = (least - cosine * np.cos(at)) / (math.sqrt(max(1 - cosine * cosine, 1e-12)) * np.sin(at))
+    partner = np.interp(np.arccos(np.clip(needed, -1, 1)), angles, shares_within(angles, width - 3))
+    return least, math.ceil(math.sqrt(SHARED_CAPS / CODES / float((within * partner).sum())))
 
 
 class Caps:
     """The random product codes; ``holding`` lists the caps around each vector."""
 
-    def __init__(self, width: int, size: int, height: float, seed: int = 11):
+    def __init__(self, width: int, size: int, least: float, seed: int = 11):
         random = np.random.default_rng(seed)
-        self.width = width + width % 2
+        self.width = padded_width(width)
         self.rotations = np.linalg.qr(random.normal(size=(CODES, self.width, self.width)))[0]
         books = random.normal(size=(CODES, 2, size, self.width // 2))
         self.books = books / np.linalg.norm(books, axis=3, keepdims=True) / math.sqrt(2)
-        self.least = height / math.sqrt(self.width)
+        self.least = least
 
     def holding(self, units: np.ndarray) -> list[np.ndarray]:
         padded = np.pad(units, ((0, 0), (0, self.width - units.shape[1])))
@@ -119,14 +139,15 @@ def link_vectors(vectors: DataFrame, cosine: float = SIMILAR) -> DataFrame:
     distinct = staged(distinct.withColumn("key", F.xxhash64("label", "vector")), "distinct_vectors")
     labels = distinct.groupBy("label").count().agg(F.max("count"), F.count("*")).first()
     width = distinct.select(F.coalesce(F.max(F.size("vector")), F.lit(2))).first()[0]
-    height, codes = cap_height(labels[0] or 0, cosine)
-    caps = Caps(width, codes, height)
+    least, size = cap_height(labels[0] or 0, cosine, width)
+    caps = Caps(width, size, least)
 
     vector_type = distinct.schema["vector"].dataType.simpleString()
 
     def in_caps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
+        for whole in frames:
+            for start in range(0, len(whole), BLOCK_ROWS):
+                frame = whole.iloc[start:start + BLOCK_ROWS]
                 yield frame.assign(caps=caps.holding(unit_rows(matrix(frame["vector"]))))
 
     rows = distinct.withColumn("group", F.xxhash64("label")).select("id", "group", "copies", "vector").mapInPandas(
