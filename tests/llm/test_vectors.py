@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transect.llm import neighbours, vector_dedup
-from transect.llm.groups import connected_components
+from transect.llm.groups import connected_components, map_groups
 
 ODD = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] + [1.0] * 15), (9004, [None] + [1.0] * 15), (9005, [float("inf")] * 16)]
 
@@ -40,6 +40,22 @@ def test_neighbours(spark, vectors):
     assert found[found.query_id == 200].vec_id.tolist() == [201, 202, 203, 204, 205]
 
 
+def test_many_queries_among_copies_are_searched_in_bounded_groups(spark, vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 50, raising=False)
+    groups = []
+
+    def noting(df, keys, *args, **kwargs):
+        sizes = df.groupBy(*keys).agg(F.count_if("asks").alias("queries"), F.count_if(~F.col("asks")).alias("rows"))
+        groups.append(sizes.agg(F.max("queries"), F.max("rows")).first())
+        return map_groups(df, keys, *args, **kwargs)
+
+    monkeypatch.setattr(neighbours, "map_groups", noting)
+    copies = frame(spark, np.repeat(vectors[:1], 600, axis=0))
+    found = neighbours.nearest_neighbours(copies, F.col("vec_id") < 400).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [i for q in range(400) for i in [x for x in range(6) if x != q][:5]]
+    assert all(queries <= 100 and rows <= 6 for queries, rows in groups)
+
+
 def test_few_vectors_are_all_returned(spark, vectors):
     few = frame(spark, vectors[:3])
     assert neighbours.nearest_neighbours(few, F.col("vec_id") == 0).count() == 2

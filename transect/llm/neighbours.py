@@ -27,6 +27,9 @@ SLOT_WIDTH = 1.25
 #: Vectors per bucket the number of projections aims at, and rows compared at once.
 BUCKET_ROWS = 1000
 BLOCK_ROWS = 4096
+#: Queries that search a block at once, and pairs whose exact cosine is taken at once.
+QUERY_ROWS = 2048
+PAIRS_AT_ONCE = 100_000
 RECALL = 0.98
 #: Queries searched exactly to learn how near neighbours are.
 CALIBRATION_QUERIES = 64
@@ -39,7 +42,8 @@ def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
     keep = min(k, len(ids))
     least = np.partition(rough, -keep, axis=1)[:, -keep]
     q, r = np.nonzero((rough >= least[:, None] - 1e-9) & np.isfinite(rough))
-    found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[r], "score": cosines(queries[q], rows[r])})
+    scores = [cosines(queries[q[at:at + PAIRS_AT_ONCE]], rows[r[at:at + PAIRS_AT_ONCE]]) for at in range(0, len(q), PAIRS_AT_ONCE)]
+    found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[r], "score": np.concatenate([np.zeros(0), *scores])})
     return best_rows(found, k)
 
 
@@ -55,7 +59,7 @@ def _rank(candidates: DataFrame, k: int) -> DataFrame:
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _neighbour_cosine(rows: DataFrame, k: int) -> float:
+def _neighbour_cosine(rows: DataFrame, indexed: DataFrame, k: int) -> float:
     """A cosine that nine in ten queries reach with all their ``k`` neighbours."""
     sample = rows.where("is_query").orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES).toPandas()
     if sample.empty:
@@ -67,7 +71,7 @@ def _neighbour_cosine(rows: DataFrame, k: int) -> float:
             if len(frame):
                 yield nearest_rows(query_ids, queries, frame["vec_id"].to_numpy(), matrix(frame["vector"]), k)
 
-    found = rows.select("vec_id", "vector").mapInPandas(search, "query_id long, vec_id long, score double")
+    found = indexed.mapInPandas(search, "query_id long, vec_id long, score double")
     last = _rank(found, k).groupBy("query_id").agg(F.min("score").alias("last")).toPandas()["last"]
     return float(np.quantile(last, 0.1)) if len(last) else 1.0
 
@@ -108,7 +112,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     rows = staged(rows, "vectors")
     total = rows.count()
     width = rows.select(F.coalesce(F.max(F.size("vector")), F.lit(1))).first()[0]
-    cosine = _neighbour_cosine(rows, k)
+    # Ties go to the smaller id, so of equal vectors no query can find more than the first k + 1.
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    distinct = staged(rows.select("vec_id", "vector").withColumn("copy", F.dense_rank().over(copies))
+                      .where(F.col("copy") <= k + 1).drop("copy").distinct(), "indexed_vectors")
+    cosine = _neighbour_cosine(rows, distinct, k)
     per_table = max(1, round(math.log(max(total / BUCKET_ROWS, 1)) / math.log(3)))
     random = np.random.default_rng(seed)
     directions, shifts = random.normal(size=(TABLES, per_table, width)), random.uniform(0, SLOT_WIDTH, (TABLES, per_table))
@@ -132,19 +140,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
                 yield pd.DataFrame({"table": table, "bucket": bucket, "vec_id": np.repeat(frame["vec_id"].to_numpy(), each)})
 
     keys = "table int, bucket long, vec_id long"
-    rows_in = rows.select("vec_id", "vector").mapInPandas(lambda f: hashed(f, False), keys)
+    rows_in = distinct.mapInPandas(lambda f: hashed(f, False), keys)
     rows_in = staged(rows_in, "buckets")
-    # A full bucket is compared in blocks; its queries go to each of them.
+    # A full bucket is compared in blocks, each with every block of the bucket's queries.
     buckets = staged(rows_in.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "bucket_sizes")
     probes = rows.where("is_query").select("vec_id", "vector").mapInPandas(lambda f: hashed(f, True), keys)
 
     def search(probes: DataFrame) -> DataFrame:
         base = rows.select("vec_id", "vector")
-        indexed = (rows_in.join(buckets, ["table", "bucket"])
-                   .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn("asks", F.lit(False)))
-        asking = (probes.join(buckets, ["table", "bucket"])
-                  .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("asks", F.lit(True)))
-        both = indexed.unionByName(asking).join(base, "vec_id").drop("blocks")
+        probes = staged(probes.select("table", "bucket", "vec_id"), "probes")
+        asked = probes.groupBy("table", "bucket").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks"))
+        sizes = staged(buckets.join(asked, ["table", "bucket"]), "searched_buckets")
+
+        def part(blocks: str) -> Column:
+            return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
+
+        def each(blocks: str) -> Column:
+            return F.explode(F.expr(f"sequence(0, {blocks} - 1)"))
+
+        indexed = (rows_in.join(sizes, ["table", "bucket"]).withColumn("block", part("blocks"))
+                   .withColumn("query_block", each("query_blocks")).withColumn("asks", F.lit(False)))
+        asking = (probes.join(sizes, ["table", "bucket"]).withColumn("query_block", part("query_blocks"))
+                  .withColumn("block", each("blocks")).withColumn("asks", F.lit(True)))
+        both = indexed.unionByName(asking).join(base, "vec_id").drop("blocks", "query_blocks")
 
         def nearest(group: pd.DataFrame) -> pd.DataFrame | None:
             asks = group["asks"].to_numpy(bool)
@@ -153,7 +171,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
             ids, values = group["vec_id"].to_numpy(), matrix(group["vector"])
             return nearest_rows(ids[asks], values[asks], ids[~asks], values[~asks], k)
 
-        return map_groups(both, ["table", "bucket", "block"], nearest, "query_id long, vec_id long, score double",
+        return map_groups(both, ["table", "bucket", "block", "query_block"], nearest, "query_id long, vec_id long, score double",
                           combine=lambda found: best_rows(found, k))
 
     found = staged(_rank(search(probes), k), "neighbours")
