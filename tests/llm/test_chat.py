@@ -21,3 +21,12 @@ def test_events_fold_and_round_trip(spark):
     assert rows[0].formatted[span.end:].startswith("<|end|><|start|>")
     assert rows[0].formatted.count("<|end|>") == 3
     assert chat.conversation_digests(log.where("conv_id > 5")).count() == 0
+
+
+def test_different_events_that_tie_keep_their_text(spark):
+    events = [
+        (1, 1, "user", None, "delta", "a"), (1, 1, "user", None, "delta", "b"), (1, 1, "user", None, "delta", "b"),
+        (1, 2, "user", 1, "delta", "old"), (1, 2, "user", 2, "delta", "c"), (1, 2, "user", 2, "edit", "new"),
+    ]
+    log = spark.createDataFrame(events, "conv_id long, message int, role string, sequence long, event string, text string")
+    assert {r.message: r.text for r in chat.fold_events(log).collect()} == {1: "ab", 2: "newc"}

@@ -32,17 +32,21 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has ``conv_id``, ``message`` (place in the conversation), ``role``, ``sequence``
     (order in the log), ``event`` and ``text``. Events delivered twice count once; null texts and
     roles are empty; an unknown event is taken as a delta; an event without a sequence comes first.
+    Events that tie are ordered by kind (``regenerate``, ``edit``, others), then by text, so that no
+    delta is lost to them.
     """
     events = events.withColumn("sequence", F.coalesce(F.col("sequence").cast("long"), F.lit(-2**63)))
-    # A repeated delivery has the same sequence, so one of each is kept before the texts are joined.
-    events = events.dropDuplicates(["conv_id", "message", "sequence"])
-    resets = F.col("event").isin("edit", "regenerate")
+    kind = F.when(F.col("event") == "regenerate", 0).when(F.col("event") == "edit", 1).otherwise(2)
+    events = events.withColumns({
+        "kind": kind, "text": F.when(F.col("event") == "regenerate", "").otherwise(F.coalesce("text", F.lit("")))})
+    # A repeated delivery is the same in all of these, so one of each is kept before the texts are joined.
+    events = events.dropDuplicates(["conv_id", "message", "sequence", "kind", "text"])
+    events = events.withColumn("piece", F.struct("sequence", "kind", "text"))
     folded = events.groupBy("conv_id", "message").agg(
-        F.max_by("role", "sequence").alias("role"),
-        F.coalesce(F.max(F.when(resets, F.col("sequence"))), F.min("sequence")).alias("since"),
-        F.array_sort(F.collect_list(F.struct("sequence", F.when(F.col("event") == "regenerate", "").otherwise(
-            F.coalesce("text", F.lit(""))).alias("text")))).alias("events"))
-    text = "array_join(transform(filter(events, e -> e.sequence >= since), e -> e.text), '')"
+        F.max_by("role", "piece").alias("role"),
+        F.coalesce(F.max(F.when(F.col("kind") < 2, F.col("piece"))), F.min("piece")).alias("since"),
+        F.array_sort(F.collect_list("piece")).alias("events"))
+    text = "array_join(transform(filter(events, e -> e >= since), e -> e.text), '')"
     return folded.select("conv_id", "message", F.coalesce("role", F.lit("")).alias("role"), F.expr(text).alias("text"))
 
 
