@@ -26,7 +26,7 @@ ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64
 
 
 def _write(folder: str, name: str, rows: list[dict]) -> None:
-    schema = pa.schema([(f.name, ARROW_TYPES[f.dataType.simpleString()]) for f in INPUT_SCHEMAS[name].fields])
+    schema = pa.schema([(f.name, ARROW_TYPES[f.dataType.simpleString()]) for f in INPUT_SCHEMAS[name.removeprefix("previous_")].fields])
     cols = {f.name: [r.get(f.name) for r in rows] for f in schema}
     pq.write_table(pa.table(cols, schema=schema), os.path.join(folder, f"{name}.parquet"))
 
@@ -90,6 +90,10 @@ def make_skewed_tables(seed: int = 7) -> str:
     for name, rows in [("field_sampling", field), ("isolations", iso), ("s_plates", plates), ("genotype_sheet", sheet),
                        ("photo_exif", exif), ("collection_altitudes", alts), ("terrain_cells", cells), ("blast_hits", hits)]:
         _write(folder, name, rows)
+    # An earlier export: the first half of each table, with some values from before a correction.
+    for name, rows in [("field_sampling", field), ("isolations", iso), ("s_plates", plates), ("genotype_sheet", sheet)]:
+        earlier = [dict(r, substrate="Soil") if "substrate" in r and i % 7 == 0 else r for i, r in enumerate(rows[: len(rows) // 2])]
+        _write(folder, f"previous_{name}", earlier)
     return folder
 
 

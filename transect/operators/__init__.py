@@ -7,7 +7,7 @@ from transect.operators.counting import (
     row_changes,
     sorted_distinct_text,
 )
-from transect.operators.joins import balanced_outer_join
+from transect.operators.joins import balanced_outer_join, spread_join
 from transect.operators.ordering import (
     dedupe_keep_nulls,
     fill_forward,
@@ -30,6 +30,7 @@ __all__ = [
     "previous_in_order",
     "repeated_key_count",
     "row_changes",
+    "spread_join",
     "sorted_distinct_text",
     "stable_sort",
 ]

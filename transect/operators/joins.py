@@ -1,13 +1,11 @@
 """Outer joins that stay balanced when one key (or the null key) holds much of a table.
 
-Spark's sort-merge outer join sends every row of a key to one task, and all null keys to one
-task; AQE can split a skewed partition only on the preserved side. These joins are composed
-instead from parts that Spark can balance:
-
-* rows whose key is null cannot match, so they skip the join and are unioned back;
-* matched rows come from an inner join, where AQE may split a hot key on either side;
-* unmatched rows come from an anti join against the other side's *distinct* keys, which are
-  aggregated map-side, so a hot key shrinks to one row per task before the shuffle.
+Spark sends every row with a null key to one task, though such rows match nothing, and adaptive
+execution can split a hot key of an outer join only on the side whose rows are all kept. So:
+
+* a row without a key is dealt out by a hash of its other columns (``spread_join``);
+* a full join is a left join from the side where a key may be hot, plus an anti join for what the
+  other side has alone (``balanced_outer_join``).
 """
 
 from __future__ import annotations
@@ -16,9 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
+    """``left`` joined with ``right`` where ``left_key = right_key``; null never matches.
+
+    ``how`` is ``"left"`` or ``"left_anti"``. A left join keeps both key columns, unless they have
+    the same name.
+    """
+    others = [c for c in left.columns if c != left_key]
+    spread = F.when(F.col(left_key).isNull(), F.xxhash64(*others)).otherwise(F.lit(0))
+    keyed = right.withColumns({"_key": F.col(right_key), "_spread_key": F.col(right_key).isNull().cast("long")})
+    if left_key == right_key:
+        keyed = keyed.drop(right_key)
+    on = (F.col(left_key) == F.col("_key")) & (F.col("_spread") == F.col("_spread_key"))
+    return left.withColumn("_spread", spread).join(keyed, on, how).drop("_spread", "_key", "_spread_key")
+
+
 def _unmatched(side: DataFrame, side_key: str, other: DataFrame, other_key: str) -> DataFrame:
-    keys = other.select(F.col(other_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return side.where(F.col(side_key).isNotNull()).join(keys, F.col(side_key) == F.col("_k"), "left_anti")
+    """Rows of ``side`` without a partner; the other side's keys are made distinct first, so that a
+    hot key arrives as one row per task."""
+    return spread_join(side, other.select(F.col(other_key).alias("_other")).distinct(), side_key, "_other", "left_anti")
 
 
 def balanced_outer_join(
@@ -30,31 +44,15 @@ def balanced_outer_join(
 ) -> DataFrame:
     """``left <how> JOIN right ON left_key = right_key`` where null never matches.
 
-    ``how`` is ``"left"`` or ``"full"``. Column names of the two sides must not clash, except
-    that ``left_key`` and ``right_key`` may be the same name, in which case the result has one
-    key column holding whichever side's value is present (as a natural join would).
+    ``how`` is ``"left"`` (a key may hold much of either side) or ``"full"`` (of the left side).
+    Column names of the two sides must not clash, except that ``left_key`` and ``right_key`` may be
+    the same name, in which case the result has one key column holding whichever side's value is
+    present (as a natural join would).
     """
-    if how not in ("left", "full"):
-        raise ValueError(f"unsupported join type: {how}")
-    same = left_key == right_key
-    r = right.withColumnRenamed(right_key, "_rk") if same else right
-    rk = "_rk" if same else right_key
-    matched = left.join(r, F.col(left_key) == F.col(rk), "inner")
-    if same:
-        matched = matched.drop("_rk")
-    parts = [
-        matched,
-        _unmatched(left, left_key, r, rk),
-        left.where(F.col(left_key).isNull()),
-    ]
     if how == "full":
-        right_only = _unmatched(r, rk, left, left_key)
-        right_null = r.where(F.col(rk).isNull())
-        if same:
-            right_only = right_only.withColumnRenamed("_rk", left_key)
-            right_null = right_null.withColumnRenamed("_rk", left_key)
-        parts += [right_only, right_null]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+        return spread_join(left, right, left_key, right_key).unionByName(
+            _unmatched(right, right_key, left, left_key), allowMissingColumns=True)
+    if how != "left":
+        raise ValueError(f"unsupported join type: {how}")
+    matched = left.join(right, left_key) if left_key == right_key else left.join(right, F.col(left_key) == F.col(right_key))
+    return matched.unionByName(_unmatched(left, left_key, right, right_key), allowMissingColumns=True)

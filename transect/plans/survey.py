@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.functions import box_name, grid_cell, haversine_m, normalize_label
-from transect.operators import balanced_outer_join, dedupe_keep_nulls, row_changes
+from transect.operators import balanced_outer_join, dedupe_keep_nulls, row_changes, spread_join
 from transect.plans.cleaning import clean_isolations, read_genotype_cells
 from transect.schemas import SURVEY_COLUMNS, SURVEY_TABLE
 from transect.sources.tables import SurveyInputs
@@ -32,20 +32,16 @@ ALTITUDE_COLUMNS = [
 ]
 
 
-def link_positions(collections: DataFrame, isolations: DataFrame, exif: DataFrame) -> DataFrame:
-    """Kept collections with their kept isolations and resolved positions (all columns).
+def with_positions(collections: DataFrame, exif: DataFrame) -> DataFrame:
+    """Add each collection's resolved position, its method and its distance from the app's position.
 
-    Isolations whose collection is not kept, and collections without a label, are dropped.
     The photo position wins over the app position when the photo has a latitude; latitude and
     longitude fall back independently.
     """
-    c = collections.where(F.col("c_label").isNotNull()).withColumnRenamed("export_row", "_c_row")
-    i = isolations.withColumnRenamed("export_row", "_i_row")
-    linked = balanced_outer_join(c, i, "fulcrum_id", "c_label_id", how="left").drop("c_label_id")
     photos = exif.select(
         "sample_photo", F.col("latitude").alias("_photo_lat"), F.col("longitude").alias("_photo_lon")
     )
-    located = linked.join(photos, "sample_photo", "left")
+    located = spread_join(collections, photos, "sample_photo", "sample_photo")
     photo = F.col("_photo_lat").isNotNull()
     method = F.when(photo, F.lit("photo")).otherwise(F.lit("fulcrum"))
     lat = F.coalesce(F.col("_photo_lat"), F.col("latitude"))
@@ -58,16 +54,25 @@ def link_positions(collections: DataFrame, isolations: DataFrame, exif: DataFram
             "collection_lat_long_method_diff",
             F.when(photo, haversine_m(lon, lat, F.col("longitude"), F.col("latitude"))),
         )
-        .withColumn("worms_on_sample", F.coalesce(F.col("worms_on_sample"), F.lit("?")))
-        .withColumnsRenamed({
-            "latitude": "collection_fulcrum_latitude",
-            "longitude": "collection_fulcrum_longitude",
-            "gps_altitude": "fulcrum_altitude",
-        })
         .drop("_photo_lat", "_photo_lon")
     )
 
 
+def link_positions(collections: DataFrame, isolations: DataFrame, exif: DataFrame) -> DataFrame:
+    """Kept collections with their kept isolations and resolved positions (all columns).
+
+    Isolations whose collection is not kept, and collections without a label, are dropped.
+    """
+    located = with_positions(collections.where(F.col("c_label").isNotNull()), exif).withColumnRenamed("export_row", "_c_row")
+    i = isolations.withColumnRenamed("export_row", "_i_row")
+    linked = balanced_outer_join(located, i, "fulcrum_id", "c_label_id", how="left").drop("c_label_id")
+    return linked.withColumn("worms_on_sample", F.coalesce(F.col("worms_on_sample"), F.lit("?"))).withColumnsRenamed({
+        "latitude": "collection_fulcrum_latitude",
+        "longitude": "collection_fulcrum_longitude",
+        "gps_altitude": "fulcrum_altitude",
+    })
+
+
 def link_plate_rows(positions: DataFrame, plates_raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Plates of the survey's isolators attached to linked rows, one row per plate label.
 
@@ -132,7 +137,7 @@ def assemble_survey(altitude_rows: DataFrame, genotyping: DataFrame, cfg: Survey
     sheet columns set.
     """
     tagged = altitude_rows.drop("isolation_id")
-    joined = balanced_outer_join(tagged, genotyping, "s_label", "s_label", how="full")
+    joined = balanced_outer_join(genotyping, tagged, "s_label", "s_label", how="full")
     return (
         joined.withColumnsRenamed({"c_label": "collection_id", "s_label": "isolation_id"})
         .withColumn("project_id", F.lit(cfg.project_id))
