@@ -77,6 +77,9 @@ CLASS_PRIORITY = (
 # Classes that mean no nematode was found; genotype counts leave them out.
 NON_NEMATODE_CLASSES = ("Tracks only", "No Nematode")
 
+# Classes that do not name one species.
+NON_SPECIES_CLASSES = ("Other PCR +", "PCR -", "Not genotyped", "Tracks only", "No Nematode")
+
 # Island names that the share charts show; any other island value becomes null there.
 ISLAND_LEVELS = ("Kauai", "Oahu", "Molokai", "Maui", "Big Island")
 
@@ -108,12 +111,15 @@ class SurveyConfig:
     other_pcr_species: tuple[str, ...] = OTHER_PCR_POSITIVE_SPECIES
     class_priority: tuple[str, ...] = CLASS_PRIORITY
     non_nematode_classes: tuple[str, ...] = NON_NEMATODE_CLASSES
+    non_species_classes: tuple[str, ...] = NON_SPECIES_CLASSES
     island_levels: tuple[str, ...] = ISLAND_LEVELS
     # Terrain grid resolution: cells per degree (120 = 30 arc-second cells) and the sea value.
     terrain_cells_per_degree: int = 120
     terrain_sea_value: float = -32768.0
     # Terrain and app altitudes further apart than this (metres) are listed for checking by hand.
     altitude_gap_threshold_m: float = 100.0
+    # Collections at most this far apart (metres), directly or through others, are one site.
+    site_distance_m: float = 100.0
     # Public photo links.
     photo_base_url: str = "https://photos.fieldlab.example/c/"
     photo_source_dir: str = "../data/photos/id/"

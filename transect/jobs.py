@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
-from transect.operators import row_changes
-from transect.plans import audits, breakdowns, cleaning, environment, overview, photos, reports, sequencing
+from transect.operators import last_region, row_changes
+from transect.plans import audits, breakdowns, cleaning, environment, overview, photos, places, reports, sequencing
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
 from transect.schemas import INPUT_SCHEMAS, SURVEY_TABLE
@@ -104,6 +104,25 @@ def assign_location(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAUL
     )
 
 
+def assign_regions(
+    spark: SparkSession, folder: str, regions: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each record's region from a table of any number of boxes; the largest ``region_id`` wins.
+
+    ``regions`` is that Parquet table, with ``region_id``, ``min_lon``, ``min_lat``, ``max_lon`` and
+    ``max_lat``; by default it lies in the folder."""
+    boxes = spark.read.parquet(regions or f"{folder.rstrip('/')}/regions.parquet")
+    return last_region(_inputs(spark, folder).field_sampling.select("export_row", "longitude", "latitude"), boxes)
+
+
+def stuck_sensor_episodes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.stuck_sensor_episodes(_inputs(spark, folder).field_sampling, cfg)
+
+
+def fill_project_ids(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return cleaning.fill_project_ids(_inputs(spark, folder).field_sampling, cfg)
+
+
 # Linking steps and the survey table ---------------------------------------------------------
 
 def resolve_collection_positions(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -209,6 +228,15 @@ def altitude_refresh_changes(spark: SparkSession, folder: str, cfg: SurveyConfig
     return survey_steps.altitude_refresh_changes(workspace(spark, folder, cfg), fresh)
 
 
+def sampling_sites(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.sampling_sites(workspace(spark, folder, cfg).positions(), cfg)
+
+
+def suggest_missing_positions(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    ws = workspace(spark, folder, cfg)
+    return places.suggest_missing_positions(ws.collections(), ws.exif(), cfg)
+
+
 def orphan_isolations(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return survey_steps.orphan_isolations(workspace(spark, folder, cfg))
 
@@ -292,6 +320,10 @@ def species_environment(spark: SparkSession, folder: str, cfg: SurveyConfig = DE
     return environment.species_environment(_survey(spark, folder, cfg), cfg)
 
 
+def compare_species_environment(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return environment.compare_species_environment(_survey(spark, folder, cfg), cfg)
+
+
 def flag_multiple_types(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return overview.flag_multiple_types(_survey(spark, folder, cfg), cfg)
 
@@ -304,6 +336,10 @@ def project_overview(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAU
     return overview.project_overview(_survey(spark, folder, cfg), cfg)
 
 
+def overview_map_tiles(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return places.overview_map_tiles(project_overview(spark, folder, cfg))
+
+
 def class_share_by_island(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return overview.class_share_by_island(_survey(spark, folder, cfg), cfg)
 
@@ -392,6 +428,15 @@ def audit_sheet_collections(spark: SparkSession, folder: str, cfg: SurveyConfig
     return survey_steps.audit_sheet_collections(workspace(spark, folder, cfg))
 
 
+def audit_species_calls(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return sequencing.audit_species_calls(clean_genotyping(spark, folder, cfg), _inputs(spark, folder).blast_hits)
+
+
+def match_mistyped_plates(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return sequencing.match_mistyped_plates(
+        read_genotype_sheet(spark, folder, cfg), _inputs(spark, folder).s_plates, cfg.no_plate_label)
+
+
 def dedupe_plate_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return audits.dedupe_plate_labels(_inputs(spark, folder).s_plates, cfg)
 

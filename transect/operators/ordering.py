@@ -286,3 +286,54 @@ def fill_forward(
     return out.withColumn(column, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
         "_b", "_k1", "_k2", "_local", "_carry"
     )
+
+
+def running_count(
+    df: DataFrame, counted: Column, ts: str, tie: str, rows_per_bucket: int = 1 << 20, name: str = "n"
+) -> DataFrame:
+    """Add how many rows, up to and including this one in the global order (ts NULLS LAST, tie),
+    satisfy ``counted`` (null: not).
+
+    Same buckets as ``previous_in_order``: a running sum per bucket, shifted by the counts of all
+    earlier buckets. ``df`` is read several times and should be a written table or cheap.
+    """
+    staged = ordered_buckets(df, ts, tie, rows_per_bucket).withColumn("_one", F.when(counted, 1).otherwise(0))
+    w = Window.partitionBy("_b").orderBy("_k1", "_k2").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = staged.groupBy("_b").agg(F.sum("_one").alias("_sum")).withColumn(
+        "_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    out = staged.withColumn("_within", F.sum("_one").over(w)).join(carry, ["_b"], "left")
+    return out.withColumn(name, F.col("_before") + F.col("_within")).drop("_b", "_k1", "_k2", "_one", "_within", "_before")
+
+
+def nearest_in_time(df: DataFrame, group: str, ts: str, value: str, rows_per_bucket: int = 1 << 20) -> DataFrame:
+    """Add ``nearest``: the time ``at`` and the non-null ``value`` of the group's row nearest in time,
+    before, at or after this row's; of two equally near ones, the earlier.
+
+    ``df`` has one row per group and time, neither of them null; ``nearest`` is null in a group
+    without any ``value``. The rows are cut into ranges of time, so that a group holding a third of
+    them is spread over many tasks. Windows run within a range, and a table of one row per group and
+    range passes the last value before and the first value after each range on. ``df`` is read
+    several times and should be a written table or cheap.
+    """
+    found = F.when(F.col(value).isNotNull(), F.struct(F.col(ts).alias("at"), F.col(value).alias("value")))
+    # Times differ within a group, so the order of groups at one time makes no difference.
+    tied = df.withColumns({"_found": found, "_tie": F.xxhash64(group)})
+    staged = ordered_buckets(tied, ts, "_tie", rows_per_bucket).drop("_tie", "_k2")
+    rows = Window.partitionBy(group, "_b").orderBy("_k1")
+    ranges = Window.partitionBy(group).orderBy("_b")
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    local = staged.withColumns({
+        "_before": F.last("_found", ignorenulls=True).over(rows.rowsBetween(first, 0)),
+        "_after": F.first("_found", ignorenulls=True).over(rows.rowsBetween(0, last)),
+    })
+    carry = staged.groupBy(group, "_b").agg(F.max("_found").alias("_last"), F.min("_found").alias("_first")).select(
+        group, "_b",
+        F.last("_last", ignorenulls=True).over(ranges.rowsBetween(first, -1)).alias("_earlier"),
+        F.first("_first", ignorenulls=True).over(ranges.rowsBetween(1, last)).alias("_later"))
+    out = local.join(carry, [group, "_b"], "left").withColumns({
+        "_before": F.coalesce("_before", "_earlier"), "_after": F.coalesce("_after", "_later")})
+    now = F.unix_micros(ts)
+    nearer = F.unix_micros("_after.at") - now < now - F.unix_micros("_before.at")
+    nearest = F.when(F.col("_before").isNull() | nearer, F.col("_after")).otherwise(F.col("_before"))
+    return out.withColumn("nearest", nearest).drop("_b", "_k1", "_found", "_before", "_after", "_earlier", "_later")

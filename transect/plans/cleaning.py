@@ -20,7 +20,8 @@ from transect.functions import (
     trim_space,
     utc_date,
 )
-from transect.operators import first_row_per_key, previous_in_order
+from transect.operators import fill_forward, first_row_per_key, order_key, previous_in_order, running_count
+from transect.sources.snapshots import written
 
 READINGS = ("ambient_temperature_c", "ambient_humidity", "substrate_temperature", "substrate_moisture")
 
@@ -245,3 +246,37 @@ def clean_genotyping(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Data
         F.coalesce(F.col("ITS2_pcr_product"), F.lit(0.0)).alias("ITS2_pcr_product"),
         "notes", "species_id",
     )
+
+
+def stuck_sensor_episodes(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each unbroken stretch of repeated readings, with the record whose readings it repeats.
+
+    Every record that does not repeat the one before may begin a stretch, so the number of such
+    records so far is the same within a stretch and differs between stretches. Stretches are then
+    summed up per number, wherever their records are stored.
+    """
+    cols = ["export_row", "created_at", "created_by", "gridsect", *READINGS]
+    flagged = written(flag_temperature_runs(repair_readings(raw.select(*cols), cfg), cfg).select(
+        "export_row", "collection_datetime_UTC", "ambient_humidity", "ambient_temperature",
+        F.lower(trim_space(F.col("created_by"))).alias("collector"),
+        F.coalesce("flag_ambient_temperature_run", F.lit(False)).alias("repeats")), "flagged_readings")
+    stretches = running_count(flagged, ~F.col("repeats"), "collection_datetime_UTC", "export_row", cfg.order_block_rows, "stretch")
+    place = F.struct(order_key(["collection_datetime_UTC"]).alias("at"), F.col("export_row"), F.col("collection_datetime_UTC"))
+    found = stretches.groupBy("stretch").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("readings"),
+        F.count_distinct("collector").alias("collectors"), F.max("ambient_humidity").alias("ambient_humidity"),
+        F.max("ambient_temperature").alias("ambient_temperature")).where("readings > 1")
+    return found.select(
+        F.col("first.export_row").alias("first_export_row"), F.col("last.export_row").alias("last_export_row"),
+        F.col("first.collection_datetime_UTC").alias("started_at"), F.col("last.collection_datetime_UTC").alias("ended_at"),
+        "readings", "collectors", "ambient_humidity", "ambient_temperature")
+
+
+def fill_project_ids(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every record with its project, or else that of the nearest record before it in time that has
+    one, and which record that was. Only null is missing."""
+    own = F.when(F.col("project").isNotNull(), F.struct("project", "export_row"))
+    rows = raw.select("export_row", "fulcrum_id", "project", parse_utc_timestamp(F.col("created_at")).alias("at"), own.alias("given"))
+    filled = fill_forward(rows, "given", "at", "export_row", cfg.order_block_rows)
+    return filled.select("export_row", "fulcrum_id", "project", F.col("given.project").alias("project_id"),
+                         F.when(F.col("project").isNull(), F.col("given.export_row")).alias("from_export_row"))

@@ -41,7 +41,7 @@ def _code_version() -> str:
     folders = [resources.files("transect")]
     while folders:
         for item in sorted(folders.pop().iterdir(), key=lambda i: i.name):
-            if item.is_dir():
+            if item.is_dir() and item.name != "llm":  # the corpus jobs build no survey
                 folders.append(item)
             elif item.name.endswith(".py"):
                 digest.update(item.name.encode())

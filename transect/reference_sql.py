@@ -10,6 +10,7 @@ and are tested against brute-force or round-trip checks instead.
 from __future__ import annotations
 
 from transect.plans import cleaning_sql as c
+from transect.plans import places_sql as p
 from transect.plans import reports_sql as r
 from transect.plans import survey_sql as s
 
@@ -83,4 +84,11 @@ def reference_sql() -> dict[str, str]:
         "audit_sheet_collections": s.AUDIT_SHEET_COLLECTIONS_SQL,
         "survey_on_new_altitudes": s.SURVEY_ON_NEW_ALTITUDES_SQL,
         "survey_changes": s.SURVEY_CHANGES_SQL,
+        "sampling_sites": p.SAMPLING_SITES_SQL,
+        "suggest_missing_positions": p.SUGGEST_MISSING_POSITIONS_SQL,
+        "overview_map_tiles": p.OVERVIEW_MAP_TILES_SQL,
+        "stuck_sensor_episodes": p.STUCK_SENSOR_EPISODES_SQL,
+        "fill_project_ids": p.FILL_PROJECT_IDS_SQL,
+        "audit_species_calls": p.AUDIT_SPECIES_CALLS_SQL,
+        "match_mistyped_plates": p.MATCH_MISTYPED_PLATES_SQL,
     }

@@ -111,6 +111,13 @@ def work_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/transect"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the session's work folder and read back, so that later steps start from
+    files instead of recomputing it. Nothing else reads the table."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(save_snapshot(df, f"{work_root(spark)}/steps/{name}"))
+
+
 def write_manifest(df: DataFrame, column: str, folder: str) -> str:
     """Write one text line per row of ``column`` as a new committed attempt under ``folder``."""
     attempt = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
