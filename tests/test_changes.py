@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from tests.conftest import TABLES, data_dir
 from transect import jobs
 
@@ -63,3 +65,19 @@ def test_a_new_terrain_grid_gives_a_new_lookup(spark, tmp_path):
     assert before.keys() == after.keys()
     moved = [k for k in before if before[k] is not None and before[k] != -32768.0]
     assert moved and all(after[k] == before[k] + 1000.0 for k in moved)
+
+
+def test_building_the_survey_reports_what_cleaning_lost(spark, caplog):
+    from tests.conftest import data_dir
+    from transect import jobs
+
+    folder = data_dir("sf0.001")
+    spark.conf.set("spark.transect.workDir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    with caplog.at_level("WARNING", logger="transect"):
+        jobs.build_survey_table(spark, folder)
+    unparsed = jobs.unparsed_collection_times(spark, folder).count()
+    extra = jobs.dropped_extra_photos(spark, folder).first()
+    assert unparsed and extra.extra_photo_ids
+    assert f"{unparsed} collection records have a creation time" in caplog.text
+    assert (f"{extra.records_with_extra_photos} collection records list more than one photo; "
+            f"{extra.extra_photo_ids} extra photo ids") in caplog.text

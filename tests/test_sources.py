@@ -19,7 +19,7 @@ from transect import jobs
 from transect.schemas import FIELD_SAMPLING, SURVEY_TABLE
 from transect.sources.exif import parse_exif, scan_photo_exif
 from transect.sources.exports import read_blast_tsv, read_field_export_csv, read_genotype_sheet_csv
-from transect.sources.snapshots import committed_attempt, load_snapshot, save_snapshot, snapshot
+from transect.sources.snapshots import committed_attempt, load_snapshot, save_snapshot, snapshot, write_manifest
 
 
 def _tmp() -> str:
@@ -32,7 +32,7 @@ def test_field_export_csv_by_header_name(spark):
     header = list(reversed(names))  # columns in another order than the schema
     rows = [
         {"fulcrum_id": "f1", "c_label": " c-1 ", "substrate_notes": 'wet, "soft"\nsecond line', "latitude": "19.5",
-         "ambient_temperature_c": "NaN", "export_row": "0", "created_by": "NA", "gps_altitude": "high"},
+         "ambient_temperature_c": "NaN", "export_row": "0", "created_by": "NA", "gps_altitude": "1d"},
         {"fulcrum_id": "f2", "c_label": "", "substrate_notes": "", "latitude": " -155.25 ", "export_row": "1"},
     ]
 
@@ -231,3 +231,9 @@ def test_scan_order_follows_paths(spark):
             fh.write(_jpeg_le(20.0 + i, -156.3, 1.0))
     rows = scan_photo_exif(spark, folder).orderBy("scan_row").collect()
     assert [r.GPSLatitude for r in rows] == [20.0 + i for i in range(12)]
+
+
+def test_manifest_text_reads_back(spark):
+    lines = ["cp 'a b.jpg' c.jpg", "", "cp ümlaut.jpg d.jpg"]
+    attempt = write_manifest(spark.createDataFrame([(x, 1) for x in lines], "command string, other int"), "command", _tmp())
+    assert sorted(r.value for r in spark.read.text(attempt).collect()) == sorted(lines)

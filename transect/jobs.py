@@ -139,16 +139,7 @@ def resolve_altitudes(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFA
 
 def build_survey_table(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build (or reuse) the staged survey table; it is written as Parquet in the work folder."""
-    ws = workspace(spark, folder, cfg)
-    checks = ws.checks().first()
-    if checks.unparsed_created_at:
-        log.warning("%d collection records have a creation time that is not a UTC time", checks.unparsed_created_at)
-    if checks.records_with_extra_photos:
-        log.warning(
-            "%d collection records list more than one photo; %d extra photo ids were dropped",
-            checks.records_with_extra_photos, checks.extra_photo_ids,
-        )
-    return ws.survey()
+    return _survey(spark, folder, cfg)
 
 
 def survey_changes(
@@ -388,34 +379,23 @@ def isolation_turnaround(spark: SparkSession, folder: str, cfg: SurveyConfig = D
 
 # Audits of the raw exports -------------------------------------------------------------------
 
-def _log_repeats(spark: SparkSession, folder: str, cfg: SurveyConfig, audit: str) -> None:
-    """Log how many different keys the audit finds repeated, 0 included."""
-    found = audit_summary(spark, folder, cfg).where(F.col("audit") == audit).first()
-    log.warning("%s: %d repeated keys", audit, found.repeated_keys)
-
-
 def audit_collection_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    _log_repeats(spark, folder, cfg, "collection_labels")
     return audits.audit_collection_labels(_inputs(spark, folder).field_sampling, cfg)
 
 
 def audit_isolation_ids(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    _log_repeats(spark, folder, cfg, "isolation_ids")
     return audits.audit_isolation_ids(_inputs(spark, folder).isolations, cfg)
 
 
 def audit_repeat_isolations(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    _log_repeats(spark, folder, cfg, "repeat_isolations")
     return audits.audit_repeat_isolations(_inputs(spark, folder).isolations, cfg)
 
 
 def audit_plate_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    _log_repeats(spark, folder, cfg, "plate_labels")
     return audits.audit_plate_labels(_inputs(spark, folder).s_plates, cfg)
 
 
 def audit_genotyping_labels(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    _log_repeats(spark, folder, cfg, "genotyping_labels")
     return audits.audit_genotyping_labels(_inputs(spark, folder).genotype_sheet, cfg)
 
 

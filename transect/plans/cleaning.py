@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
@@ -79,11 +79,17 @@ def flag_temperature_runs(readings: DataFrame, cfg: SurveyConfig = DEFAULT_CONFI
     )
 
 
-def clean_collections(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def clean_collections(
+    raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, checks: Observation | None = None
+) -> DataFrame:
     """Normalise collection records, flag stuck sensors, then keep the survey's collectors.
 
     Labels are upper-cased, only the first photo id is kept, times are parsed to UTC and
     Fahrenheit readings are repaired. Repeated records stay.
+
+    ``checks`` counts what that loses over the records of all collectors, while the result is
+    written: ``unparsed_created_at``, ``records_with_extra_photos`` and ``extra_photo_ids``. They are
+    counted after the last shuffle, where a repeated task does not count twice.
     """
     needed = [
         "fulcrum_id", "c_label", "created_by", "created_at", "time", "project", "latitude",
@@ -97,9 +103,14 @@ def clean_collections(raw: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Dat
     flag_inputs = {"export_row", "created_at", "gridsect", "ambient_temperature_c", "ambient_humidity"}
     slim = raw.select(
         *[F.col(c) if c in flag_inputs else F.when(kept, F.col(c)).alias(c) for c in needed],
-        kept.alias("_kept"),
+        kept.alias("_kept"), *([] if checks is None else [extra_photo_count(F.col("sample_photo")).alias("_extra")]),
     )
     flagged = flag_temperature_runs(repair_readings(slim, cfg), cfg)
+    if checks is not None:
+        unparsed = F.col("created_at").isNotNull() & F.col("collection_datetime_UTC").isNull()
+        flagged = flagged.observe(
+            checks, F.count_if(unparsed).alias("unparsed_created_at"),
+            F.count_if(F.col("_extra") > 0).alias("records_with_extra_photos"), F.sum("_extra").alias("extra_photo_ids"))
     return (
         flagged.where(F.col("_kept"))
         .withColumn("c_label", normalize_label(F.col("c_label")))
@@ -163,17 +174,6 @@ def dropped_extra_photos(raw: DataFrame) -> DataFrame:
     )
 
 
-def collection_checks(raw: DataFrame) -> DataFrame:
-    """One row of data-quality counts reported when the survey table is published."""
-    unparsed = F.col("created_at").isNotNull() & parse_utc_timestamp(F.col("created_at")).isNull()
-    extra = extra_photo_count(F.col("sample_photo"))
-    return raw.agg(
-        F.count_if(unparsed).cast("long").alias("unparsed_created_at"),
-        F.count_if(extra > 0).cast("long").alias("records_with_extra_photos"),
-        F.coalesce(F.sum(extra), F.lit(0)).cast("long").alias("extra_photo_ids"),
-    )
-
-
 CLEAN_ISOLATION_RENAMES = {
     "c_label": "c_label_id",
     "fulcrum_id": "isolation_id",

@@ -11,11 +11,12 @@ more than once cheaply.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from functools import cached_property
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.plans import survey as steps
@@ -24,12 +25,13 @@ from transect.plans.cleaning import (
     clean_exif,
     clean_genotyping,
     clean_isolations,
-    collection_checks,
 )
 from transect.schemas import SURVEY_TABLE
 from transect.sources.snapshots import file_stamp, snapshot, work_root
 from transect.sources.tables import SurveyInputs
 
+log = logging.getLogger("transect")
+
 SURVEY_INPUTS = (
     "field_sampling", "isolations", "s_plates", "genotype_sheet", "photo_exif", "collection_altitudes",
 )
@@ -49,6 +51,15 @@ def _code_version() -> str:
     return digest.hexdigest()
 
 
+def _report(checks: dict[str, int]) -> None:
+    """Log what cleaning lost, if anything."""
+    if checks["unparsed_created_at"]:
+        log.warning("%d collection records have a creation time that is not a UTC time", checks["unparsed_created_at"])
+    if checks["records_with_extra_photos"]:
+        log.warning("%d collection records list more than one photo; %d extra photo ids were dropped",
+                    checks["records_with_extra_photos"], checks["extra_photo_ids"])
+
+
 class SurveyWorkspace:
     """Builds (once) and serves the staged tables of one survey.
 
@@ -103,8 +114,18 @@ class SurveyWorkspace:
         return clean_genotyping(self.inputs.genotype_sheet, self.cfg)
 
     def collections(self) -> DataFrame:
-        """Cleaned collection records of the survey's collectors."""
-        return self.stage("collections", lambda: clean_collections(self.inputs.field_sampling, self.cfg))
+        """Cleaned collection records of the survey's collectors. The build that writes them logs how
+        many times could not be read and how many photo ids were dropped."""
+        checks = []
+
+        def build() -> DataFrame:
+            checks.append(Observation())
+            return clean_collections(self.inputs.field_sampling, self.cfg, checks[0])
+
+        table = self.stage("collections", build)
+        for found in checks:
+            _report(found.get)
+        return table
 
     def positions(self) -> DataFrame:
         """Linked collections and isolations with resolved positions (all columns)."""
@@ -133,7 +154,3 @@ class SurveyWorkspace:
             lambda: steps.assemble_survey(self.altitudes(), self.genotyping(), self.cfg),
             SURVEY_TABLE,
         )
-
-    def checks(self) -> DataFrame:
-        """Data-quality counts of the collection export reported with each build."""
-        return self.stage("checks", lambda: collection_checks(self.inputs.field_sampling))

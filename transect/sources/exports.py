@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from transect.functions import blank_to_null, nan_to_null
-from transect.sources.snapshots import save_snapshot
+from transect.functions import blank_to_null, plain_number
+from transect.sources.snapshots import first_line, save_snapshot
 
 
 def read_delimited(
@@ -31,16 +31,18 @@ def read_delimited(
 
     Quoted cells may hold separators, doubled quotes and line breaks (``multiline`` keeps such
     a cell in one record; it also makes each file one split, so large exports should come as
-    many files). Files may have their columns in different orders: their first lines are looked
-    up first, and files with one header are read together. A declared column missing from a
+    many files). Files may have their columns in different orders: only their first lines are read
+    to find out, and files with one header are read together. A declared column missing from a
     header is an error. Folders are searched with their sub-folders. ``with_place`` adds the
     column ``place``, which sorts in file order (see ``_place``).
     """
     paths = path if isinstance(path, str) else list(path)
-    lines = spark.read.option("recursiveFileLookup", True).text(paths).select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    files = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
-    parts = [_read_alike(spark, row.files, schema, null_tokens, sep, multiline, with_place) for row in files]
+    alike: dict[str, list[str]] = {}
+    for file in sorted(spark.read.option("recursiveFileLookup", True).text(paths).inputFiles()):
+        header = first_line(spark, file)
+        if header is not None:
+            alike.setdefault(header, []).append(file)
+    parts = [_read_alike(spark, files, schema, null_tokens, sep, multiline, with_place) for files in alike.values()]
     if not parts:
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("place", F.lit(None).cast(PLACE)) if with_place else empty
@@ -82,7 +84,7 @@ def _read_alike(
         if isinstance(f.dataType, StringType):
             value = text
         elif isinstance(f.dataType, DoubleType):
-            value = nan_to_null(text.try_cast("double"))
+            value = plain_number(text)
         else:
             value = text.try_cast(f.dataType)
         cols.append(value.alias(f.name))
@@ -147,7 +149,11 @@ def read_blast_tsv(spark: SparkSession, path: str | Sequence[str], order_column:
         if field.name != "hit_row":
             cell = F.col(field.name) if field.name in raw.columns else F.lit(None).cast("string")
             cell = _unescaped(F.when(~cell.isin("", "NA"), cell))
-            columns.append((cell if isinstance(field.dataType, StringType) else cell.try_cast(field.dataType)).alias(field.name))
+            if isinstance(field.dataType, DoubleType):
+                cell = plain_number(cell)
+            elif not isinstance(field.dataType, StringType):
+                cell = cell.try_cast(field.dataType)
+            columns.append(cell.alias(field.name))
     return raw.select(*columns, _place().alias(order_column))
 
 

@@ -45,6 +45,26 @@ def file_stamp(spark: SparkSession, path: str) -> str:
     return "\n".join(sorted(found)) or f"{path}:empty"
 
 
+def first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a text file, compressed or not; None for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    reader = jvm.java.io.BufferedReader(text)
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or of all files in a folder."""
+    fs, jpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first committed attempt under a snapshot folder, or None."""
     fs, jpath = _fs_path(spark, folder.rstrip("/") + "/*/_SUCCESS")
