@@ -4,9 +4,13 @@ Texts are sequences of five-word shingles, each labelled with its how-manieth oc
 sketch takes the few shingles with the smallest hashes and keeps them in text order, so two texts
 share it the more likely, the more shingles they share in the same order. All texts of a sketch
 group are compared, also when many come from one template and are no copies of each other: shared
-shingles are counted for all pairs at once, and pairs with enough of them are aligned. Near-copies
-have ``SIMILAR`` of all their shingles in common, in order. A large group is first compared with
-its first text; what that leaves open is compared in pairs of blocks.
+shingles are counted for all pairs at once, and the words of pairs with enough of them are aligned.
+Near-copies have ``SIMILAR`` of all their words in common, in order, which one changed word in ten
+still meets. A large group is first compared with its first text; what that leaves open is compared
+in pairs of blocks.
+
+Texts travel as two bytes per word: different words look alike once in 65,536 times, which changes no
+alignment that matters.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from transect.llm.staging import read_corpus, staged
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
+#: Texts that similar share at least this much of their shingles, even if changes are spread evenly.
+SHARED_SHINGLES = 0.25
 SKETCHES = 16
 SKETCH_SHINGLES = 3
 #: Texts of a sketch group in one block.
@@ -43,10 +49,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(text: str) -> np.ndarray:
+def word_numbers(text: str) -> np.ndarray:
+    """One number per word of a text; case makes no difference."""
+    return np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in _WORD.findall(text.lower())], np.uint32)
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
     """One number per five-word shingle, in text order; the second time a shingle occurs it gets
     another number. A text of fewer than five words is one shingle, a text without words none."""
-    words = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in _WORD.findall(text.lower())], np.uint64)
+    words = words.astype(np.uint64)
     if not len(words):
         return words
     length = min(SHINGLE_WORDS, len(words))
@@ -65,10 +76,7 @@ def shingles(text: str) -> np.ndarray:
 
 
 def sketch_keys(numbers: np.ndarray) -> np.ndarray:
-    """Keys under which a text meets others: each sketch, and each two neighbouring sketches.
-
-    The second kind makes small groups, for texts that share a common passage with many others.
-    """
+    """The sketches of a text; texts that share one are compared."""
     if not len(numbers):
         return np.zeros(0, np.int64)
     keys = []
@@ -79,42 +87,77 @@ def sketch_keys(numbers: np.ndarray) -> np.ndarray:
         for at in np.sort(least):
             key = _mixed(key * np.uint64(3) + numbers[at])
         keys.append(key)
-    keys = np.concatenate(keys)
-    return np.r_[keys, _mixed(keys + np.roll(keys, 1) * np.uint64(5))].view(np.int64)
+    return np.concatenate(keys).view(np.int64)
+
+
+def _in_order(values: np.ndarray) -> np.ndarray:
+    """Positions of a longest rising run of picks from ``values``."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    ends: list[int] = []  # the smallest last value of a run of each length, where it stands, and what it follows
+    at: list[int] = []
+    before = []
+    for i, x in enumerate(values.tolist()):
+        k = bisect_left(ends, x)
+        before.append(at[k - 1] if k else -1)
+        ends[k:k + 1], at[k:k + 1] = [x], [i]
+    chosen = [at[-1]]
+    while before[chosen[-1]] >= 0:
+        chosen.append(before[chosen[-1]])
+    return np.array(chosen[::-1])
+
+
+def _common(a: list[int], b: list[int]) -> int:
+    """Most words in common and in order. One bit per word of ``b`` tells where the count grows, so a
+    word of ``a`` is aligned with all of them at once."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << i
+    everywhere = grows = (1 << len(b)) - 1
+    for word in a:
+        if met := grows & places.get(word, 0):
+            grows = (grows + met | grows - met) & everywhere
+    return len(b) - grows.bit_count()
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
-    """Shingles in common and in order, as a share of all different ones; 0 below ``least``.
+    """Words in common and in order, as a share of all words; 0 below ``least``.
 
-    Shingles further apart than the band cannot belong to an alignment that reaches ``least``.
+    Shared shingles in order hold the alignment, and the words between two of them are aligned with
+    each other. Shingles further apart than the band cannot belong to an alignment that reaches
+    ``least``.
     """
     total = len(a) + len(b)
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
+    needed = total * least / (1 + least) - 1e-6
+    if min(len(a), len(b)) < needed or not total:
         return 0.0
-    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at - to) <= total * (1 - least) / (1 + least)
-    to = to[near][np.argsort(at[near])]
-    common = len(to)
-    if common and (np.diff(to) < 0).any():
-        tails: list[int] = []  # the smallest end of an increasing run of each length
-        for x in to.tolist():
-            k = bisect_left(tails, x)
-            tails[k:k + 1] = [x]
-        common = len(tails)
-    share = common / (total - common) if total else 0.0
-    return share if share >= least else 0.0
+    _, at, to = np.intersect1d(shingles(a), shingles(b), assume_unique=True, return_indices=True)
+    order = np.argsort(at)
+    order = order[np.abs(at - to)[order] <= total * (1 - least) / (1 + least)]
+    if len(order):
+        order = order[_in_order(to[order])]
+    at, to = (np.r_[-1, x[order], n] for x, n in ((at, len(a)), (to, len(b))))
+    common = len(order)
+    gaps = np.flatnonzero((np.diff(at) > 1) & (np.diff(to) > 1))
+    if common + np.minimum(np.diff(at), np.diff(to))[gaps].sum() - len(gaps) < needed:
+        return 0.0
+    for g in gaps:
+        common += _common(a[at[g] + 1:at[g + 1]].tolist(), b[to[g] + 1:to[g + 1]].tolist())
+    return common / (total - common) if common >= needed else 0.0
 
 
 def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        numbers = [shingles(text) for text in frame["text"]]
-        exact = [hashlib.md5(n.tobytes() if len(n) else t.strip().encode("utf-8", "surrogatepass")).digest()
-                 for n, t in zip(numbers, frame["text"])]
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "exact": exact, "keys": [sketch_keys(n) for n in numbers]})
+        words = [word_numbers(text) for text in frame["text"]]
+        exact = [hashlib.md5(w.tobytes() if len(w) else t.strip().encode("utf-8", "surrogatepass")).digest()
+                 for w, t in zip(words, frame["text"])]
+        yield pd.DataFrame({"doc_id": frame["doc_id"], "exact": exact, "keys": [sketch_keys(shingles(w)) for w in words],
+                            "words": [w.astype(np.uint16).tobytes() for w in words]})
 
 
-def connecting_pairs(texts: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Positions of near-copies among shingle sequences: enough pairs to connect all of them."""
+def connecting_pairs(words: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Positions of near-copies among texts: enough pairs to connect all of them."""
+    texts = [shingles(w) for w in words]
     lengths = np.array([len(t) for t in texts])
     owners = np.repeat(np.arange(len(texts)), lengths)
     _, shingle, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
@@ -129,32 +172,40 @@ def connecting_pairs(texts: list[np.ndarray]) -> list[tuple[int, int]]:
             n = counts[piece]
             at = np.repeat(starts[piece] - np.cumsum(n) + n, n) + np.arange(n.sum())
             common += np.bincount(holders[at], minlength=len(texts))
-        enough = common * (1 + SIMILAR) >= SIMILAR * (lengths + lengths[i]) - 1e-6
-        for j in np.flatnonzero(enough[:i]):
-            if root[j] != root[i] and aligned_share(texts[j], texts[i]) > 0:
+        enough = common * (1 + SHARED_SHINGLES) >= SHARED_SHINGLES * (lengths + lengths[i])
+        # The likeliest first: once two texts are connected, no pair between their groups is aligned.
+        for j in sorted(np.flatnonzero(enough[:i]), key=lambda j: common[j] - lengths[j], reverse=True):
+            if root[j] != root[i] and aligned_share(words[j], words[i]) > 0:
                 pairs.append((int(j), i))
                 root[root == root[i]] = root[j]
     return pairs
 
 
+def _words(stored: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(text, np.uint16) for text in stored]
+
+
 def _similar_to_first(group: pd.DataFrame) -> pd.DataFrame | None:
     """Members of a group that are near-copies of its first text."""
     leads = (group["doc_id"] == group["first_id"]).to_numpy()
     if leads.all() or not leads.any():
         return None
-    lead = shingles(group["text"].to_numpy()[leads][0])
-    members = group[~leads]
-    same = [aligned_share(lead, shingles(text)) > 0 for text in members["text"]]
+    lead = _words(group["words"][leads])[0]
+    members, known = group[~leads], shingles(lead)
+
+    def near(words: np.ndarray) -> bool:
+        found = shingles(words)
+        common = len(np.intersect1d(known, found, assume_unique=True))
+        return (common * (1 + SHARED_SHINGLES) >= SHARED_SHINGLES * (len(known) + len(found))
+                and aligned_share(lead, words) > 0)
+
+    same = [near(words) for words in _words(members["words"])]
     return members.loc[same, ["doc_id", "first_id"]]
 
 
 def _similar_to_any(group: pd.DataFrame) -> pd.DataFrame | None:
     """Links between the near-copies in a group."""
-    ids, texts = group["doc_id"].to_numpy(), [shingles(text) for text in group["text"]]
-    if len(ids) == 2:
-        pairs = [(0, 1)] if aligned_share(*texts) > 0 else []
-    else:
-        pairs = connecting_pairs(texts)
+    ids, pairs = group["doc_id"].to_numpy(), connecting_pairs(_words(group["words"]))
     return pd.DataFrame([(ids[i], ids[j]) for i, j in pairs], columns=["a", "b"]) if pairs else None
 
 
@@ -204,13 +255,13 @@ def group_copies(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.lit(None).cast("long").alias("group_id"), F.lit(True).alias("kept"))
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sketched = staged(texts.mapInPandas(_sketched, "doc_id long, exact binary, keys array<long>"), "text_sketches")
+    sketched = staged(texts.mapInPandas(_sketched, "doc_id long, exact binary, keys array<long>, words binary"), "text_sketches")
     # Exact copies have equal keys; one of them stands for all.
     different = staged(sketched.groupBy("exact").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")), "different_texts")
     keyed = different.select("id", F.explode("keys").alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = staged(keyed.join(firsts, "key").where("id != first_id").select("id", "first_id").distinct(), "copy_candidates")
-    components = connected_components(_links(pairs, texts))
+    components = connected_components(_links(pairs, sketched.select("doc_id", "words")))
     groups = staged(different.join(components, "id", "left").select("exact", F.coalesce("component", "id").alias("group_id")), "copy_groups")
     return sketched.select("doc_id", "exact").join(groups, "exact").select(
         "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept")).union(unnamed)
