@@ -1,8 +1,8 @@
 """Find secrets in texts: known forms by pattern, random strings by how badly they tokenize.
 
 A byte-pair vocabulary spends few tokens on words and identifiers, but about one token for every
-one or two characters of a random string. Strings of the length of a digest, UUIDs and plain
-numbers are known identifiers and are left out.
+one or two characters of a random string. Strings of the length of a digest, UUIDs, plain numbers and
+strings of short parts (dates, paths) are known identifiers and are left out.
 """
 
 from __future__ import annotations
@@ -25,13 +25,18 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
-#: Strings worth a token count: long, unbroken, with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Strings whose tokens are counted: unbroken, with a letter and a part of some length.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+PART = re.compile(r"[A-Za-z0-9]{6}")
+#: Digits, or capitals after small letters; all else may be a word of any language.
+VARIED = re.compile(r"[0-9]|[a-z][^A-Z]*[A-Z]")
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
-#: Random letters and digits reach about 1.5 characters a token, words and names 3 and more.
+#: Random letters and digits reach about 1.4 characters a token, names and most words 3 and more. Some
+#: words of rare languages come near 1.5, so strings that may be words need to be worse than that.
 MOST_CHARS_PER_TOKEN = 2.0
+MOST_CHARS_IN_WORDS = 1.45
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -45,15 +50,16 @@ def token_counter(vocabulary: bytes) -> Callable[[str], int]:
 
 
 def find_secrets(text: str, tokens: Callable[[str], int]) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every secret, by start, then kind; a random string is reported only
-    where no pattern matched."""
+    """(start, end, kind) of every secret, by start, then kind; a random string is reported unless it
+    lies within a pattern's match."""
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST_VALUE]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    taken = sorted(spans)
+    known = list(spans)
     for m in CANDIDATE.finditer(text):
-        if (not KNOWN.fullmatch(m[0]) and len(m[0]) < MOST_CHARS_PER_TOKEN * tokens(m[0])
-                and not any(a < m.end() and m.start() < b for a, b, _ in taken)):
+        most = MOST_CHARS_PER_TOKEN if VARIED.search(m[0]) else MOST_CHARS_IN_WORDS
+        if (PART.search(m[0]) and not KNOWN.fullmatch(m[0]) and len(m[0]) <= most * tokens(m[0])
+                and not any(a <= m.start() and m.end() <= b for a, b, _ in known)):
             spans.append((*m.span(), "random"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
