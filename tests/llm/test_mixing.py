@@ -17,10 +17,12 @@ def test_shards_split_the_quotas_exactly():
     quotas, shards = [700, 41, 0, 259], 8
     shard = mixing.shard_of_draws(quotas, shards, seed=1).func
     source = pd.Series(np.repeat(range(4), quotas))
-    draw = pd.Series(np.concatenate([np.arange(q) for q in quotas]))
-    found = shard(source, draw)
-    assert found.value_counts().sort_index().tolist() == [125] * 8
-    assert found.equals(shard(source, draw))
+    draws = pd.Series([[i, q - 1 - i][:1 + (i != q - 1 - i)] for q in quotas for i in range(q)])
+    found = shard(source, draws)
+    assert found.map(len).equals(draws.map(len))
+    by_draw = {(s, d): n for s, ds, ns in zip(source, draws, found) for d, n in zip(ds, ns)}
+    assert len(by_draw) == 1000 and np.bincount(list(by_draw.values())).tolist() == [125] * 8
+    assert found.map(list).equals(shard(source, draws).map(list))
 
 
 def test_mix_of_documents(spark):
@@ -40,6 +42,29 @@ def test_mix_of_documents(spark):
     assert documents.select(mixing.word_count(documents["text"]).alias("n")).toPandas().n.sum() == mixed.taken.sum()
 
 
+def test_documents_follow_the_quotas_of_their_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 3000)
+    rows = [(i, s, " ".join(f"{s}{i}_{k}" for k in range(1 + i * 7 % 90))) for i in range(400) for s in "ab"[:1 + (i % 4 == 0)]]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sized = docs.select("doc_id", "source", mixing.word_count(docs["text"]).alias("size"))
+    wanted = {}  # words per shard and source by the draws alone
+    for r in mixing.mix_sources(sized).collect():
+        for d in r.draws:
+            wanted[d.shard, r.source] = wanted.get((d.shard, r.source), 0) + d.words
+    written = mixing.shard_documents(docs).collect()
+    got = {}
+    for r in written:
+        got[r.shard, r.source] = got.get((r.shard, r.source), 0) + len(r.text.split())
+    assert got == wanted and len({s for s, _ in got}) > 4
+    totals = [sum(n for (s, _), n in got.items() if s == shard) for shard in sorted({s for s, _ in got})]
+    assert max(totals) - min(totals) <= 0.15 * max(totals)  # a source's last block is short
+    # Within a shard the sources are mixed, and no word is taken more often than allowed.
+    first = [r.source for r in written if r.shard == 0]
+    assert sum(a != b for a, b in zip(first, first[1:])) > len(first) / 10
+    taken = pd.Series([w for r in written for w in r.text.split()]).value_counts()
+    assert taken.max() <= mixing.MAX_REPEATS
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixing.mixed_documents(docs).count() == 0

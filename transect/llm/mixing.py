@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from transect.llm.staging import packed_columns, read_corpus, staged, with_running_total
 
@@ -65,7 +65,7 @@ def block_quota(size: int, target: float, total: int) -> tuple[int, int, int]:
 
 
 def shard_of_draws(quotas: list[int], shards: int, seed: int):
-    """A column function (source number, draw number) -> output shard, walking the splitting tree."""
+    """A column function (source number, draw numbers) -> their output shards, walking the splitting tree."""
     total = sum(quotas)
 
     def walk(source: np.ndarray, draw: np.ndarray) -> np.ndarray:
@@ -86,13 +86,12 @@ def shard_of_draws(quotas: list[int], shards: int, seed: int):
                           (at - left[source[rows]])[~goes_left]))
         return out
 
-    def shard(source: pd.Series, draw: pd.Series) -> pd.Series:
-        known = draw.notna().to_numpy()
-        out = pd.Series([None] * len(draw), dtype="Int64")
-        out[known] = walk(source.to_numpy()[known].astype(np.int64), draw.to_numpy()[known].astype(np.int64))
-        return out
+    def shard(source: pd.Series, draws: pd.Series) -> pd.Series:
+        sizes = draws.map(len).to_numpy(np.int64)
+        found = walk(np.repeat(source.to_numpy(np.int64), sizes), np.concatenate([*draws, []]).astype(np.int64))
+        return pd.Series(np.split(found, np.cumsum(sizes)[:-1])) if len(sizes) else pd.Series([], dtype=object)
 
-    return F.pandas_udf(shard, LongType())
+    return F.pandas_udf(shard, ArrayType(LongType()))
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -100,8 +99,8 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
 
     Needs ``doc_id``, ``source`` (null: a source of its own, ordered last) and ``size`` in words.
     Adds ``source_size``, ``target`` (both of the source), ``draws`` (array of: ``epoch`` from 0,
-    ``first_word`` in the document, ``words``, ``draw``; empty when nothing is taken), ``taken``
-    and ``shard`` (of the first draw, else null). Documents without words are never taken. One
+    ``first_word`` in the document, ``words``, ``draw`` and its output ``shard``; empty when nothing is
+    taken) and ``taken``. Documents without words are never taken. One
     row per source comes to the driver; ``docs`` is read several times.
     """
     spark = docs.sparkSession
@@ -137,44 +136,64 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
     shard = shard_of_draws(quotas or [0], max(1, math.ceil(sum(sizes) / SHARD_WORDS)), seed)
     return (rows.withColumn("draws", F.expr(draws))
             .withColumn("taken", F.expr("aggregate(draws, 0L, (n, d) -> n + d.words)"))
-            .withColumn("shard", shard("source_number", F.get("draws", F.lit(0))["draw"]))
-            .select(*docs.columns, "source_size", "target", "taken", "shard", "draws"))
+            .withColumn("shards", shard("source_number", F.col("draws.draw")))
+            .withColumn("draws", F.expr("transform(draws, (d, i) -> named_struct('epoch', d.epoch, 'first_word', d.first_word,"
+                                        " 'words', d.words, 'draw', d.draw, 'shard', shards[i]))"))
+            .select(*docs.columns, "source_size", "target", "taken", "draws"))
 
 
 def _drawn_text(text: pd.Series, spans: pd.Series) -> pd.Series:
     """The text between the first and last word of each span, spans joined by a line break."""
     out = []
     for whole, wanted in zip(text, spans):
+        if whole is None:
+            out.append(None)
+            continue
         words = [m.span() for m in re.finditer(WORD, whole)]
         out.append("\n".join(whole[words[s["a"]][0]:words[s["b"] - 1][1]] for s in wanted))
     return pd.Series(out)
 
 
-def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix as documents: a row for each time a document is taken, with the taken words.
+def shard_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The mix as documents with their output ``shard``, in a shuffled order within each shard.
 
+    A document has a row for each time and shard in which some of it is taken, with the words taken.
     Keeps the columns of ``docs``; a document taken whole keeps its text as it is, and a part has its
-    own ``n_chars``.
+    own ``n_chars``. A column named ``shard`` is replaced.
     """
     packed, columns = packed_columns(docs, ["doc_id", "source", "text"])
     mixed = mix_sources(packed.withColumn("size", word_count(F.col("text"))), seed)
     spans = """
-        aggregate(filter(draws, d -> d.epoch = epoch), CAST(array() AS ARRAY<STRUCT<a: BIGINT, b: BIGINT>>),
-            (done, d) -> IF(size(done) > 0 AND element_at(done, -1).b = d.first_word,
-                concat(slice(done, 1, size(done) - 1),
+        aggregate(filter(draws, d -> d.epoch = part.epoch AND d.shard = part.shard), CAST(array() AS ARRAY<STRUCT<a: BIGINT, b: BIGINT>>),
+            (done, d) -> IF(array_size(done) > 0 AND element_at(done, -1).b = d.first_word,
+                concat(slice(done, 1, array_size(done) - 1),
                        array(struct(element_at(done, -1).a AS a, d.first_word + d.words AS b))),
                 concat(done, array(struct(d.first_word AS a, d.first_word + d.words AS b)))))"""
-    parts = (mixed.withColumn("epoch", F.explode(F.expr("array_distinct(draws.epoch)")))
-             .withColumn("spans", F.expr(spans.replace("size(", "array_size("))))
+    parts = (mixed.withColumn("part", F.explode(F.expr("array_distinct(transform(draws, d -> struct(d.epoch, d.shard)))")))
+             .withColumn("spans", F.expr(spans)))
     whole = F.expr("array_size(spans) = 1 AND spans[0].a = 0 AND spans[0].b = size")
-    cut = parts.where(~whole).withColumn("text", F.pandas_udf(_drawn_text, StringType())("text", "spans"))
+    # Only texts that are cut go to Python.
+    cut = F.pandas_udf(_drawn_text, StringType())(F.when(~whole, F.col("text")), "spans")
+    parts = parts.withColumn("cut", cut)
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("_others", F.col("_others").withField("n_chars", F.char_length("text").cast("long")))
-    return parts.where(whole).select(*columns).union(cut.select(*columns))
+        own = F.col("_others").withField("n_chars", F.char_length("cut").cast("long"))
+        kept = F.col("_others").withField("n_chars", F.col("_others.n_chars").cast("long"))
+        parts = parts.withColumn("_others", F.when(F.col("cut").isNull(), kept).otherwise(own))
+    order = F.xxhash64("doc_id", "part.epoch", F.lit(seed))
+    # Shards are equally large, so tasks are too.
+    return (parts.select("part", "doc_id", "source", F.coalesce("cut", "text").alias("text"), "_others")
+            .repartition("part.shard").sortWithinPartitions("part.shard", order)
+            .select(*[c for c, name in zip(columns, docs.columns) if name != "shard"], F.col("part.shard").alias("shard")))
+
+
+def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The mix as documents with the columns of ``docs``, shard by shard (see ``shard_documents``)."""
+    packed, columns = packed_columns(docs, ["doc_id", "source", "text", *[c for c in docs.columns if c == "n_chars"]])
+    return shard_documents(packed, seed).select(*columns)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each of the ``documents``, repeats counted."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return mix_sources(staged(docs, "document_sizes")).select(
-        "doc_id", "size", "source_size", "target", "taken", "shard")
+        "doc_id", "size", "source_size", "target", "taken", F.array_distinct("draws.shard").alias("shards"))
