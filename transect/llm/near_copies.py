@@ -39,6 +39,8 @@ SKETCH_SHINGLES = 3
 BLOCK_TEXTS = 500
 #: Shared shingles counted at once.
 COUNTED_AT_ONCE = 2_000_000
+#: Kinds of words counted to rule out pairs before they are aligned.
+WORD_KINDS = 1024
 _WORD = re.compile(r"\w+")
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -155,9 +157,14 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "words": [w.astype(np.uint16).tobytes() for w in words]})
 
 
+def word_kinds(words: np.ndarray) -> np.ndarray:
+    """How many words of each kind a text has. Two texts can't have more in common than of each kind."""
+    return np.bincount(words % WORD_KINDS, minlength=WORD_KINDS).astype(np.int32)
+
+
 def connecting_pairs(words: list[np.ndarray]) -> list[tuple[int, int]]:
     """Positions of near-copies among texts: enough pairs to connect all of them."""
-    texts = [shingles(w) for w in words]
+    texts, kinds, sizes = [shingles(w) for w in words], np.stack([word_kinds(w) for w in words]), np.array([len(w) for w in words])
     lengths = np.array([len(t) for t in texts])
     owners = np.repeat(np.arange(len(texts)), lengths)
     _, shingle, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
@@ -173,8 +180,11 @@ def connecting_pairs(words: list[np.ndarray]) -> list[tuple[int, int]]:
             at = np.repeat(starts[piece] - np.cumsum(n) + n, n) + np.arange(n.sum())
             common += np.bincount(holders[at], minlength=len(texts))
         enough = common * (1 + SHARED_SHINGLES) >= SHARED_SHINGLES * (lengths + lengths[i])
+        near = np.flatnonzero(enough[:i] & (root[:i] != root[i]))
+        most = np.minimum(kinds[near], kinds[i]).sum(axis=1)
+        near = near[most * (1 + SIMILAR) >= SIMILAR * (sizes[near] + sizes[i]) - 1e-6]
         # The likeliest first: once two texts are connected, no pair between their groups is aligned.
-        for j in sorted(np.flatnonzero(enough[:i]), key=lambda j: common[j] - lengths[j], reverse=True):
+        for j in near[np.argsort(lengths[near] - common[near], kind="stable")]:
             if root[j] != root[i] and aligned_share(words[j], words[i]) > 0:
                 pairs.append((int(j), i))
                 root[root == root[i]] = root[j]
@@ -261,7 +271,9 @@ def group_copies(docs: DataFrame) -> DataFrame:
     keyed = different.select("id", F.explode("keys").alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = staged(keyed.join(firsts, "key").where("id != first_id").select("id", "first_id").distinct(), "copy_candidates")
-    components = connected_components(_links(pairs, sketched.select("doc_id", "words")))
+    members = pairs.select("id").union(pairs.select("first_id")).distinct()
+    members = staged(sketched.select("doc_id", "words").join(members, F.col("doc_id") == F.col("id"), "semi"), "candidate_words")
+    components = connected_components(_links(pairs, members))
     groups = staged(different.join(components, "id", "left").select("exact", F.coalesce("component", "id").alias("group_id")), "copy_groups")
     return sketched.select("doc_id", "exact").join(groups, "exact").select(
         "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept")).union(unnamed)
