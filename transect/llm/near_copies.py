@@ -153,8 +153,12 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = [word_numbers(text) for text in frame["text"]]
         exact = [hashlib.md5(w.tobytes() if len(w) else t.strip().encode("utf-8", "surrogatepass")).digest()
                  for w, t in zip(words, frame["text"])]
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "exact": exact, "keys": [sketch_keys(shingles(w)) for w in words],
-                            "words": [w.astype(np.uint16).tobytes() for w in words]})
+        yield pd.DataFrame({"doc_id": frame["doc_id"], "exact": exact, "keys": [sketch_keys(shingles(w)) for w in words]})
+
+
+def _stored_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame({"doc_id": frame["doc_id"], "words": [word_numbers(t).astype(np.uint16).tobytes() for t in frame["text"]]})
 
 
 def word_kinds(words: np.ndarray) -> np.ndarray:
@@ -265,14 +269,16 @@ def group_copies(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.lit(None).cast("long").alias("group_id"), F.lit(True).alias("kept"))
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sketched = staged(texts.mapInPandas(_sketched, "doc_id long, exact binary, keys array<long>, words binary"), "text_sketches")
+    sketched = staged(texts.mapInPandas(_sketched, "doc_id long, exact binary, keys array<long>"), "text_sketches")
     # Exact copies have equal keys; one of them stands for all.
     different = staged(sketched.groupBy("exact").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")), "different_texts")
     keyed = different.select("id", F.explode("keys").alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = staged(keyed.join(firsts, "key").where("id != first_id").select("id", "first_id").distinct(), "copy_candidates")
-    members = pairs.select("id").union(pairs.select("first_id")).distinct()
-    members = staged(sketched.select("doc_id", "words").join(members, F.col("doc_id") == F.col("id"), "semi"), "candidate_words")
+    members = staged(pairs.select("id").union(pairs.select("first_id")).distinct(), "candidate_ids")
+    candidates = texts.join(members, F.col("doc_id") == F.col("id"), "semi")
+    # Words grow with the documents, so they are never sent to all executors, not even while they are few.
+    members = staged(candidates.mapInPandas(_stored_words, "doc_id long, words binary"), "candidate_words").hint("merge")
     components = connected_components(_links(pairs, members))
     groups = staged(different.join(components, "id", "left").select("exact", F.coalesce("component", "id").alias("group_id")), "copy_groups")
     return sketched.select("doc_id", "exact").join(groups, "exact").select(
