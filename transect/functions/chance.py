@@ -33,3 +33,14 @@ def chi_square_tail(value: float, freedom: int) -> float:
 def chi_square_p(value: pd.Series, freedom: pd.Series) -> pd.Series:
     """``chi_square_tail`` of each row; null where a value is missing."""
     return pd.Series([None if pd.isna(v) or pd.isna(k) else chi_square_tail(v, int(k)) for v, k in zip(value, freedom)], dtype="float64")
+
+
+@pandas_udf(DoubleType())
+def missed_share(total: pd.Series, held: pd.Series, drawn: pd.Series) -> pd.Series:
+    """Share of all ways to draw ``drawn`` of ``total`` things that miss every one of ``held`` things."""
+    def share(n: int, m: int, k: int) -> float:
+        if k > n - m:
+            return 0.0
+        return math.exp(math.lgamma(n - m + 1) - math.lgamma(n - m - k + 1) - math.lgamma(n + 1) + math.lgamma(n - k + 1))
+
+    return pd.Series([share(n, m, k) for n, m, k in zip(total, held, drawn)], dtype="float64")

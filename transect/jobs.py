@@ -327,6 +327,10 @@ def project_overview(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAU
     return overview.project_overview(_survey(spark, folder, cfg), cfg)
 
 
+def species_accumulation(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return overview.species_accumulation(_survey(spark, folder, cfg), cfg)
+
+
 def overview_map_tiles(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return places.overview_map_tiles(project_overview(spark, folder, cfg))
 

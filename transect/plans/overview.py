@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.functions import class_rank, outcome_class
+from transect.functions.chance import missed_share
 from transect.operators import order_key, stable_sort
 
 
@@ -135,3 +136,22 @@ def class_share_by_location(survey: DataFrame, cfg: SurveyConfig = DEFAULT_CONFI
     return stable_sort(shares, ["collection_location", rank], tie=["collection_type"]).select(
         "collection_location", "collection_type", "collections", "total_collections", "perc_class_location"
     )
+
+
+def species_accumulation(survey: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many species a given number of an island's collections holds on average, over all choices.
+
+    Species found in equally many collections count alike, so an island needs one term per such
+    number and not per species.
+    """
+    best = project_overview(survey, cfg).select("collection_id", "collection_island")
+    found = classify_outcomes(survey, cfg).where(
+        F.col("collection_type").isNotNull() & ~F.col("collection_type").isin(list(cfg.non_species_classes)))
+    held = (found.select("collection_id", "collection_type").distinct().join(best, "collection_id")
+            .groupBy("collection_island", "collection_type").agg(F.count("*").alias("held"))
+            .groupBy(F.col("collection_island").alias("_island"), "held").agg(F.count("*").alias("species")))
+    sizes = best.groupBy("collection_island").agg(F.count("*").alias("total"))
+    terms = sizes.join(held, F.col("collection_island").eqNullSafe(F.col("_island")), "left").na.fill(0, ["held", "species"])
+    drawn = terms.withColumn("collections", F.explode(F.sequence(F.lit(1).cast("long"), "total")))
+    seen = F.col("species") * (1 - missed_share("total", "held", "collections"))
+    return drawn.groupBy("collection_island", "collections").agg(F.sum(seen).alias("expected_species"))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from transect.config import DEFAULT_CONFIG
-from transect.plans.cleaning_sql import CLEAN_GENOTYPING_CTE, PARSE_CREATED_AT, READINGS_CTE
-from transect.plans.reports_sql import PROJECT_OVERVIEW_SQL
+from transect.plans.cleaning_sql import CLEAN_GENOTYPING_CTE, PARSE_CREATED_AT, READINGS_CTE, sql_list
+from transect.plans.reports_sql import CLASSIFIED_CTE, PROJECT_OVERVIEW_SQL
 from transect.plans.survey_sql import POSITIONS_CTE
 
 
@@ -106,3 +106,17 @@ pairs AS (
 )
 SELECT sheet_label, plate_label, CAST(distance AS INTEGER) AS distance, sheet_rows FROM pairs
 WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY sheet_label)"""
+
+SPECIES_ACCUMULATION_SQL = f"""WITH {CLASSIFIED_CTE}, overview AS ({PROJECT_OVERVIEW_SQL}),
+islands AS (SELECT collection_island, count(*) AS total FROM overview GROUP BY 1),
+held AS (
+  SELECT o.collection_island, c.collection_type, count(DISTINCT c.collection_id) AS m
+  FROM classified c JOIN overview o USING (collection_id)
+  WHERE c.collection_type NOT IN ({sql_list(DEFAULT_CONFIG.non_species_classes)}) GROUP BY ALL
+),
+drawn AS (SELECT collection_island, total, unnest(range(1, total + 1)) AS n FROM islands)
+SELECT d.collection_island, d.n AS collections,
+  coalesce(sum(1 - CASE WHEN n > total - m THEN 0
+    ELSE exp(lgamma(total - m + 1) - lgamma(total - m - n + 1) - lgamma(total + 1) + lgamma(total - n + 1)) END), 0) AS expected_species
+FROM drawn d LEFT JOIN held h ON d.collection_island IS NOT DISTINCT FROM h.collection_island AND m IS NOT NULL
+GROUP BY ALL"""

@@ -86,6 +86,7 @@ def reference_sql() -> dict[str, str]:
         "survey_changes": s.SURVEY_CHANGES_SQL,
         "sampling_sites": p.SAMPLING_SITES_SQL,
         "suggest_missing_positions": p.SUGGEST_MISSING_POSITIONS_SQL,
+        "species_accumulation": p.SPECIES_ACCUMULATION_SQL,
         "overview_map_tiles": p.OVERVIEW_MAP_TILES_SQL,
         "stuck_sensor_episodes": p.STUCK_SENSOR_EPISODES_SQL,
         "fill_project_ids": p.FILL_PROJECT_IDS_SQL,
