@@ -154,8 +154,7 @@ def _vincenty_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Se
 def geodesic_distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Shortest distance in metres on the WGS84 ellipsoid (Vincenty); null if a value is missing.
 
-    Runs as an Arrow-batched pandas UDF: the iteration has no closed form in SQL. Rows with a
-    missing coordinate never reach Python.
+    Runs as an Arrow-batched pandas UDF: the iteration has no closed form in SQL.
     """
     present = lon1.isNotNull() & lat1.isNotNull() & lon2.isNotNull() & lat2.isNotNull()
     return F.when(present, _vincenty_udf(lon1, lat1, lon2, lat2))
