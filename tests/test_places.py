@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transect.functions.chance import chi_square_tail
-from transect.operators import closest_texts, group_places, last_region, nearest_in_time
+from transect.operators import closest_texts, group_places, last_region, nearest_in_time, nearest_place
 from transect.plans.environment import compare_species_environment
 from transect.schemas import SURVEY_TABLE
 
@@ -85,6 +85,28 @@ def test_group_places_matches_brute_force(spark, pairs_compared):
     assert 5 < len(want) < len(at) / 2
 
 
+@pytest.mark.parametrize("pairs_compared", [1000, 1])
+def test_nearest_place_matches_brute_force(spark, pairs_compared):
+    rnd = random.Random(13)
+    # Places crowd together in a few spots, among them a pole, the date line and one repeated position.
+    places = [(lon + rnd.gauss(0, 0.01), max(-90.0, lat - abs(rnd.gauss(0, 0.01))))
+              for lon, lat in [(-155.5, 19.5), (179.999, 0.0), (10.0, 90.0), (-155.49, 19.5)] for _ in range(40)]
+    places += [(0.0, 90.0), (120.0, 90.0)] + [(-155.5, 19.5)] * 30
+    points = [(rnd.uniform(-180, 180), math.degrees(math.asin(rnd.uniform(-1, 1)))) for _ in range(100)]
+    points += [(-155.5 + rnd.gauss(0, 0.02), 19.5 + rnd.gauss(0, 0.02)) for _ in range(100)]
+    points += places[:20] + [(-179.999, 0.0), (77.0, 90.0), (0.0, -90.0)]
+    odd = [(None, 1.0), (float("nan"), 1.0), (1.0, None)]
+
+    def frame(rows):
+        return spark.createDataFrame(rows, "lon double, lat double")
+
+    got = {tuple(r["at"]): r.metres for r in nearest_place(frame(points + odd + points[:9]), frame(places + odd), "lon", "lat", pairs_compared).collect()}
+    assert got.keys() == set(points)
+    for p, metres in got.items():
+        assert metres == pytest.approx(min(_metres(p, q) for q in places), rel=1e-9, abs=1e-3)
+    assert nearest_place(frame(points), frame(odd), "lon", "lat").isEmpty()
+
+
 def test_nearest_in_time_matches_brute_force(spark):
     rnd = random.Random(7)
     start = dt.datetime(2019, 8, 1)

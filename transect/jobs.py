@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.operators import last_region, row_changes
-from transect.plans import audits, breakdowns, cleaning, environment, overview, photos, places, reports, sequencing
+from transect.plans import audits, breakdowns, cleaning, environment, overview, photos, places, reports, samples, sequencing, updates
 from transect.plans import survey as survey_steps
 from transect.plans.workspace import SurveyWorkspace
 from transect.schemas import INPUT_SCHEMAS, SURVEY_TABLE
@@ -156,6 +156,30 @@ def survey_changes(
     return row_changes(SurveyWorkspace(earlier, cfg).survey(), new)
 
 
+def update_survey(
+    spark: SparkSession, folder: str, previous: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The survey table of ``folder``, updated from the one saved for an earlier export (which is built
+    first if it is not there); it is written in the work folder.
+
+    The earlier export lies in the folder ``previous``, with the same photo scan and altitude lookup,
+    or else in the ``previous_...`` tables of ``folder``."""
+    new = workspace(spark, folder, cfg)
+    earlier = SurveyInputs(spark, previous) if previous else previous_inputs(spark, folder)
+    return updates.update_survey(SurveyWorkspace(earlier, cfg), new)
+
+
+def track_samples(
+    spark: SparkSession, folder: str, state: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every sample with its lab inspections so far, from records that arrive as streams.
+
+    ``state`` is the folder where the job resumes; give the same one on every call to follow tables
+    that grow. By default it belongs to the files as they are now."""
+    ws = workspace(spark, folder, cfg)
+    return samples.follow_samples(spark, *ws.inputs.paths(["field_sampling", "isolations"]), state or f"{ws.folder}/tracking")
+
+
 def survey_from_exports(
     spark: SparkSession, folder: str, lookups: str | None = None, cfg: SurveyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -223,6 +247,11 @@ def sampling_sites(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT
     return places.sampling_sites(workspace(spark, folder, cfg).positions(), cfg)
 
 
+def sampling_gaps(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    ws = workspace(spark, folder, cfg)
+    return places.sampling_gaps(ws.positions(), ws.inputs.terrain_cells, cfg)
+
+
 def suggest_missing_positions(spark: SparkSession, folder: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     ws = workspace(spark, folder, cfg)
     return places.suggest_missing_positions(ws.collections(), ws.exif(), cfg)

@@ -9,7 +9,7 @@ from transect.operators.counting import (
     sorted_distinct_text,
 )
 from transect.operators.joins import balanced_outer_join, spread_join
-from transect.operators.nearby import group_places
+from transect.operators.nearby import group_places, nearest_place
 from transect.operators.ordering import (
     dedupe_keep_nulls,
     fill_forward,
@@ -36,6 +36,7 @@ __all__ = [
     "group_places",
     "last_region",
     "nearest_in_time",
+    "nearest_place",
     "number_within_group",
     "order_key",
     "previous_in_order",

@@ -1,11 +1,12 @@
-"""Places within walking distance of each other, grouped on the globe."""
+"""Places on the globe: those within walking distance of each other, and the nearest one."""
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transect.functions.geo import HAVERSINE_RADIUS_M, haversine_m
@@ -20,6 +21,16 @@ def _distance(a: str, b: str) -> Column:
     return haversine_m(F.col(f"{a}.lon"), F.col(f"{a}.lat"), F.col(f"{b}.lon"), F.col(f"{b}.lat"))
 
 
+def _in_space(points: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
+    """Each different position once, as ``at``: ``lon``, ``lat`` and its place on the unit sphere."""
+    x, y = F.col(lon).cast("double"), F.col(lat).cast("double")
+    across, up = F.radians(x), F.radians(y)
+    at = F.struct(x.alias("lon"), y.alias("lat"), (F.cos(up) * F.cos(across)).alias("x"),
+                  (F.cos(up) * F.sin(across)).alias("y"), F.sin(up).alias("z"))
+    present = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    return written(points.where(present).select(at.alias("at")).distinct(), name)
+
+
 def group_places(points: DataFrame, lon: str, lat: str, metres: float, pairs_compared: int = PAIRS_COMPARED) -> DataFrame:
     """``at`` (``lon``, ``lat``) and ``place`` for every different position in ``points``.
 
@@ -83,3 +94,53 @@ def group_places(points: DataFrame, lon: str, lat: str, metres: float, pairs_com
         pairs = crowded.join(side_of(parts, "a"), "a_parent").join(side_of(parts, "b"), "b_parent").drop("a_parent", "b_parent")
     places = connected_components(links)
     return positions.select("at", cube(0).alias("id")).join(places, "id").select("at", F.col("component").alias("place"))
+
+
+#: Cubes at this level measure some micrometres, so all their positions are equally far away.
+FINEST_LEVEL = 20
+
+
+def nearest_place(points: DataFrame, places: DataFrame, lon: str, lat: str, pairs_compared: int = PAIRS_COMPARED) -> DataFrame:
+    """``at`` (``lon``, ``lat``) and ``metres`` for every different position in ``points``: the
+    distance on the sphere to the nearest position in ``places``, however far away.
+
+    Both tables have the columns ``lon`` and ``lat``; rows without a coordinate are left out, and
+    without any place there are no rows.
+
+    Both sides start as one cube around the globe and are cut finer together, into four along every
+    edge. At each level a cube of points keeps only those cubes of places that may hold the nearest
+    one of any of its points, so far places drop out in bulk and near ones are compared last, in
+    small groups.
+    """
+    wanted, known = _in_space(points, lon, lat, "points"), _in_space(places, lon, lat, "places")
+
+    def cube(level: int) -> Column:
+        return F.struct(*[F.floor((F.col(f"at.{k}") + 1) / 2.001 * float(4**level)).alias(k) for k in "xyz"])
+
+    def cubes(positions: DataFrame, level: int, side: str) -> DataFrame:
+        return positions.groupBy(cube(max(level - 1, 0)).alias(f"{side}_parent"), cube(level).alias(f"{side}_cube")).agg(
+            F.count("*").alias(f"{side}_n"), F.min("at").alias(f"{side}_at"))
+
+    start = cubes(wanted, 0, "a").join(cubes(known, 0, "b"), F.col("a_cube") == F.col("b_cube"))
+    pairs, level, found = start, 0, []
+    while True:
+        # Straight through the globe; positions in one cube are at most ``across`` apart.
+        apart = F.sqrt(sum((F.col(f"a_at.{k}") - F.col(f"b_at.{k}")) ** 2 for k in "xyz"))
+        across = 2.001 * sqrt(3) / 4**level * 1.001
+        a_slack, b_slack = (F.when(F.col(f"{s}_n") > 1, across).otherwise(0.0) for s in "ab")
+        nearest = F.min("apart").over(Window.partitionBy("a_cube"))
+        kept = written(
+            pairs.withColumn("apart", apart).withColumn("nearest", nearest)
+            .where(F.col("apart") <= F.col("nearest") + 2 * a_slack + b_slack + 1e-12)
+            .select("a_cube", "b_cube", "a_n", "b_n"), "near_cubes")
+        few = (F.col("a_n") * F.col("b_n") <= pairs_compared) | F.lit(level == FINEST_LEVEL)
+        a, b = (side.select(cube(level).alias(f"{s}_cube"), F.col("at").alias(f"{s}_at")) for s, side in (("a", wanted), ("b", known)))
+        found.append(kept.where(few).select("a_cube", "b_cube").join(a, "a_cube").join(b, "b_cube").groupBy("a_at").agg(
+            F.min(_distance("a_at", "b_at")).alias("metres")))
+        crowded = kept.where(~few).select(F.col("a_cube").alias("a_parent"), F.col("b_cube").alias("b_parent"))
+        if crowded.isEmpty():
+            break
+        level += 1
+        pairs = crowded.join(cubes(wanted, level, "a"), "a_parent").join(cubes(known, level, "b"), "b_parent")
+    return reduce(DataFrame.unionByName, found).groupBy(F.struct("a_at.lon", "a_at.lat").alias("at")).agg(
+        F.min("metres").alias("metres"))

@@ -1,4 +1,4 @@
-"""Where collections lie: sampling sites, missing positions and map tiles."""
+"""Where collections lie: sampling sites, gaps between them, missing positions and map tiles."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
-from transect.operators import group_places, nearest_in_time, spread_join
+from transect.functions import grid_cell
+from transect.operators import group_places, nearest_in_time, nearest_place, spread_join
 from transect.plans.survey import with_positions
 from transect.sources.snapshots import written
 
@@ -36,6 +37,21 @@ def sampling_sites(positions: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) ->
         "c_label", LAT, LON, F.col("site")[LAT].alias("site_latitude"), F.col("site")[LON].alias("site_longitude"), "site_collections")
 
 
+def sampling_gaps(positions: DataFrame, terrain: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every cell of the terrain grid with its number of collections and the distance from its centre
+    to the nearest collection, in this cell or any other (null if nothing was collected anywhere)."""
+    n = cfg.terrain_cells_per_degree
+    points = written(positions.where(_placed()).select("c_label", LAT, LON).distinct(), "collection_points")
+    sampled = points.groupBy(grid_cell(F.col(LAT), n).alias("lat_cell"), grid_cell(F.col(LON), n).alias("lon_cell")).agg(
+        F.count_distinct("c_label").alias("collections"))
+    cells = terrain.withColumns({f"{name}itude": (F.col(f"{short}_cell") + 0.5) / float(n)
+                                 for name, short in (("lat", "lat"), ("long", "lon"))})
+    nearest = nearest_place(cells, points.withColumnsRenamed({LAT: "latitude", LON: "longitude"}), "longitude", "latitude")
+    distances = nearest.select(F.col("at.lat").alias("latitude"), F.col("at.lon").alias("longitude"), F.col("metres").alias("nearest_metres"))
+    return cells.join(sampled, ["lat_cell", "lon_cell"], "left").join(distances, ["latitude", "longitude"], "left").select(
+        "cell_id", "latitude", "longitude", "elevation", F.coalesce("collections", F.lit(0)).alias("collections"), "nearest_metres")
+
+
 def suggest_missing_positions(collections: DataFrame, exif: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """A position for each labelled record without one: that of the same collector's record nearest in
     time, the earlier one if two are equally near.

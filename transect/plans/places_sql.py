@@ -29,6 +29,33 @@ SELECT m.c_label, m.lat AS collection_latitude, m.lon AS collection_longitude,
   (SELECT count(DISTINCT o.c_label) FROM members o WHERE o.site = m.site) AS site_collections
 FROM members m JOIN places s ON s.id = m.site"""
 
+SAMPLING_GAPS_SQL = f"""WITH {POSITIONS_CTE},
+points AS (
+  SELECT DISTINCT c_label, collection_latitude AS lat, collection_longitude AS lon FROM positioned
+  WHERE NOT isnan(collection_latitude) AND NOT isnan(collection_longitude)
+),
+places AS (SELECT DISTINCT lat, lon FROM points),
+cells AS (SELECT *, (lat_cell + 0.5) / 120.0::DOUBLE AS lat, (lon_cell + 0.5) / 120.0::DOUBLE AS lon FROM terrain_cells),
+sampled AS (
+  SELECT floor(lat * 120) AS lat_cell, floor(lon * 120) AS lon_cell, count(DISTINCT c_label) AS n FROM points GROUP BY ALL
+),
+nearest AS (SELECT c.lat, c.lon, min({_metres('c', 'p')}) AS metres FROM (SELECT DISTINCT lat, lon FROM cells) c, places p GROUP BY ALL)
+SELECT c.cell_id, c.lat AS latitude, c.lon AS longitude, c.elevation, coalesce(s.n, 0) AS collections, n.metres AS nearest_metres
+FROM cells c LEFT JOIN sampled s USING (lat_cell, lon_cell) LEFT JOIN nearest n ON n.lat = c.lat AND n.lon = c.lon"""
+
+TRACK_SAMPLES_SQL = f"""WITH newest AS (
+  SELECT *, {PARSE_CREATED_AT} AS at FROM field_sampling WHERE fulcrum_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fulcrum_id ORDER BY export_row DESC) = 1
+),
+inspected AS (
+  SELECT c_label AS id, count(DISTINCT fulcrum_id) AS n, min(system_created_at) AS first_at,
+    max_by(struct_pack(worms := worms_on_sample), export_row).worms AS worms
+  FROM isolations GROUP BY c_label
+)
+SELECT c.fulcrum_id, c.export_row, upper(c.c_label) AS c_label, c.created_by AS collection_by, c.at AS "collection_datetime_UTC",
+  coalesce(i.n, 0) AS inspections, i.first_at AS first_inspected_at, i.worms AS worms_on_sample
+FROM newest c LEFT JOIN inspected i ON i.id = c.fulcrum_id"""
+
 SUGGEST_MISSING_POSITIONS_SQL = f"""WITH {POSITIONS_CTE},
 placed AS (
   SELECT c.*, coalesce(e.latitude, c.latitude) AS lat, coalesce(e.longitude, c.longitude) AS lon

@@ -85,6 +85,9 @@ def reference_sql() -> dict[str, str]:
         "survey_on_new_altitudes": s.SURVEY_ON_NEW_ALTITUDES_SQL,
         "survey_changes": s.SURVEY_CHANGES_SQL,
         "sampling_sites": p.SAMPLING_SITES_SQL,
+        "update_survey": s.BUILD_SURVEY_TABLE_SQL,
+        "track_samples": p.TRACK_SAMPLES_SQL,
+        "sampling_gaps": p.SAMPLING_GAPS_SQL,
         "suggest_missing_positions": p.SUGGEST_MISSING_POSITIONS_SQL,
         "species_accumulation": p.SPECIES_ACCUMULATION_SQL,
         "overview_map_tiles": p.OVERVIEW_MAP_TILES_SQL,

@@ -75,6 +75,13 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return parents[0]
 
 
+def last_version(spark: SparkSession, folder: str) -> int | None:
+    """The largest number among the sub-folders of ``folder`` that hold a committed snapshot, or None."""
+    fs, jpath = _fs_path(spark, folder.rstrip("/") + "/*/*/_SUCCESS")
+    found = fs.globStatus(jpath) or []
+    return max((int(st.getPath().getParent().getParent().getName()) for st in found), default=None)
+
+
 def save_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed attempt under ``folder``; returns the attempt path."""
     attempt = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
