@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
 from transect.llm.staging import packed_columns, read_corpus, staged, with_running_total
 
@@ -27,6 +28,7 @@ MAX_BLOCK_WORDS = 1024
 SHARD_WORDS = 1_000_000
 #: The hypergeometric generator takes fewer than a billion blocks; larger corpora get larger blocks.
 MAX_BLOCKS = 400_000_000
+DRAWS = "array<struct<epoch: bigint, first_word: bigint, words: bigint, draw: bigint, shard: bigint>>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -137,21 +139,41 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
     return (rows.withColumn("draws", F.expr(draws))
             .withColumn("taken", F.expr("aggregate(draws, 0L, (n, d) -> n + d.words)"))
             .withColumn("shards", shard("source_number", F.col("draws.draw")))
-            .withColumn("draws", F.expr("transform(draws, (d, i) -> named_struct('epoch', d.epoch, 'first_word', d.first_word,"
-                                        " 'words', d.words, 'draw', d.draw, 'shard', shards[i]))"))
+            .withColumn("draws", F.expr("arrays_zip(draws.epoch, draws.first_word, draws.words, draws.draw, shards)").cast(DRAWS))
             .select(*docs.columns, "source_size", "target", "taken", "draws"))
 
 
-def _drawn_text(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """The text between the first and last word of each span, spans joined by a line break."""
+def _compress(text: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else zlib.compress(t.encode(), 1) for t in text], dtype=object)
+
+
+def _decompress(packed: pd.Series) -> pd.Series:
+    return pd.Series([None if p is None else zlib.decompress(p).decode() for p in packed], dtype=object)
+
+
+def _take_parts(packed: pd.Series, size: pd.Series, epochs: pd.Series, shards: pd.Series, first_words: pd.Series,
+                words: pd.Series) -> pd.Series:
+    """What each time and shard take of a compressed text: the whole, or its spans of words joined by a line break."""
     out = []
-    for whole, wanted in zip(text, spans):
-        if whole is None:
-            out.append(None)
-            continue
-        words = [m.span() for m in re.finditer(WORD, whole)]
-        out.append("\n".join(whole[words[s["a"]][0]:words[s["b"] - 1][1]] for s in wanted))
-    return pd.Series(out)
+    for whole, n, *draws in zip(packed, size, epochs, shards, first_words, words):
+        spans: dict[tuple[int, int], list[list[int]]] = {}
+        for epoch, shard, first, length in zip(*draws):
+            taken = spans.setdefault((int(epoch), int(shard)), [])
+            if taken and taken[-1][1] == first:
+                taken[-1][1] += length
+            else:
+                taken.append([first, first + length])
+        text, places, parts = None, None, []
+        for (epoch, shard), taken in spans.items():
+            is_part = taken != [[0, n]]
+            if is_part and text is None:
+                text = zlib.decompress(whole).decode()
+                places = [m.span() for m in re.finditer(WORD, text)]
+            piece = "\n".join(text[places[a][0]:places[b - 1][1]] for a, b in taken) if is_part else None
+            parts.append({"epoch": epoch, "shard": shard, "is_part": is_part,
+                          "packed": zlib.compress(piece.encode(), 1) if is_part else whole})
+        out.append(parts)
+    return pd.Series(out, dtype=object)
 
 
 def shard_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
@@ -159,31 +181,23 @@ def shard_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
 
     A document has a row for each time and shard in which some of it is taken, with the words taken.
     Keeps the columns of ``docs``; a document taken whole keeps its text as it is, and a part has its
-    own ``n_chars``. A column named ``shard`` is replaced.
+    own ``n_chars``. A column named ``shard`` is replaced. Texts are shuffled twice, into their source's
+    order and into shards, and travel compressed.
     """
-    packed, columns = packed_columns(docs, ["doc_id", "source", "text"])
-    mixed = mix_sources(packed.withColumn("size", word_count(F.col("text"))), seed)
-    spans = """
-        aggregate(filter(draws, d -> d.epoch = part.epoch AND d.shard = part.shard), CAST(array() AS ARRAY<STRUCT<a: BIGINT, b: BIGINT>>),
-            (done, d) -> IF(array_size(done) > 0 AND element_at(done, -1).b = d.first_word,
-                concat(slice(done, 1, array_size(done) - 1),
-                       array(struct(element_at(done, -1).a AS a, d.first_word + d.words AS b))),
-                concat(done, array(struct(d.first_word AS a, d.first_word + d.words AS b)))))"""
-    parts = (mixed.withColumn("part", F.explode(F.expr("array_distinct(transform(draws, d -> struct(d.epoch, d.shard)))")))
-             .withColumn("spans", F.expr(spans)))
-    whole = F.expr("array_size(spans) = 1 AND spans[0].a = 0 AND spans[0].b = size")
-    # Only texts that are cut go to Python.
-    cut = F.pandas_udf(_drawn_text, StringType())(F.when(~whole, F.col("text")), "spans")
-    parts = parts.withColumn("cut", cut)
-    if "n_chars" in docs.columns:
-        own = F.col("_others").withField("n_chars", F.char_length("cut").cast("long"))
-        kept = F.col("_others").withField("n_chars", F.col("_others.n_chars").cast("long"))
-        parts = parts.withColumn("_others", F.when(F.col("cut").isNull(), kept).otherwise(own))
-    order = F.xxhash64("doc_id", "part.epoch", F.lit(seed))
+    columns = docs.columns
+    docs, restored = packed_columns(docs, ["doc_id", "source", "text"])
+    mixed = mix_sources(docs.select("doc_id", "source", "_others", word_count(F.col("text")).alias("size"),
+                                    F.pandas_udf(_compress, BinaryType())("text").alias("packed")), seed)
+    parts = F.pandas_udf(_take_parts, "array<struct<epoch: bigint, shard: bigint, is_part: boolean, packed: binary>>")
+    drawn = mixed.where("taken > 0").select("doc_id", "source", "_others", F.inline(
+        parts("packed", "size", "draws.epoch", "draws.shard", "draws.first_word", "draws.words")))
     # Shards are equally large, so tasks are too.
-    return (parts.select("part", "doc_id", "source", F.coalesce("cut", "text").alias("text"), "_others")
-            .repartition("part.shard").sortWithinPartitions("part.shard", order)
-            .select(*[c for c, name in zip(columns, docs.columns) if name != "shard"], F.col("part.shard").alias("shard")))
+    drawn = (drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "epoch", F.lit(seed)))
+             .withColumn("text", F.pandas_udf(_decompress, StringType())("packed")))
+    if "n_chars" in columns:
+        n_chars = F.when(F.col("is_part"), F.char_length("text")).otherwise(F.col("_others.n_chars")).cast("long")
+        drawn = drawn.withColumn("_others", F.col("_others").withField("n_chars", n_chars))
+    return drawn.select(*[c for c, name in zip(restored, columns) if name != "shard"], "shard")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
