@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transect.operators import distinct_with_null, first_row_per_key, sorted_distinct_text
+from transect.operators import distinct_with_null, first_row_per_key, order_key, sorted_distinct_text
 
 # Order that picks the representative row of a collection: earliest isolation, then smallest
 # plate id, then earliest collection time, nulls last in each.
@@ -189,38 +189,43 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _named_rows(df: DataFrame, key: Column, names: dict[str, str], value: Column) -> DataFrame:
-    """Rows of ``df`` renamed to metrics: ``names`` maps a key value to a metric name."""
-    metric = None
-    for k, name in names.items():
-        metric = F.when(key == k, F.lit(name)) if metric is None else metric.when(key == k, F.lit(name))
-    return df.where(key.isin(list(names))).select(metric.alias("metric"), value.alias("value"))
+def collection_report(survey: DataFrame) -> DataFrame:
+    """Nineteen collection metrics as (metric, value) text rows; shares print as '12.5%'.
 
+    The survey is read once: rows are combined per collection and isolation time, these per
+    collection, and the collections into one row that holds all metrics.
+    """
+    def first(*columns: str) -> Column:
+        return F.min(F.struct(order_key(REPRESENTATIVE_ORDER).alias("order"), *columns))
 
-def collection_report(survey: DataFrame) -> DataFrame:
-    """Nineteen collection metrics as (metric, value) text rows; shares print as '12.5%'."""
-    ids = _metric_rows(distinct_with_null(survey.select("collection_id"), "collection_id"), [
-        ("total_distinct", F.col("distinct_with_null")),
-        ("total_distinct_non_null", F.col("distinct_non_null")),
+    visits = survey.groupBy("collection_id", "isolation_datetime_UTC").agg(
+        F.count(F.lit(1)).alias("rows"),
+        first("worms_on_sample").alias("outcome"),
+        first("collection_lat_long_method", "altitude_method").alias("methods"),
+    )
+    collections = visits.groupBy("collection_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("visits"),
+        F.min("outcome").alias("outcome"), F.min("methods").alias("methods"),
+    )
+    named = F.col("collection_id").isNotNull()
+    worms = {"Yes": "with_nematodes", "Tracks": "tracks_only", "No": "without_nematodes", "?": "without_isolation"}
+    methods = {"loc_photo": ("collection_lat_long_method", "photo"),
+               "loc_fulcrum": ("collection_lat_long_method", "fulcrum"),
+               "alt_geonames": ("altitude_method", "geonames"), "alt_fulcrum": ("altitude_method", "fulcrum")}
+    totals = collections.agg(
+        F.count(F.lit(1)).alias("total_distinct"),
+        F.count_if(named).alias("total_distinct_non_null"),
+        F.coalesce(F.sum(F.when(named & (F.col("visits") > 1), F.col("visits"))), F.lit(0)).alias("duplicated_ids"),
+        F.coalesce(F.sum(F.when(~named, F.col("rows"))), F.lit(0)).alias("null_collection_id"),
+        *[F.count_if(named & (F.col("outcome.worms_on_sample") == w)).alias(name) for w, name in worms.items()],
+        *[F.count_if(named & (F.col("methods")[column] == m)).alias(name) for name, (column, m) in methods.items()],
+    )
+    shares = {"pct_nematodes": "with_nematodes", "pct_tracks_only": "tracks_only", "pct_no_worms": "without_nematodes",
+              **{f"pct_{name}": name for name in methods}}
+    return _metric_rows(totals, [(name, F.col(name)) for name in totals.columns] + [
+        (name, _percent(F.try_divide(F.col(count).cast("double"), F.col("total_distinct_non_null"))))
+        for name, count in shares.items()
     ])
-    outcomes = outcome_counts(survey)
-    worms = F.col("worms_on_sample")
-    outcome_rows = _named_rows(outcomes, worms, {"Yes": "with_nematodes", "Tracks": "tracks_only",
-                                                 "No": "without_nematodes", "?": "without_isolation"},
-                               F.col("collections").cast("string"))
-    outcome_pct = _named_rows(outcomes, worms, {"Yes": "pct_nematodes", "Tracks": "pct_tracks_only",
-                                                "No": "pct_no_worms"}, _percent(F.col("share")))
-    methods = method_counts(survey)
-    key = F.concat_ws("_", F.col("kind"), F.col("method"))
-    method_rows = _named_rows(methods, key, {"location_photo": "loc_photo", "location_fulcrum": "loc_fulcrum",
-                                             "altitude_geonames": "alt_geonames", "altitude_fulcrum": "alt_fulcrum"},
-                              F.col("collections").cast("string"))
-    method_pct = _named_rows(methods, key, {"location_photo": "pct_loc_photo", "location_fulcrum": "pct_loc_fulcrum",
-                                            "altitude_geonames": "pct_alt_geonames",
-                                            "altitude_fulcrum": "pct_alt_fulcrum"}, _percent(F.col("share")))
-    dup = _metric_rows(duplicated_collection_count(survey), [("duplicated_ids", F.col("n"))])
-    nulls = _metric_rows(null_collection_id_count(survey), [("null_collection_id", F.col("n"))])
-    return _union([ids, outcome_rows, dup, nulls, method_rows, outcome_pct, method_pct])
 
 
 def isolation_report(survey: DataFrame, genotype_counts: DataFrame) -> DataFrame:
