@@ -56,6 +56,21 @@ def test_many_queries_among_copies_are_searched_in_bounded_groups(spark, vectors
     assert all(queries <= 100 and rows <= 6 for queries, rows in groups)
 
 
+def test_queries_without_neighbours_in_their_buckets_meet_every_row(spark, vectors, monkeypatch):
+    # No row lies in the slots that these queries visit.
+    monkeypatch.setattr(neighbours, "probe_buckets", lambda projected, *rest: np.full((1, len(projected)), 31))
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 90)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 7)
+    found = neighbours.nearest_neighbours(frame(spark, vectors), F.col("vec_id") % 20 == 0).toPandas()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(found) == 100
+    for query, rows in found.groupby("query_id"):
+        scores = units @ units[query]
+        scores[query] = -2
+        best = np.lexsort([np.arange(400), -scores.round(12)])[:5]
+        assert rows.sort_values("rank").vec_id.tolist() == best.tolist()
+
+
 def test_few_vectors_are_all_returned(spark, vectors):
     few = frame(spark, vectors[:3])
     assert neighbours.nearest_neighbours(few, F.col("vec_id") == 0).count() == 2

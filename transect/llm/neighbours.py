@@ -104,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors that have no id, are null or
     zero, or hold null or non-finite components take no part; vectors must have one length. A query that finds fewer
-    than ``k`` neighbours in its buckets searches all of them.
+    than ``k`` neighbours in its buckets is compared with every row.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
@@ -146,41 +146,44 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     buckets = staged(rows_in.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "bucket_sizes")
     probes = rows.where("is_query").select("vec_id", "vector").mapInPandas(lambda f: hashed(f, True), keys)
 
-    def search(probes: DataFrame) -> DataFrame:
-        base = rows.select("vec_id", "vector")
-        probes = staged(probes.select("table", "bucket", "vec_id"), "probes")
-        asked = probes.groupBy("table", "bucket").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks"))
-        sizes = staged(buckets.join(asked, ["table", "bucket"]), "searched_buckets")
-
-        def part(blocks: str) -> Column:
-            return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
-
-        def each(blocks: str) -> Column:
-            return F.explode(F.expr(f"sequence(0, {blocks} - 1)"))
-
-        indexed = (rows_in.join(sizes, ["table", "bucket"]).withColumn("block", part("blocks"))
-                   .withColumn("query_block", each("query_blocks")).withColumn("asks", F.lit(False)))
-        asking = (probes.join(sizes, ["table", "bucket"]).withColumn("query_block", part("query_blocks"))
-                  .withColumn("block", each("blocks")).withColumn("asks", F.lit(True)))
-        both = indexed.unionByName(asking).join(base, "vec_id").drop("blocks", "query_blocks")
-
-        def nearest(group: pd.DataFrame) -> pd.DataFrame | None:
-            asks = group["asks"].to_numpy(bool)
-            if asks.all() or not asks.any():
-                return None
-            ids, values = group["vec_id"].to_numpy(), matrix(group["vector"])
-            return nearest_rows(ids[asks], values[asks], ids[~asks], values[~asks], k)
-
-        return map_groups(both, ["table", "bucket", "block", "query_block"], nearest, "query_id long, vec_id long, score double",
-                          combine=lambda found: best_rows(found, k))
-
-    found = staged(_rank(search(probes), k), "neighbours")
+    def part(blocks: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+
+    def each(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def nearest(group: pd.DataFrame) -> pd.DataFrame | None:
+        asks = group["asks"].to_numpy(bool)
+        if asks.all() or not asks.any():
+            return None
+        ids, values = group["vec_id"].to_numpy(), matrix(group["vector"])
+        return nearest_rows(ids[asks], values[asks], ids[~asks], values[~asks], k)
+
+    def compare(indexed: DataFrame, asking: DataFrame, keys: list[str]) -> DataFrame:
+        """The nearest rows that each query meets in its groups."""
+        both = (indexed.select(*keys, "vec_id", F.lit(False).alias("asks"))
+                .unionByName(asking.select(*keys, "vec_id", F.lit(True).alias("asks")))
+                .join(rows.select("vec_id", "vector"), "vec_id"))
+        found = map_groups(both, keys, nearest, "query_id long, vec_id long, score double", combine=lambda found: best_rows(found, k))
+        return _rank(found, k)
+
+    probes = staged(probes.select("table", "bucket", "vec_id"), "probes")
+    asked = probes.groupBy("table", "bucket").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks"))
+    sizes = staged(buckets.join(asked, ["table", "bucket"]), "searched_buckets")
+    blocks, query_blocks = F.col("blocks"), F.col("query_blocks")
+    indexed = rows_in.join(sizes, ["table", "bucket"]).withColumn("block", part(blocks)).withColumn("query_block", each(query_blocks))
+    asking = probes.join(sizes, ["table", "bucket"]).withColumn("query_block", part(query_blocks)).withColumn("block", each(blocks))
+    found = staged(compare(indexed, asking, ["table", "bucket", "block", "query_block"]), "neighbours")
     complete = found.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1))
     short = staged(rows.where("is_query").select("vec_id").join(complete, F.col("vec_id") == F.col("query_id"), "anti"), "short_queries")
     if short.isEmpty():
         return found
-    everywhere = short.crossJoin(F.broadcast(buckets.where("table = 0").select("table", "bucket")))
-    return found.join(short, F.col("query_id") == short["vec_id"], "anti").union(_rank(search(everywhere), k))
+    # These queries meet every row: blocks of queries with blocks of rows.
+    blocks, query_blocks = (F.lit(math.ceil(df.count() / size)) for df, size in ((distinct, BLOCK_ROWS), (short, QUERY_ROWS)))
+    indexed = distinct.select("vec_id", part(blocks).alias("block"), each(query_blocks).alias("query_block"))
+    asking = short.select("vec_id", part(query_blocks).alias("query_block"), each(blocks).alias("block"))
+    return (found.join(short, F.col("query_id") == short["vec_id"], "anti")
+            .union(compare(indexed, asking, ["block", "query_block"])))
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
