@@ -130,7 +130,7 @@ def link_vectors(vectors: DataFrame, cosine: float = SIMILAR) -> DataFrame:
 
     ``vectors`` has ``vec_id``, ``label`` and ``embedding``. Only vectors of one label are linked;
     those without id, label or direction (null, zero, non-finite) stay alone. Equal vectors are
-    compared once and counted as often as they occur.
+    compared once and counted as often as they occur. Vectors must have one length.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
     comparable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector"))
