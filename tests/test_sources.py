@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transect import jobs
 from transect.schemas import FIELD_SAMPLING, SURVEY_TABLE
+from transect.sources import exif
 from transect.sources.exif import parse_exif, scan_photo_exif
 from transect.sources.exports import read_blast_tsv, read_field_export_csv, read_genotype_sheet_csv
 from transect.sources.snapshots import committed_attempt, load_snapshot, save_snapshot, snapshot, write_manifest
@@ -159,6 +160,24 @@ def test_scan_photo_exif_folder(spark):
     assert {r.SourceFile for r in jobs.scan_photo_exif(spark, folder).collect()} == {r.SourceFile for r in rows}
 
 
+def test_tasks_find_the_photos_of_a_folder(spark, monkeypatch):
+    folder = _tmp()
+    names = ["a.jpg", "id/b.JPG", "id/2019/c d%20.jpg", "id/2019/\u00e9.Jpg"]
+    for name in [*names, "id/notes.txt", "id/_part.jpg", ".trash/d.jpg"]:
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(_jpeg_le(21.3, -157.8, 120.5))
+    os.makedirs(os.path.join(folder, "empty"))
+    monkeypatch.setattr(exif, "LISTED_AT_ONCE", 2)
+    assert sorted(r.path for r in exif.photo_paths(spark, folder).collect()) == sorted(f"{folder}/{n}" for n in names)
+    found = scan_photo_exif(spark, f"file://{folder}").collect()
+    assert [r.SourceFile for r in found] == sorted(f"{folder}/{n}" for n in names)
+    assert {r.GPSLatitude for r in found} == {21.3}
+    # Other stores go through Spark's own listing, with the same result.
+    monkeypatch.setattr(exif, "local_folder", lambda *_: None)
+    assert [r[:-1] for r in scan_photo_exif(spark, folder).collect()] == [r[:-1] for r in found]
+
+
 def test_scan_reads_tags_from_the_header_of_large_photos(spark):
     folder = _tmp()
     small = _jpeg_le(20.5, -156.3, 800.0)
