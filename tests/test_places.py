@@ -121,6 +121,21 @@ def test_nearest_in_time_matches_brute_force(spark):
             assert got[g, t] == (min(near)[1:] if near else None)
 
 
+def test_numbered_labels_two_edits_apart_are_not_paired_needlessly(spark, monkeypatch):
+    from transect.operators import spelling
+
+    met, within = [], spelling._within
+    monkeypatch.setattr(spelling, "_within", lambda texts, candidates, edits: met.append(
+        sorted(r.text for r in texts.collect())) or within(texts, candidates, edits))
+    labels = spark.range(1000, 3000).selectExpr("concat('S-', id) AS text")
+    typed = spark.createDataFrame([("S1234",), ("S12x5",), ("blank",)], "text string")
+    got = {tuple(r) for r in closest_texts(typed, labels).collect()}
+    assert ("S1234", "S-1234", 1) in got and {r[0] for r in got} == {"S1234", "S12x5"}
+    assert {r[1] for r in got if r[0] == "S12x5"} == {f"S-12{d}5" for d in range(10)}
+    # Only labels without a candidate one edit away are compared at two.
+    assert met == [["S1234", "S12x5", "blank"], ["S12x5", "blank"]]
+
+
 def test_closest_texts_match_brute_force(spark):
     rnd = random.Random(11)
 
