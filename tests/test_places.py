@@ -121,6 +121,19 @@ def test_nearest_in_time_matches_brute_force(spark):
             assert got[g, t] == (min(near)[1:] if near else None)
 
 
+def test_lone_places_take_no_part_in_linking(spark, monkeypatch):
+    from transect.operators import nearby
+
+    seen, components = [], nearby.connected_components
+    monkeypatch.setattr(nearby, "connected_components", lambda links: seen.append(links.collect()) or components(links))
+    rows = [(-157.0, float(lat)) for lat in range(50)] + [(-157.0, 10.0008)]
+    df = spark.createDataFrame(rows, "lon double, lat double")
+    for metres in (100.0, 1.0):
+        places = {tuple(r["at"]): r.place for r in group_places(df, "lon", "lat", metres).collect()}
+        assert len(places) == 51 and len(set(places.values())) == (50 if metres == 100.0 else 51)
+    assert [len(links) for links in seen] == [1, 0]
+
+
 def test_numbered_labels_two_edits_apart_are_not_paired_needlessly(spark, monkeypatch):
     from transect.operators import spelling
 

@@ -72,7 +72,7 @@ def group_places(points: DataFrame, lon: str, lat: str, metres: float, pairs_com
     near = side_of(first, "a").withColumn("step", step).withColumn("b_cube", moved).drop("step").where(F.abs(height) <= side)
     pairs = near.join(side_of(first, "b"), "b_cube").withColumns({"a": F.col("a_cube"), "b": F.col("b_cube")})
 
-    links, level = first.select(F.col("cube").alias("a"), F.col("cube").alias("b")), 0
+    links, level = [], 0
     while True:
         # ``a`` and ``b`` are the first cubes, ``a_cube`` and ``b_cube`` their parts at this level.
         pairs = written(pairs.withColumn("metres", _distance("a_at", "b_at")), "cube_pairs")
@@ -85,15 +85,24 @@ def group_places(points: DataFrame, lon: str, lat: str, metres: float, pairs_com
         compared = (unsettled.where(few).select("a", "b", "a_cube", "b_cube")
                     .join(side_of(members, "a"), "a_cube").join(side_of(members, "b"), "b_cube")
                     .where(_distance("a_at", "b_at") <= metres).select("a", "b").distinct())
-        links = links.union(linked).union(compared)
+        links += [linked, compared]
         crowded = unsettled.where(~few).select("a", "b", F.col("a_cube").alias("a_parent"), F.col("b_cube").alias("b_parent"))
         if crowded.isEmpty():
             break
         level += 1
         parts = cubes(level)
         pairs = crowded.join(side_of(parts, "a"), "a_parent").join(side_of(parts, "b"), "b_parent").drop("a_parent", "b_parent")
-    places = connected_components(links)
-    return positions.select("at", cube(0).alias("id")).join(places, "id").select("at", F.col("component").alias("place"))
+    # Cubes without a link are a place of their own and take no part in the rounds below. Where a cube's
+    # three numbers fit into one, that one stands for it.
+    half = 1 << 20
+    short = HAVERSINE_RADIUS_M / side + 2 < half
+
+    def name(cube: Column) -> Column:
+        return reduce(lambda all_, k: all_ * (2 * half) + cube[k] + half, unit, F.lit(0).cast("long")) if short else cube
+
+    places = connected_components(reduce(DataFrame.union, links).select(name(F.col("a")).alias("a"), name(F.col("b")).alias("b")))
+    return positions.select("at", name(cube(0)).alias("id")).join(places, "id", "left").select(
+        "at", F.coalesce("component", "id").alias("place"))
 
 
 #: Cubes at this level measure some micrometres, so all their positions are equally far away.
