@@ -95,6 +95,14 @@ def test_balanced_outer_join_same_key_name(spark):
     assert got == {("a", 1, 10), (None, 2, None), ("b", 3, None), ("c", None, 30), (None, None, 40)}
 
 
+def test_first_row_is_carried_once(spark):
+    rows = spark.range(200).selectExpr("id % 100 AS k", "id", "sha2(string(id), 256) AS wide")
+    first = first_row_per_key(rows, ["k"], ["id"])
+    assert {(r.k, r.id) for r in first.collect()} == {(k, k) for k in range(100)}
+    # With min_by, the row would travel as the value and again in the order.
+    assert "min_by" not in first._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_first_row_per_key_and_dedupe(spark):
     rows = [("a", 3, "x"), ("a", 1, "y"), ("a", None, "z"), (None, 5, "n1"), (None, 2, "n2"), ("b", 1, "q"), ("b", 1, "p")]
     df = spark.createDataFrame(rows, "k string, o int, v string").repartition(4)

@@ -58,17 +58,18 @@ def first_row_per_key(
 ) -> DataFrame:
     """The whole first row of each key by ``order``; a null key is one key.
 
-    Written as ``min_by`` in a grouped aggregate, so Spark combines rows map-side before the
+    Written as ``min`` in a grouped aggregate, so Spark combines rows map-side before the
     shuffle: a key holding a third of the table sends one row per map task. Rows tied on the
-    order are broken by the row's own values, so the result never depends on partitioning.
+    order are broken by the row's own values, so the result never depends on partitioning. The
+    smallest value holds the row itself, which ``min_by`` would carry a second time.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
     row = F.struct(*[F.col(c) for c in others])
     rank = F.struct(order_key(order, nulls_last).alias("o"), row.alias("r"))
-    picked = df.groupBy(*keys).agg(F.min_by(row, rank).alias("_first"))
-    return picked.select(*keys, *[F.col("_first")[c].alias(c) for c in others]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(F.min(rank).alias("_first"))
+    return picked.select(*keys, *[F.col("_first.r")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def dedupe_keep_nulls(
