@@ -68,3 +68,10 @@ def test_documents_follow_the_quotas_of_their_shards(spark, monkeypatch):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixing.mixed_documents(docs).count() == 0
+
+
+def test_a_task_needs_one_python_process(spark, capsys):
+    docs = spark.createDataFrame([(1, "a", "one two")], "doc_id long, source string, text string")
+    mixing.mixed_documents(docs).explain()
+    # Texts are compressed, taken in parts and restored, each in a stage of its own.
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 3

@@ -96,15 +96,9 @@ def shard_of_draws(quotas: list[int], shards: int, seed: int):
     return F.pandas_udf(shard, ArrayType(LongType()))
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """Add to every document its part in the mix.
-
-    Needs ``doc_id``, ``source`` (null: a source of its own, ordered last) and ``size`` in words.
-    Adds ``source_size``, ``target`` (both of the source), ``draws`` (array of: ``epoch`` from 0,
-    ``first_word`` in the document, ``words``, ``draw`` and its output ``shard``; empty when nothing is
-    taken) and ``taken``. Documents without words are never taken. One
-    row per source comes to the driver; ``docs`` is read several times.
-    """
+def draw_blocks(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS):
+    """What ``mix_sources`` adds, but with draws that lack their shard, and ``source_number``; also the
+    column function that finds the shards (see ``shard_of_draws``)."""
     spark = docs.sparkSession
     found = docs.groupBy("source").agg(F.sum("size").alias("n")).collect()
     found.sort(key=lambda r: (r.source is None, r.source or ""))
@@ -136,11 +130,25 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
                     epoch * blocks + (block * step + epoch * (blocks DIV 3)) % blocks AS draw)))),
             d -> d.draw < quota))"""
     shard = shard_of_draws(quotas or [0], max(1, math.ceil(sum(sizes) / SHARD_WORDS)), seed)
-    return (rows.withColumn("draws", F.expr(draws))
-            .withColumn("taken", F.expr("aggregate(draws, 0L, (n, d) -> n + d.words)"))
-            .withColumn("shards", shard("source_number", F.col("draws.draw")))
+    drawn = (rows.withColumn("draws", F.expr(draws))
+             .withColumn("taken", F.expr("aggregate(draws, 0L, (n, d) -> n + d.words)"))
+             .select(*docs.columns, "source_size", "target", "taken", "draws", "source_number"))
+    return drawn, shard
+
+
+def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """Add to every document its part in the mix.
+
+    Needs ``doc_id``, ``source`` (null: a source of its own, ordered last) and ``size`` in words.
+    Adds ``source_size``, ``target`` (both of the source), ``draws`` (array of: ``epoch`` from 0,
+    ``first_word`` in the document, ``words``, ``draw`` and its output ``shard``; empty when nothing is
+    taken) and ``taken``. Documents without words are never taken. One
+    row per source comes to the driver; ``docs`` is read several times.
+    """
+    drawn, shard = draw_blocks(docs, seed, weights)
+    return (drawn.withColumn("shards", shard("source_number", F.col("draws.draw")))
             .withColumn("draws", F.expr("arrays_zip(draws.epoch, draws.first_word, draws.words, draws.draw, shards)").cast(DRAWS))
-            .select(*docs.columns, "source_size", "target", "taken", "draws"))
+            .drop("shards", "source_number"))
 
 
 def _compress(text: pd.Series) -> pd.Series:
@@ -186,11 +194,18 @@ def shard_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """
     columns = docs.columns
     docs, restored = packed_columns(docs, ["doc_id", "source", "text"])
-    mixed = mix_sources(docs.select("doc_id", "source", "_others", word_count(F.col("text")).alias("size"),
-                                    F.pandas_udf(_compress, BinaryType())("text").alias("packed")), seed)
-    parts = F.pandas_udf(_take_parts, "array<struct<epoch: bigint, shard: bigint, is_part: boolean, packed: binary>>")
+    mixed, shard = draw_blocks(docs.select("doc_id", "source", "_others", word_count(F.col("text")).alias("size"),
+                                           F.pandas_udf(_compress, BinaryType())("text").alias("packed")), seed)
+    shards_of = shard.func
+
+    # Shards are found where parts are taken: a second function would keep a second Python process per task.
+    @F.pandas_udf("array<struct<epoch: bigint, shard: bigint, is_part: boolean, packed: binary>>")
+    def parts(packed: pd.Series, size: pd.Series, source: pd.Series, draws: pd.Series, epochs: pd.Series,
+              first_words: pd.Series, words: pd.Series) -> pd.Series:
+        return _take_parts(packed, size, epochs, shards_of(source, draws), first_words, words)
+
     drawn = mixed.where("taken > 0").select("doc_id", "source", "_others", F.inline(
-        parts("packed", "size", "draws.epoch", "draws.shard", "draws.first_word", "draws.words")))
+        parts("packed", "size", "source_number", "draws.draw", "draws.epoch", "draws.first_word", "draws.words")))
     # Shards are equally large, so tasks are too.
     drawn = (drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id", "epoch", F.lit(seed)))
              .withColumn("text", F.pandas_udf(_decompress, StringType())("packed")))

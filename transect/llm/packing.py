@@ -51,7 +51,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID,
                     piece = ids[start:start + capacity]
                     rows.append((doc_id, start, piece, len(piece), ids_crc32(piece), len(ids)))
                 held += len(ids)
-                if held > 4_000_000:
+                if held > 1_000_000:
                     yield _piece_batch(rows)
                     rows, held = [], 0
             if rows:
