@@ -228,7 +228,9 @@ _READINGS = " UNION ".join(
 
 SPECIES_ENVIRONMENT_SQL = f"""WITH {CLASSIFIED_CTE}, readings_by_class AS ({_READINGS})
 SELECT collection_type, measure, count(DISTINCT collection_id) FILTER (v IS NOT NULL) AS collections,
-  avg(v) AS mean, min(v) AS minimum, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+  CASE WHEN max(abs(v)) < 1e20 THEN sum(TRY_CAST(CASE WHEN abs(v) < 1e20 THEN v END AS DECIMAL(38, 6)))::DOUBLE / count(v)
+    ELSE avg(v) END AS mean,
+  min(v) AS minimum, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
   quantile_cont(v, 0.75) AS q3, max(v) AS maximum
 FROM readings_by_class GROUP BY collection_type, measure"""
 
