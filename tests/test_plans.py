@@ -64,3 +64,9 @@ def test_small_reports_come_in_reading_order(spark):
     assert ranks == sorted(ranks)
     totals = [r.collections for r in jobs.substrate_outcomes(spark, data_dir("sf0.001")).collect()]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_descriptions_stay_out_of_linking(spark):
+    steps = jobs.workspace(spark, data_dir("sf0.001"))
+    for table in (steps.positions(), steps.plates(), steps.altitudes()):
+        assert not {"substrate_notes", "sample_photo_caption", "landscape"} & set(table.columns)

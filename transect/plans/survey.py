@@ -3,7 +3,8 @@
 Each step is a DataFrame -> DataFrame function; ``SurveyWorkspace`` runs them in order and
 writes each result before the next step reads it. The steps carry every column the survey
 needs plus the export row of each source (``_c_row``, ``_i_row``, ``_p_row``), which defines
-"first" when a plate label repeats.
+"first" when a plate label repeats. What only describes a collection stays behind: linked rows name
+their collection by ``_c_id``, and the last step adds the description.
 """
 
 from __future__ import annotations
@@ -25,6 +26,13 @@ POSITION_COLUMNS = [
     "collection_lat_long_method_diff", "fulcrum_altitude",
 ]
 
+# What linking needs of a collection. Copies of a record may differ in the stuck-sensor flag, which
+# then decides which of them is first.
+LINKING_COLUMNS = [
+    "fulcrum_id", "c_label", "collection_by", "latitude", "longitude", "gps_altitude", "sample_photo",
+    "flag_ambient_temperature_run", "export_row", "_c_id",
+]
+
 ALTITUDE_COLUMNS = [
     "c_label", "isolation_id", "s_label", "collection_lat_long_method", "collection_latitude",
     "collection_longitude", "fulcrum_altitude", "geonames_altitude", "altitude",
@@ -59,11 +67,13 @@ def with_positions(collections: DataFrame, exif: DataFrame) -> DataFrame:
 
 
 def link_positions(collections: DataFrame, isolations: DataFrame, exif: DataFrame) -> DataFrame:
-    """Kept collections with their kept isolations and resolved positions (all columns).
+    """Kept collections with their kept isolations and resolved positions, without descriptions.
 
-    Isolations whose collection is not kept, and collections without a label, are dropped.
+    ``collections`` has a unique ``_c_id`` per row. Isolations whose collection is not kept, and
+    collections without a label, are dropped.
     """
-    located = with_positions(collections.where(F.col("c_label").isNotNull()), exif).withColumnRenamed("export_row", "_c_row")
+    labelled = collections.where(F.col("c_label").isNotNull()).select(*LINKING_COLUMNS)
+    located = with_positions(labelled, exif).drop("sample_photo").withColumnRenamed("export_row", "_c_row")
     i = isolations.withColumnRenamed("export_row", "_i_row")
     linked = balanced_outer_join(located, i, "fulcrum_id", "c_label_id", how="left").drop("c_label_id")
     return linked.withColumn("worms_on_sample", F.coalesce(F.col("worms_on_sample"), F.lit("?"))).withColumnsRenamed({
@@ -109,7 +119,8 @@ def attach_altitudes(linked: DataFrame, altitudes: DataFrame) -> DataFrame:
         & rows["collection_latitude"].eqNullSafe(lookup["_a_lat"])
         & rows["collection_longitude"].eqNullSafe(lookup["_a_lon"])
     )
-    joined = rows.join(lookup, cond, "inner").drop("_a_label", "_a_lat", "_a_lon")
+    joined = rows.join(lookup, cond, "inner").drop(
+        "_a_label", "_a_lat", "_a_lon", "fulcrum_id", "_p_row", "_i_row", "_c_row")
     terrain = (F.col("collection_lat_long_method") == "photo") | F.col("fulcrum_altitude").isNull()
     return (
         joined.withColumn("altitude_method_diff", F.col("geonames_altitude") - F.col("fulcrum_altitude"))
@@ -129,17 +140,21 @@ def tag_regions(df: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, lon: str = "c
     ).withColumn("collection_location", box_name(F.col(lon), F.col(lat), cfg.location_boxes, None))
 
 
-def assemble_survey(altitude_rows: DataFrame, genotyping: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Full-join region-tagged altitude rows with the genotyping sheet on plate label, and
-    publish the 49 columns.
+def assemble_survey(
+    altitude_rows: DataFrame, genotyping: DataFrame, collections: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Full-join region-tagged altitude rows with the genotyping sheet on plate label, add what
+    describes the collections (found by ``_c_id``), and publish the 49 columns.
 
     Repeated sheet labels multiply rows; sheet rows that match no plate survive with only their
     sheet columns set.
     """
     tagged = altitude_rows.drop("isolation_id")
     joined = balanced_outer_join(genotyping, tagged, "s_label", "s_label", how="full")
+    rows = joined.withColumnsRenamed({"c_label": "collection_id", "s_label": "isolation_id"})
+    described = collections.select("_c_id", *[c for c in collections.columns if c in SURVEY_COLUMNS and c not in rows.columns])
     return (
-        joined.withColumnsRenamed({"c_label": "collection_id", "s_label": "isolation_id"})
+        spread_join(rows, described, "_c_id", "_c_id")
         .withColumn("project_id", F.lit(cfg.project_id))
         .select(*SURVEY_COLUMNS)
     )
@@ -248,7 +263,7 @@ def survey_on_lookup(steps, fresh_lookup: DataFrame) -> DataFrame:
     )
     return steps.stage(
         f"refreshed_survey-{steps.terrain_key}",
-        lambda: assemble_survey(altitudes, steps.genotyping(), steps.cfg),
+        lambda: assemble_survey(altitudes, steps.genotyping(), steps.numbered_collections(), steps.cfg),
         SURVEY_TABLE,
     )
 

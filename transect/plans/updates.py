@@ -91,8 +91,9 @@ def update_survey(old: SurveyWorkspace, new: SurveyWorkspace) -> DataFrame:
         _with(new.isolations(), "c_label_id", whole).select("isolation_id"),
         _with(plates(new), "s_label", labels).select("fulcrum_parent_id")), "needed_isolations")
     some_isolations = _with_either(new.isolations(), "isolation_id", parents, "c_label_id", whole)
-    some_collections = _with_either(
-        new.collections(), "c_label", places, "fulcrum_id", _keys(some_isolations.select("c_label_id")))
+    some_collections = written(_with_either(
+        new.numbered_collections(), "c_label", places, "fulcrum_id", _keys(some_isolations.select("c_label_id"))),
+        "updated_collections")
     positions = written(steps.link_positions(some_collections, some_isolations, new.exif().select(
         "sample_photo", "latitude", "longitude")), "updated_positions")
     some_plates = _with_either(new.inputs.s_plates, "fulcrum_parent_id", parents, "s_label", labels)
@@ -105,6 +106,6 @@ def update_survey(old: SurveyWorkspace, new: SurveyWorkspace) -> DataFrame:
 
     altitudes = written(steps.tag_regions(steps.attach_altitudes(
         part(linked, "s_label", "c_label", "left_semi"), new.inputs.collection_altitudes), cfg), "updated_altitudes")
-    rebuilt = steps.assemble_survey(altitudes, _with(new.genotyping(), "s_label", labels), cfg)
+    rebuilt = steps.assemble_survey(altitudes, _with(new.genotyping(), "s_label", labels), some_collections, cfg)
     carried = part(old.survey(), "isolation_id", "collection_id", "left_anti")
     return new.stage(f"updated-{old.fingerprint}", lambda: carried.unionByName(rebuilt), SURVEY_TABLE)

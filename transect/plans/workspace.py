@@ -17,6 +17,7 @@ from functools import cached_property
 from importlib import resources
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from transect.config import DEFAULT_CONFIG, SurveyConfig
 from transect.plans import survey as steps
@@ -114,13 +115,18 @@ class SurveyWorkspace:
         return clean_genotyping(self.inputs.genotype_sheet, self.cfg)
 
     def collections(self) -> DataFrame:
-        """Cleaned collection records of the survey's collectors. The build that writes them logs how
-        many times could not be read and how many photo ids were dropped."""
+        """Cleaned collection records of the survey's collectors."""
+        return self.numbered_collections().drop("_c_id")
+
+    def numbered_collections(self) -> DataFrame:
+        """``collections`` with a number of its own for each row, ``_c_id``. The build that writes them
+        logs how many times could not be read and how many photo ids were dropped."""
         checks = []
 
         def build() -> DataFrame:
             checks.append(Observation())
-            return clean_collections(self.inputs.field_sampling, self.cfg, checks[0])
+            cleaned = clean_collections(self.inputs.field_sampling, self.cfg, checks[0])
+            return cleaned.withColumn("_c_id", F.monotonically_increasing_id())
 
         table = self.stage("collections", build)
         for found in checks:
@@ -128,11 +134,11 @@ class SurveyWorkspace:
         return table
 
     def positions(self) -> DataFrame:
-        """Linked collections and isolations with resolved positions (all columns)."""
+        """Linked collections and isolations with resolved positions."""
         return self.stage(
             "positions",
             lambda: steps.link_positions(
-                self.collections(), self.isolations(), clean_exif(self.inputs.photo_exif, ["latitude", "longitude"])
+                self.numbered_collections(), self.isolations(), clean_exif(self.inputs.photo_exif, ["latitude", "longitude"])
             ),
         )
 
@@ -151,6 +157,6 @@ class SurveyWorkspace:
         """The published 49-column survey table."""
         return self.stage(
             "survey",
-            lambda: steps.assemble_survey(self.altitudes(), self.genotyping(), self.cfg),
+            lambda: steps.assemble_survey(self.altitudes(), self.genotyping(), self.numbered_collections(), self.cfg),
             SURVEY_TABLE,
         )
