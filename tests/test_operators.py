@@ -88,6 +88,20 @@ def test_balanced_outer_join_matches_plain_join(spark, how):
     assert _order(got.collect()) == _order(want.collect())
 
 
+def test_full_join_shuffles_the_unmatched_side_once(spark):
+    left = spark.range(0, 900, 2).selectExpr("string(id) AS lk", "id AS lv")
+    right = spark.range(600).selectExpr("string(id) AS rk", "id AS rv")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = balanced_outer_join(left, right, "lk", "rk", how="full")
+        assert len(joined.collect()) == 450 + 300
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "ReusedExchange [rk" in plan
+
+
 def test_balanced_outer_join_same_key_name(spark):
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, x int")
     right = spark.createDataFrame([("a", 10), ("c", 30), (None, 40)], "k string, y int")

@@ -3,14 +3,15 @@
 Spark sends every row with a null key to one task, though such rows match nothing, and adaptive
 execution can split a hot key of an outer join only on the side whose rows are all kept. So:
 
-* a row without a key is dealt out by a hash of its other columns (``spread_join``);
+* a row without a key is dealt out by a hash of its other columns (``spread_join``) or not at all
+  (``balanced_outer_join``);
 * a full join is a left join from the side where a key may be hot, plus an anti join for what the
   other side has alone (``balanced_outer_join``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,10 +30,14 @@ def spread_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return left.withColumn("_spread", spread).join(keyed, on, how).drop("_spread", "_key", "_spread_key")
 
 
-def _unmatched(side: DataFrame, side_key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows of ``side`` without a partner; the other side's keys are made distinct first, so that a
-    hot key arrives as one row per task."""
-    return spread_join(side, other.select(F.col(other_key).alias("_other")).distinct(), side_key, "_other", "left_anti")
+def _same_key(left_key: str, right_key: str) -> Column:
+    """Join condition on two keys that are not null.
+
+    They are compared as structs. With plain columns Spark would not deal out anew the rows that were
+    just made distinct by key, and it splits a hot key only where a join stands straight above its
+    shuffles; it would also filter a side by what it knows of the other, and so shuffle it twice.
+    """
+    return F.struct(F.col(left_key).alias("key")) == F.struct(F.col(right_key).alias("key"))
 
 
 def balanced_outer_join(
@@ -48,11 +53,33 @@ def balanced_outer_join(
     Column names of the two sides must not clash, except that ``left_key`` and ``right_key`` may be
     the same name, in which case the result has one key column holding whichever side's value is
     present (as a natural join would).
+
+    Rows without a key are not shuffled. The side whose unmatched rows are kept goes into two joins
+    that deal it out alike, so Spark shuffles it once for both. Each side is read several times and
+    should be a written table or cheap.
     """
-    if how == "full":
-        return spread_join(left, right, left_key, right_key).unionByName(
-            _unmatched(right, right_key, left, left_key), allowMissingColumns=True)
-    if how != "left":
+    if how not in ("left", "full"):
         raise ValueError(f"unsupported join type: {how}")
-    matched = left.join(right, left_key) if left_key == right_key else left.join(right, F.col(left_key) == F.col(right_key))
-    return matched.unionByName(_unmatched(left, left_key, right, right_key), allowMissingColumns=True)
+    key = right_key
+    if left_key == right_key:
+        key = "_key"
+        right = right.withColumnRenamed(right_key, key)
+    keyed_left, keyed_right = left.where(F.col(left_key).isNotNull()), right.where(F.col(key).isNotNull())
+    joined = keyed_left.join(keyed_right, _same_key(left_key, key), "inner" if how == "left" else "left")
+    if left_key == right_key:
+        joined = joined.drop(key)
+
+    def alone(side: DataFrame, side_key: str, other: DataFrame, other_key: str) -> DataFrame:
+        """Rows without a partner; a hot key of the other side arrives as one row per task."""
+        keys = other.select(F.col(other_key).alias("_other")).distinct()
+        return side.join(keys, _same_key(side_key, "_other"), "left_anti")
+
+    parts = [left.where(F.col(left_key).isNull())]
+    if how == "left":
+        parts.append(alone(keyed_left, left_key, keyed_right, key))
+    else:
+        rest = alone(keyed_right, key, keyed_left, left_key).unionByName(right.where(F.col(key).isNull()))
+        parts.append(rest if key == right_key else rest.withColumnRenamed(key, right_key))
+    for part in parts:
+        joined = joined.unionByName(part, allowMissingColumns=True)
+    return joined

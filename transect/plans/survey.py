@@ -89,14 +89,14 @@ def link_plate_rows(positions: DataFrame, plates_raw: DataFrame, cfg: SurveyConf
     The "no plates" sentinel becomes null. The first row of a repeated label wins, by plate,
     isolation, then collection export row (nulls last); rows without a label all stay.
     """
+    label = F.when(F.col("s_label") != F.lit(cfg.no_plate_label), F.col("s_label"))
     plates = plates_raw.where(F.col("created_by").isin(list(cfg.isolators))).select(
-        "fulcrum_parent_id", "s_label", F.col("export_row").alias("_p_row"), F.col("fulcrum_id").alias("_p_id")
+        "fulcrum_parent_id", label.alias("s_label"), F.col("export_row").alias("_p_row"),
+        F.when(label.isNull(), F.col("fulcrum_id")).alias("_p_id"),
     )
-    joined = balanced_outer_join(plates, positions, "fulcrum_parent_id", "isolation_id", how="full")
-    joined = joined.withColumn(
-        "s_label", F.when(F.col("s_label") != F.lit(cfg.no_plate_label), F.col("s_label"))
-    ).drop("fulcrum_parent_id")
-    # A row is identified by its plate's record id and the export rows of isolation and collection.
+    joined = balanced_outer_join(
+        plates, positions.drop("fulcrum_id"), "fulcrum_parent_id", "isolation_id", how="full").drop("fulcrum_parent_id")
+    # A row without a label is identified by its plate's record id and the export rows of isolation and collection.
     order = ["_p_row", "_i_row", "_c_row"]
     return dedupe_keep_nulls(joined, "s_label", order, row_id=["_p_id", "_i_row", "_c_row"]).drop("_p_id")
 
@@ -120,7 +120,7 @@ def attach_altitudes(linked: DataFrame, altitudes: DataFrame) -> DataFrame:
         & rows["collection_longitude"].eqNullSafe(lookup["_a_lon"])
     )
     joined = rows.join(lookup, cond, "inner").drop(
-        "_a_label", "_a_lat", "_a_lon", "fulcrum_id", "_p_row", "_i_row", "_c_row")
+        "_a_label", "_a_lat", "_a_lon", "_p_row", "_i_row", "_c_row")
     terrain = (F.col("collection_lat_long_method") == "photo") | F.col("fulcrum_altitude").isNull()
     return (
         joined.withColumn("altitude_method_diff", F.col("geonames_altitude") - F.col("fulcrum_altitude"))
@@ -170,7 +170,8 @@ def resolve_collection_positions(steps) -> DataFrame:
 
 def link_plates(steps) -> DataFrame:
     """Linked rows at plate grain: positions plus the plate label."""
-    return steps.plates().select(*POSITION_COLUMNS, "s_label")
+    records = steps.numbered_collections().select("_c_id", "fulcrum_id")
+    return spread_join(steps.plates(), records, "_c_id", "_c_id").select(*POSITION_COLUMNS, "s_label")
 
 
 def resolve_altitudes(steps) -> DataFrame:
