@@ -19,7 +19,7 @@ from transect import jobs
 from transect.schemas import FIELD_SAMPLING, SURVEY_TABLE
 from transect.sources import exif
 from transect.sources.exif import parse_exif, scan_photo_exif
-from transect.sources.exports import read_blast_tsv, read_field_export_csv, read_genotype_sheet_csv
+from transect.sources.exports import number_by_place, read_blast_tsv, read_field_export_csv, read_genotype_sheet_csv
 from transect.sources.snapshots import committed_attempt, load_snapshot, save_snapshot, snapshot, write_manifest
 
 
@@ -243,6 +243,20 @@ def test_exports_with_columns_in_different_order(spark):
     assert sorted((r.x, r.y) for r in got) == [(1.0, "one"), (2.0, "two"), (3.0, "three\nlines")]
 
 
+def test_imported_rows_are_numbered_where_they_are(spark, tmp_path):
+    rows = [(("b", 0, 7), "b1"), (("a", 5, 2), "a3"), (("a", 0, 4), "a1"), (("a", 0, 5), "a2"), (("b", 0, 8), "b2")]
+    schema = "place struct<file: string, block: bigint, line: bigint>, cell string"
+    read = spark.read.parquet(save_snapshot(spark.createDataFrame(rows, schema), str(tmp_path)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows of any size
+    try:
+        numbered = number_by_place(read, "n")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert {r.cell: r.n for r in numbered.collect()} == {"a1": 1, "a2": 2, "a3": 3, "b1": 4, "b2": 5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_scan_order_follows_paths(spark):
     folder = _tmp()
     for i in range(12):

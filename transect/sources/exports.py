@@ -108,14 +108,18 @@ def import_export(
     # Written first, so that the line numbers are fixed before they are counted.
     rows = spark.read.parquet(save_snapshot(
         read_delimited(spark, path, cells, null_tokens, with_place=True), f"{target}-as-read"))
+    return save_snapshot(number_by_place(rows, order_column).select(*schema.names), target)
+
+
+def number_by_place(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 on in the order of their ``place``. Only the row counts of the files are
+    gathered, one row per file, and every task gets them all; the rows stay where they are."""
     splits = rows.groupBy(F.col("place.file").alias("file"), F.col("place.block").alias("block")).agg(
         F.min("place.line").alias("first"), F.count("*").alias("n"))
-    # One row per file, so this order over all of them is short.
     earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    splits = F.broadcast(splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
     numbered = rows.join(splits, (F.col("place.file") == splits["file"]) & (F.col("place.block") == splits["block"]))
-    number = F.col("before") + F.col("place.line") - F.col("first") + 1
-    return save_snapshot(numbered.withColumn(order_column, number).select(*schema.names), target)
+    return numbered.select(*rows.columns, (F.col("before") + F.col("place.line") - F.col("first") + 1).alias(name))
 
 
 def read_field_export_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None) -> DataFrame:

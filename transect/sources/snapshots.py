@@ -91,9 +91,12 @@ def last_version(spark: SparkSession, folder: str) -> int | None:
 
 
 def save_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed attempt under ``folder``; returns the attempt path."""
+    """Write ``df`` as a new committed attempt under ``folder``; returns the attempt path.
+
+    Most columns hold record ids, which ``zstd`` makes smaller and Spark's default codec does not.
+    """
     attempt = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
