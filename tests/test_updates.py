@@ -10,6 +10,7 @@ from tests.test_golden import CFG, inputs
 from transect.plans.samples import follow_samples
 from transect.plans.updates import changed_keys, update_survey
 from transect.plans.workspace import SurveyWorkspace
+from transect.sources.snapshots import WORK_DIR_CONF
 
 
 def _edited(spark, base, rnd: random.Random):
@@ -52,6 +53,28 @@ def test_update_equals_full_build(spark):
         old = new
 
 
+def test_changes_are_followed_by_numbers(spark, tmp_path):
+    work_dir = spark.conf.get(WORK_DIR_CONF)
+    spark.conf.set(WORK_DIR_CONF, str(tmp_path))
+    try:
+        base = inputs(spark)
+        update_survey(SurveyWorkspace(base, CFG), SurveyWorkspace(_edited(spark, base, random.Random(3)), CFG))
+        for name in ("changed_collections", "changed_isolations", "changed_plates", "touched_isolations", "needed_isolations"):
+            assert {kind for _, kind in spark.read.parquet(f"{tmp_path}/steps/{name}/*").dtypes} == {"bigint"}
+    finally:
+        spark.conf.set(WORK_DIR_CONF, work_dir)
+
+
+def test_changed_keys_tell_copies_from_repeated_records(spark):
+    def frame(rows):
+        return spark.createDataFrame(rows, "k string, v string, export_row long")
+
+    copies = frame([("a", "1", 1), ("a", "1", 1), (None, "1", 2), (None, "1", 2)])
+    repeated = frame([("a", "1", 1), ("a", "1", 2), (None, "1", 3), (None, "1", 4)])
+    assert {r.k for r in changed_keys(copies, repeated, "k", []).collect()} == {"a", None}
+    assert changed_keys(copies, copies, "k", []).isEmpty()
+
+
 def test_changed_keys_ignore_new_numbers_but_not_a_new_order(spark):
     def frame(rows):
         return spark.createDataFrame(rows, "k string, v string, w string, export_row long")

@@ -232,30 +232,28 @@ def number_within_group(
     block_of: str,
     block_rows: int = 1 << 20,
     name: str = "n",
+    ties: bool = False,
 ) -> DataFrame:
-    """Number rows 1, 2, ... within each group by ``order`` (a total order within the group).
+    """Number rows 1, 2, ... within each group by ``order`` (a total order within the group; with
+    ``ties``, rows equal in it share the number of their first).
 
     ``block_of`` is a long column that rises with the order (such as a row number in the export).
     Rows are numbered within (group, block) and shifted by the row count of the group's earlier
-    blocks, so a group holding a third of the table is spread over many tasks.
+    blocks, so a group holding a third of the table is spread over many tasks. Only blocks with an
+    earlier one have a shift, so where groups are small there is little to join.
     """
     blk = F.floor(F.col(block_of) / F.lit(block_rows)).cast("long")
     staged = df.withColumn("_blk", blk)
     w = Window.partitionBy(*group, "_blk").orderBy(*order)
-    local = staged.withColumn("_local", F.row_number().over(w))
+    local = staged.withColumn("_local", (F.rank() if ties else F.row_number()).over(w))
     sizes = staged.groupBy(*group, "_blk").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_size")
+        F.sum("_size").over(Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+    ).where(F.col("_offset").isNotNull()).drop("_size")
     cond = [local[g].eqNullSafe(offsets[g]) for g in group] + [local["_blk"] == offsets["_blk"]]
     out = local.join(offsets, cond, "left").select(local["*"], offsets["_offset"])
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop(
+    return out.withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("long")).drop(
         "_blk", "_local", "_offset"
     )
 

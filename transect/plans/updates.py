@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transect.operators import number_within_group, row_changes
@@ -12,17 +12,24 @@ from transect.schemas import SURVEY_TABLE
 from transect.sources.snapshots import written
 
 
+def _number(text: str) -> Column:
+    """A number for an id or label; null stays null. Following changes by numbers moves a fraction of
+    the bytes. Should two texts share one, both count as touched, which rebuilds more but not otherwise."""
+    return F.when(F.col(text).isNotNull(), F.xxhash64(text))
+
+
 def _marks(rows: DataFrame, key: str, links: list[str]) -> DataFrame:
-    """One narrow row per different record: a digest of its values, its place among the records of
-    its key and its copies. The export's row numbers count only through that place."""
+    """One narrow row per record: a digest of its values and its place among the records of its key,
+    which copies share. The export's row numbers count only through that place."""
     values = [F.col(c) for c in rows.columns if c != "export_row"]
     # The digest passes over nulls, so it also takes which values are null.
     digest = F.xxhash64(*[v.isNull() for v in values], *values)
-    marks = rows.select(key, *links, "export_row", digest.alias("digest")).groupBy(key, *links, "export_row", "digest").agg(
-        F.count("*").alias("copies"))
-    placed = number_within_group(marks.where(F.col(key).isNotNull()), [key], ["export_row", "digest"], "export_row", name="place")
-    # Records without a key have no first one.
-    return placed.unionByName(marks.where(F.col(key).isNull()), allowMissingColumns=True).drop("export_row")
+    marks = rows.select(key, *links, "export_row", digest.alias("digest"))
+    placed = number_within_group(
+        marks.where(F.col(key).isNotNull()), [key], ["export_row", "digest"], "export_row", name="place", ties=True)
+    # Records without a key have no first one, so only their copies are counted.
+    alone = marks.where(F.col(key).isNull()).groupBy(key, *links, "export_row", "digest").agg((-F.count("*")).alias("place"))
+    return placed.unionByName(alone).drop("export_row")
 
 
 def changed_keys(old: DataFrame, new: DataFrame, key: str, links: list[str]) -> DataFrame:
@@ -40,13 +47,14 @@ def _keys(*columns: DataFrame) -> DataFrame:
 
 
 def _with(rows: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.join(keys, F.col(column) == F.col("key"), how)
+    """Rows whose ``column`` is among ``keys``, or (``left_anti``) is not. A text is looked up by its number."""
+    value = _number(column) if rows.schema[column].dataType.simpleString() == "string" else F.col(column)
+    return rows.join(keys, value == F.col("key"), how)
 
 
-def _with_either(rows: DataFrame, first: str, first_keys: DataFrame, second: str, second_keys: DataFrame) -> DataFrame:
-    """Rows found by either column, each once."""
-    others = _with(_with(rows, second, second_keys), first, first_keys, "left_anti")
-    return _with(rows, first, first_keys).unionByName(others)
+def _needed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among ``keys``, and those without a value, which may belong to anything."""
+    return _with(rows, column, keys).unionByName(rows.where(F.col(column).isNull()))
 
 
 def update_survey(old: SurveyWorkspace, new: SurveyWorkspace) -> DataFrame:
@@ -61,42 +69,45 @@ def update_survey(old: SurveyWorkspace, new: SurveyWorkspace) -> DataFrame:
     """
     cfg = new.cfg
 
+    def collections(ws: SurveyWorkspace) -> DataFrame:
+        return ws.collections().withColumns({c: _number(c) for c in ("fulcrum_id", "c_label")})
+
+    def isolations(ws: SurveyWorkspace) -> DataFrame:
+        return ws.isolations().withColumns({c: _number(c) for c in ("isolation_id", "c_label_id")})
+
     def plates(ws: SurveyWorkspace) -> DataFrame:
         label = F.when(F.col("s_label") != cfg.no_plate_label, F.col("s_label"))
         return ws.inputs.s_plates.where(F.col("created_by").isin(list(cfg.isolators))).select(
-            "fulcrum_id", "fulcrum_parent_id", label.alias("s_label"), "export_row")
-
-    collections = written(changed_keys(old.collections(), new.collections(), "fulcrum_id", ["c_label"]), "changed_collections")
-    isolations = written(changed_keys(old.isolations(), new.isolations(), "isolation_id", ["c_label_id"]), "changed_isolations")
-    plate_rows = written(changed_keys(plates(old), plates(new), "s_label", ["fulcrum_parent_id"]), "changed_plates")
-    sheet = row_changes(old.genotyping(), new.genotyping()).select("s_label")
+            "fulcrum_id", "fulcrum_parent_id", label.alias("s_label"), "export_row").withColumns(
+                {c: _number(c) for c in ("fulcrum_parent_id", "s_label")})
 
-    both_isolations = old.isolations().select("isolation_id", "c_label_id").union(new.isolations().select("isolation_id", "c_label_id"))
-    both_plates = plates(old).select("fulcrum_parent_id", "s_label").union(plates(new).select("fulcrum_parent_id", "s_label"))
-    both_collections = old.collections().select("fulcrum_id", "c_label").union(new.collections().select("fulcrum_id", "c_label"))
+    changed_collections = written(changed_keys(collections(old), collections(new), "fulcrum_id", ["c_label"]), "changed_collections")
+    changed_isolations = written(changed_keys(isolations(old), isolations(new), "isolation_id", ["c_label_id"]), "changed_isolations")
+    changed_plates = written(changed_keys(plates(old), plates(new), "s_label", ["fulcrum_parent_id"]), "changed_plates")
+    sheet = row_changes(old.genotyping(), new.genotyping()).select(_number("s_label"))
 
-    touched = _keys(collections.select("fulcrum_id"), isolations.select("c_label_id"))
+    # Records of the earlier export that are no longer the same are among the changed ones.
+    touched = _keys(changed_collections.select("fulcrum_id"), changed_isolations.select("c_label_id"))
     inspections = written(_keys(
-        isolations.select("isolation_id"), plate_rows.select("fulcrum_parent_id"),
-        _with(both_isolations, "c_label_id", touched).select("isolation_id")), "touched_isolations")
-    inspected = _with(both_isolations, "isolation_id", inspections).select("c_label_id")
+        changed_isolations.select("isolation_id"), changed_plates.select("fulcrum_parent_id"),
+        _with(isolations(new), "c_label_id", touched).select("isolation_id")), "touched_isolations")
+    inspected = _with(isolations(new), "isolation_id", inspections).select("c_label_id")
     labels = written(_keys(
-        plate_rows.select("s_label"), sheet, _with(both_plates, "fulcrum_parent_id", inspections).select("s_label")), "touched_plates")
-    places = written(_keys(collections.select("c_label"), _with(
-        both_collections, "fulcrum_id", _keys(touched, inspected)).select("c_label")), "touched_collections")
+        changed_plates.select("s_label"), sheet, _with(plates(new), "fulcrum_parent_id", inspections).select("s_label")), "touched_plates")
+    places = written(_keys(changed_collections.select("c_label"), _with(
+        collections(new), "fulcrum_id", _keys(touched, inspected)).select("c_label")), "touched_collections")
 
     # Every record that shares a touched label is needed, changed or not.
-    whole = _keys(_with(new.collections(), "c_label", places).select("fulcrum_id"))
+    whole = written(_keys(_with(collections(new), "c_label", places).select("fulcrum_id")), "whole_collections")
     parents = written(_keys(
-        _with(new.isolations(), "c_label_id", whole).select("isolation_id"),
+        _with(isolations(new), "c_label_id", whole).select("isolation_id"),
         _with(plates(new), "s_label", labels).select("fulcrum_parent_id")), "needed_isolations")
-    some_isolations = _with_either(new.isolations(), "isolation_id", parents, "c_label_id", whole)
-    some_collections = written(_with_either(
-        new.numbered_collections(), "c_label", places, "fulcrum_id", _keys(some_isolations.select("c_label_id"))),
-        "updated_collections")
+    some_isolations = written(_needed(new.isolations(), "isolation_id", parents), "updated_isolations")
+    some_collections = written(_needed(new.numbered_collections(), "fulcrum_id", _keys(
+        whole, some_isolations.select(_number("c_label_id")))), "updated_collections")
     positions = written(steps.link_positions(some_collections, some_isolations, new.exif().select(
         "sample_photo", "latitude", "longitude")), "updated_positions")
-    some_plates = _with_either(new.inputs.s_plates, "fulcrum_parent_id", parents, "s_label", labels)
+    some_plates = _needed(new.inputs.s_plates, "fulcrum_parent_id", parents)
     linked = written(steps.link_plate_rows(positions, some_plates, cfg), "updated_plates")
 
     def part(rows: DataFrame, plate: str, collection: str, how: str) -> DataFrame:
